@@ -510,3 +510,36 @@ def hash_sample(df: DataFrame, key: str = "customer_id", prefix: str = "a") -> D
 def find_customers(cust: DataFrame, keys: DataFrame, by: str = "customer_id") -> DataFrame:
     """Customer rows whose ``by`` column (customer_id or cpf) is among ``keys``; unknown keys give nothing."""
     return cust.join(keys.select(by).distinct(), by, "left_semi")
+
+
+def proposal_running_history(prop: DataFrame, heavy_rows: int = 2_000_000, rows_per_bucket: int = 500_000) -> DataFrame:
+    """Per customer in time order: running total (peers share it), recency rank, previous amount.
+
+    NULL creation times count as later than every time.  Customers with very
+    many proposals are split into time buckets (see ``ordered_running``) so
+    no single task holds one customer's whole history.
+    """
+    from lendwatch.functions.windows import ordered_running
+
+    base = prop.select("customer_id", "proposal_id", "requested_amount", "status", "created_at")
+    r = ordered_running(
+        base,
+        "customer_id",
+        "created_at",
+        ["proposal_id"],
+        "requested_amount",
+        peers_share_total=True,
+        heavy_rows=heavy_rows,
+        rows_per_bucket=rows_per_bucket,
+        total_type="decimal(22,2)",
+    )
+    return r.select(
+        "customer_id",
+        "proposal_id",
+        "requested_amount",
+        "status",
+        "created_at",
+        "running_total",
+        (F.col("key_rows") - F.col("pos") + 1).cast("int").alias("rn"),
+        F.col("prev_value").cast("decimal(12,2)").alias("prev_amount"),
+    )
