@@ -168,4 +168,4 @@ def _decode_units(data: Column, begin: Column, end: Column) -> Column:
     end2 = F.when((end > begin2) & last_hi.between(0xD8, 0xDB), end - 1).otherwise(end)
     length = F.greatest(end2 - begin2, F.lit(0).cast("long"))
     piece = F.substr(data, (begin2 * 2 + 1).cast("int"), (length * 2).cast("int"))
-    return F.when(length > 0, F.decode(piece, "UTF-16LE")).otherwise(F.lit(""))
+    return F.when(data.isNull(), F.lit(None).cast("string")).when(length > 0, F.decode(piece, "UTF-16LE")).otherwise(F.lit(""))
