@@ -1,0 +1,78 @@
+"""Diagnostics over further snapshot tables, on small hand-built snapshots."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from lendwatch.operators import telemetry as T
+
+SNAP_TS = dt.datetime(2026, 12, 31, 12, 0, 0)
+
+
+def _df(spark, rows, schema):
+    return spark.createDataFrame([("srv-a", SNAP_TS, *r) for r in rows], "instance string, snapshot_ts timestamp_ntz, " + schema)
+
+
+def test_unused_indexes(spark):
+    idx = _df(
+        spark,
+        [(1, 1, "orders", "ix_a", "NONCLUSTERED", True), (1, 2, "orders", "ix_b", "NONCLUSTERED", True),
+         (1, 0, "orders", None, "HEAP", True), (2, 1, "sys_t", "ix_c", "NONCLUSTERED", False)],
+        "object_id long, index_id long, table_name string, name string, type_desc string, is_user_table boolean",
+    )
+    usage = _df(spark, [(1, 1, 0, None, 0, 50), (1, 2, 3, 0, 0, 9)],
+                "object_id long, index_id long, user_seeks long, user_scans long, user_lookups long, user_updates long")
+    got = [r["index_name"] for r in T.unused_indexes(idx, usage).collect()]
+    assert got == ["ix_a"]
+
+
+def test_missing_index_ranking_and_metrics(spark):
+    groups = _df(spark, [(10, 100), (11, 101)], "index_group_handle long, index_handle long")
+    stats = _df(spark, [(10, 5, 1, 2.0, 50.0), (11, 1, 0, 1.0, 0.0)],
+                "group_handle long, user_seeks long, user_scans long, avg_total_user_cost double, avg_user_impact double")
+    details = _df(spark, [(100, 5, "lending", "Proposals", "[Status], [CreatedAt]", None, None),
+                          (101, 5, None, None, None, None, None)],
+                  "index_handle long, database_id long, db_name string, table_name string, equality_columns string, "
+                  "inequality_columns string, included_columns string")
+    rank = {r["index_name"]: r["improvement_measure"] for r in T.missing_index_ranking(groups, stats, details, 5).collect()}
+    assert rank["CREATE INDEX IX_Proposals_Status]_CreatedAt]"] == 2.0 * 50.0 * 6
+    m = T.missing_index_metrics(groups, stats, details).collect()
+    assert [(r["db_name"], r["table_name"], r["avg_user_impact"]) for r in m] == [("lending", "Proposals", 50)]
+
+
+def test_blocked_sessions_and_buffer_pool(spark):
+    locks = _df(spark, [("0xA", 61, "KEY", "(1)", "X", "WAIT"), ("0xB", 62, "KEY", "(2)", "S", "GRANT")],
+                "lock_owner_address string, request_session_id long, resource_type string, resource_description string, "
+                "request_mode string, request_status string")
+    waiting = _df(spark, [("0xA", 55, "LCK_M_X"), ("0xB", None, "LCK_M_S")],
+                  "resource_address string, blocking_session_id long, wait_type string")
+    got = [(r["blocked_session"], r["blocking_session"]) for r in T.blocked_sessions(locks, waiting).collect()]
+    assert got == [(61, 55)]
+    pages = _df(spark, [(1,), (1,), (2,), (32767,)], "database_id long")
+    dbs = _df(spark, [(1, "master"), (2, "lending")], "database_id long, db_name string")
+    usage = {r["db_name"]: r["buffer_pool_kb"] for r in T.buffer_pool_usage(pages, dbs).collect()}
+    assert usage == {"master": 16, "lending": 8, "ResourceDB": 8}
+
+
+def test_postgres_activity_statements_and_indexes(spark):
+    act = _df(
+        spark,
+        [(1, "app", [2], "Lock", "tuple", "active", "UPDATE t", dt.datetime(2026, 12, 31, 11, 59, 30), False),
+         (2, "app", [], None, None, "idle", "SELECT 1", dt.datetime(2026, 12, 31, 11, 0), False),
+         (3, "mon", [], None, None, "active", "SELECT stats", dt.datetime(2026, 12, 31, 11, 59, 59), True),
+         (4, "app", [], None, None, None, "x", None, False)],
+        "pid long, usename string, blocked_by array<int>, wait_event_type string, wait_event string, state string, "
+        "query string, query_start timestamp_ntz, is_collector boolean",
+    )
+    rows = T.active_backends(act).collect()
+    assert [(r["pid"], r["duration_sec"]) for r in rows] == [(1, 30.0)]
+    assert T.active_backends(act, lock_waits_only=True).count() == 1
+    stmts = _df(spark, [("SELECT a", 10, 100, 123.456, 12.3456, 1.005, 0, 0), ("SELECT b", 2, 2, 5.0, 2.5, 0.0, 3, 1)],
+                "query string, calls long, rows long, total_exec_time double, mean_exec_time double, stddev_exec_time double, "
+                "shared_blks_hit long, shared_blks_read long")
+    prof = {r["query"]: r for r in T.statement_profile(stmts).collect()}
+    assert prof["SELECT a"]["rank"] == 1 and prof["SELECT a"]["cache_hit_pct"] is None
+    assert str(prof["SELECT b"]["cache_hit_pct"]) == "75.00"
+    pgi = _df(spark, [("public", "t", "t_pkey", 0, 8192), ("public", "t", "t_status_idx", 0, 5_000_000), ("public", "t", "t_x", 4, 1)],
+              "schemaname string, relname string, indexrelname string, idx_scan long, index_bytes long")
+    assert [(r["index_name"], r["size"]) for r in T.unscanned_indexes(pgi).collect()] == [("t_status_idx", "4883 kB")]
