@@ -105,6 +105,24 @@ def aggregate_series(series: DataFrame, fn: str) -> DataFrame:
     return series.groupBy("step_ts").agg(agg("value").cast("double").alias("value"))
 
 
+def aggregate_series_by_metric(series: DataFrame, exprs: dict[str, tuple[str, str]]) -> DataFrame:
+    """Several cross-series aggregates at each step in one grouped pass.
+
+    ``exprs`` maps a metric to ``(function, expression name)``; the result has
+    ``expr, step_ts, value`` with one row per expression and step that has a value.
+    """
+    fns = {"sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg, "count": F.count}
+    used = sorted({fn for fn, _ in exprs.values()})
+    g = series.groupBy("metric", "step_ts").agg(*[fns[f]("value").cast("double").alias(f"_{f}") for f in used])
+    name = None
+    value = None
+    for metric, (fn, label) in exprs.items():
+        hit = F.col("metric") == metric
+        name = F.when(hit, F.lit(label)) if name is None else name.when(hit, F.lit(label))
+        value = F.when(hit, F.col(f"_{fn}")) if value is None else value.when(hit, F.col(f"_{fn}"))
+    return g.filter(F.col("metric").isin(list(exprs))).select(name.alias("expr"), "step_ts", value.alias("value"))
+
+
 def _rate_of(arr: Column, t_end_s: Column, range_s: float) -> Column:
     """Extrapolated per-second increase of a counter from its time-sorted samples.
 
