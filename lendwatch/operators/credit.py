@@ -111,13 +111,15 @@ def list_proposals(prop: DataFrame, cust: DataFrame, statuses: list[str] | None
     p = prop.filter(F.col("status").isin(statuses)).select(
         "status", "proposal_id", "customer_id", "requested_amount", "created_at"
     )
-    joined = p.join(cust.select("customer_id", "full_name", "credit_score"), "customer_id", "inner")
+    # Existence is checked against the customer ids alone (a narrow shuffle);
+    # names and scores are fetched only for the listed rows.
+    known = p.join(cust.select("customer_id"), "customer_id", "left_semi")
     ranked = X.top_n_per_group(
-        joined,
+        known,
         ["status"],
         [F.col("created_at").desc_nulls_last(), F.col("proposal_id").desc()],
         n,
-    )
+    ).join(cust.select("customer_id", "full_name", "credit_score"), "customer_id", "inner")
     return ranked.select(
         "status",
         F.col("rank").cast("int"),

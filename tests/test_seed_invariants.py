@@ -1,0 +1,59 @@
+"""Generated seed tables: the closed-form invariants of the seed formulas hold in every report."""
+
+from __future__ import annotations
+
+import pytest
+
+from lendwatch.operators import credit as C
+from lendwatch.operators import decisions as D
+from lendwatch.sources.generate import generate_credit_tables
+
+AS_OF = "2027-01-01 00:00:00"
+
+
+@pytest.fixture(scope="module")
+def seed(spark):
+    t = generate_credit_tables(spark, 10_000, 50_000, AS_OF, "pg", partitions=8)
+    return {k: v.cache() for k, v in t.items()}
+
+
+def test_counts_and_status_mix(seed):
+    got = {r["metric"]: r["value"] for r in C.portfolio_summary(seed["customers"], seed["credit_proposals"], seed["credit_analysis"]).collect()}
+    assert got == {"customers": 10_000, "proposals": 50_000, "analyses": 45_000, "pending": 5_000,
+                   "analyzing": 5_000, "approved": 30_000, "rejected": 5_000}
+    dist = {r["status"]: (r["total"], str(r["percentage"])) for r in C.status_distribution(seed["credit_proposals"]).collect()}
+    assert dist["APPROVED"] == (30_000, "60.00") and dist["DISBURSED"] == (5_000, "10.00")
+    rates = C.decision_rates(seed["credit_proposals"]).first()
+    assert (rates["approved_pct"], rates["rejected_pct"], rates["pending_pct"]) == (75.0, 12.5, 12.5)
+
+
+def test_types_bands_and_windows(seed):
+    by_type = {r["proposal_type"]: r for r in C.approval_by_type(seed["credit_proposals"]).collect()}
+    assert all(r["total"] == 12_500 and str(r["approval_rate"]) == "60.00" for r in by_type.values())
+    assert {k: r["rejected"] for k, r in by_type.items()} == {"PERSONAL": 0, "PAYROLL": 2_500, "VEHICLE": 0, "HOME_EQUITY": 2_500}
+    bands = {r["band_rank"]: r["customers"] for r in C.score_bands(seed["customers"], seed["credit_proposals"]).collect()}
+    assert bands == {1: 1_699, 2: 3_400, 3: 1_700, 4: 1_601, 5: 1_600}
+    last_day = C.daily_report(seed["credit_proposals"], AS_OF).groupBy().sum("total").first()[0]
+    assert last_day == 2_881
+    lat = {r["analysis_type"]: r["total"] for r in C.analysis_latency(seed["credit_analysis"]).collect()}
+    assert lat == {"AUTO": 10_000, "MANUAL": 12_500, "FRAUD_CHECK": 10_000, "BUREAU_CHECK": 12_500}
+
+
+def test_per_customer_and_cross_totals(seed):
+    per = C.customer_credit_summary(seed["customers"], seed["credit_proposals"])
+    assert per.filter("total_proposals != 5").count() == 0
+    mixed = seed["credit_proposals"].groupBy("customer_id").agg({"status": "approx_count_distinct"}).filter("`approx_count_distinct(status)` > 1")
+    assert mixed.count() == 0
+    t = C.cross_exposure_totals(seed["credit_proposals"], seed["customers"], 100).first()
+    assert t["pair_count"] == 4_950_000 and t["avg_requested"] == 25_999.5 and int(t["total_requested"]) == 128_697_525_000
+
+
+def test_deciding_all_pending(seed):
+    d = D.decide_proposals(seed["credit_proposals"], seed["customers"])
+    rows = d.join(seed["credit_proposals"].select("proposal_id", "requested_amount"), "proposal_id").collect()
+    rejected = sum(1 for r in rows if r["status"] == "REJECTED")
+    partial = sum(1 for r in rows if r["status"] == "APPROVED" and r["approved_amount"] != r["requested_amount"])
+    whole = sum(1 for r in rows if r["status"] == "APPROVED" and r["approved_amount"] == r["requested_amount"])
+    assert (rejected, partial, whole) == (850, 1_700, 2_450)
+    null_approved = seed["credit_proposals"].filter("status = 'APPROVED' AND approved_amount IS NULL").count()
+    assert null_approved == 5_000
