@@ -545,3 +545,22 @@ def proposal_running_history(prop: DataFrame, heavy_rows: int = 2_000_000, rows_
         (F.col("key_rows") - F.col("pos") + 1).cast("int").alias("rn"),
         F.col("prev_value").cast("decimal(12,2)").alias("prev_amount"),
     )
+
+
+def decision_turnaround(prop: DataFrame) -> DataFrame:
+    """Time from creation to analysis per proposal type and status, for analysed proposals.
+
+    Minutes between ``created_at`` and ``analyzed_at``: count, mean, minimum
+    and maximum; proposals analysed before their creation time (backdated
+    rows) count with a negative turnaround.
+    """
+    minutes = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("analyzed_at")) / F.lit(60_000_000.0)
+    p = prop.filter(F.col("created_at").isNotNull() & F.col("analyzed_at").isNotNull()).select(
+        "proposal_type", "status", minutes.alias("_m")
+    )
+    return p.groupBy("proposal_type", "status").agg(
+        F.count(F.lit(1)).alias("analysed"),
+        F.avg("_m").alias("avg_minutes"),
+        F.min("_m").alias("min_minutes"),
+        F.max("_m").alias("max_minutes"),
+    )

@@ -692,3 +692,171 @@ def fragmented_indexes(physical: DataFrame, indexes: DataFrame, min_pct: float =
         "avg_fragmentation_in_percent",
         "page_count",
     )
+
+
+# ---------------------------------------------------------------- interval deltas and summaries
+def counter_deltas(df: DataFrame, key: list[str], counters: list[str]) -> DataFrame:
+    """Per-interval increase of cumulative counters between a key's consecutive snapshots.
+
+    For each row with an earlier snapshot of the same ``instance`` and
+    ``key``, each counter's delta is ``current − previous``; when a counter
+    dropped (the server restarted or the entry was evicted and re-created) the
+    delta is the current value, the increase since the reset.  A key's first
+    snapshot has no earlier value and gives no row.  Adds
+    ``prev_snapshot_ts``, ``interval_sec``, ``reset`` and ``<counter>_delta``.
+    The window is per server and key, so groups are as long as one key's
+    snapshot history.
+    """
+    w = Window.partitionBy("instance", *key).orderBy("snapshot_ts")
+    out = df.select("instance", "snapshot_ts", *key, *counters, F.lag("snapshot_ts").over(w).alias("prev_snapshot_ts"),
+                    *[F.lag(c).over(w).alias(f"_prev_{c}") for c in counters])
+    out = out.filter(F.col("prev_snapshot_ts").isNotNull())
+    dropped = None
+    for c in counters:
+        d = F.col(c) < F.col(f"_prev_{c}")
+        dropped = d if dropped is None else dropped | d
+    cols = [
+        "instance",
+        "snapshot_ts",
+        "prev_snapshot_ts",
+        *key,
+        (F.timestamp_diff("MICROSECOND", F.col("prev_snapshot_ts"), F.col("snapshot_ts")) / F.lit(1_000_000.0)).alias("interval_sec"),
+        F.coalesce(dropped, F.lit(False)).alias("reset"),
+    ]
+    for c in counters:
+        cols.append(
+            F.when(F.col(c) < F.col(f"_prev_{c}"), F.col(c)).otherwise(F.col(c) - F.col(f"_prev_{c}")).alias(f"{c}_delta")
+        )
+    return out.select(*cols)
+
+
+def wait_deltas(waits: DataFrame) -> DataFrame:
+    """Wait time and waiting tasks accrued per wait type between consecutive snapshots."""
+    d = counter_deltas(waits, ["wait_type"], ["wait_time_ms", "waiting_tasks_count"])
+    return d.select(
+        "instance",
+        "snapshot_ts",
+        "prev_snapshot_ts",
+        "wait_type",
+        F.col("wait_time_ms_delta").alias("wait_time_ms"),
+        F.col("waiting_tasks_count_delta").alias("waiting_tasks"),
+        "interval_sec",
+        F.try_divide(F.col("wait_time_ms_delta").cast("double"), F.col("interval_sec")).alias("wait_ms_per_sec"),
+        "reset",
+    )
+
+
+_STATEMENT_KEY = ["plan_handle", "statement_start_offset", "statement_end_offset"]
+
+
+def statement_deltas(stats: DataFrame) -> DataFrame:
+    """Executions and elapsed time each cached statement accrued since its previous snapshot."""
+    d = counter_deltas(stats, _STATEMENT_KEY, ["execution_count", "total_elapsed_time"])
+    return d.select(
+        "instance",
+        "snapshot_ts",
+        "prev_snapshot_ts",
+        *_STATEMENT_KEY,
+        F.col("execution_count_delta").alias("executions"),
+        (F.col("total_elapsed_time_delta") / F.lit(1000.0)).alias("elapsed_ms"),
+        F.try_divide(F.col("total_elapsed_time_delta") / F.lit(1000.0), F.col("execution_count_delta").cast("double")).alias(
+            "avg_ms"
+        ),
+        "interval_sec",
+        "reset",
+    )
+
+
+def blocking_summary(chains: DataFrame) -> DataFrame:
+    """Per snapshot with blocking: blocked sessions, root blockers, deepest chain, sessions in cycles,
+    and the root blocker holding up the most sessions (ties: lower session id)."""
+    per_root = (
+        chains.filter(F.col("root_blocker_id").isNotNull())
+        .groupBy(*SNAP, "root_blocker_id")
+        .agg(F.count(F.lit(1)).alias("_held"))
+    )
+    top_root = per_root.groupBy(*SNAP).agg(
+        F.max(F.struct(F.col("_held"), (-F.col("root_blocker_id")).alias("_neg"))).alias("_top")
+    )
+    g = chains.groupBy(*SNAP).agg(
+        F.count(F.lit(1)).alias("blocked_sessions"),
+        F.count_distinct("root_blocker_id").alias("root_blockers"),
+        F.max("depth").alias("max_depth"),
+        F.count_if(F.col("reaches_cycle")).alias("sessions_in_cycles"),
+    )
+    return g.join(top_root, SNAP, "left").select(
+        *SNAP,
+        "blocked_sessions",
+        "root_blockers",
+        "max_depth",
+        "sessions_in_cycles",
+        (-F.col("_top._neg")).alias("top_root_blocker"),
+        F.col("_top._held").alias("top_root_blocked"),
+    )
+
+
+def service_workload(stats: DataFrame) -> DataFrame:
+    """Per server snapshot and application service (from the statements' trace tags).
+
+    Statements without a service tag form the ``untagged`` group.  Gives the
+    cached statements, executions, total and mean elapsed ms per execution,
+    and the 95th percentile of the statements' own mean elapsed ms.
+    """
+    service = F.coalesce(trace_tags("batch_text")["service"], F.lit("untagged"))
+    s = stats.select(
+        *SNAP,
+        service.alias("service"),
+        "execution_count",
+        "total_elapsed_time",
+        F.when(F.col("execution_count") > 0, F.col("total_elapsed_time") / F.col("execution_count") / F.lit(1000.0)).alias(
+            "_stmt_avg_ms"
+        ),
+    )
+    g = s.groupBy(*SNAP, "service").agg(
+        F.count(F.lit(1)).alias("statements"),
+        F.sum("execution_count").alias("executions"),
+        (F.sum("total_elapsed_time") / F.lit(1000.0)).alias("total_elapsed_ms"),
+        F.percentile("_stmt_avg_ms", 0.95).alias("p95_statement_avg_ms"),
+    )
+    return g.select(
+        *SNAP,
+        "service",
+        "statements",
+        "executions",
+        "total_elapsed_ms",
+        F.try_divide(F.col("total_elapsed_ms"), F.col("executions").cast("double")).alias("avg_elapsed_ms"),
+        "p95_statement_avg_ms",
+    )
+
+
+# Performance-counter type of cumulative counts (shown per second by the server's tools).
+COUNTER_CUMULATIVE = 272696576
+
+
+def server_counter_rates(counters: DataFrame) -> DataFrame:
+    """True per-second rates of the cumulative server counters between consecutive snapshots.
+
+    Counters of the cumulative type are raw running counts even when named
+    ``…/sec``; the rate is their delta over the interval, with a drop (a
+    restart) counting from zero.  Names have trailing blanks removed.
+    """
+    c = counters.filter(F.col("cntr_type") == COUNTER_CUMULATIVE).select(
+        *SNAP,
+        F.rtrim("object_name").alias("object_name"),
+        F.rtrim("counter_name").alias("counter_name"),
+        F.rtrim("instance_name").alias("instance_name"),
+        "cntr_value",
+    )
+    d = counter_deltas(c, ["object_name", "counter_name", "instance_name"], ["cntr_value"])
+    return d.select(
+        "instance",
+        "snapshot_ts",
+        "prev_snapshot_ts",
+        "object_name",
+        "counter_name",
+        "instance_name",
+        F.col("cntr_value_delta").alias("delta"),
+        "interval_sec",
+        F.try_divide(F.col("cntr_value_delta").cast("double"), F.col("interval_sec")).alias("per_sec"),
+        "reset",
+    )

@@ -395,3 +395,106 @@ FROM pg_tables
 def table_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Per PostgreSQL table snapshot: total, table and index size as readable text."""
     return T.table_sizes(_t(spark, base, "pg_tables"))
+
+
+# ---------------------------------------------------------------- interval deltas and summaries
+WAIT_DELTAS_SQL = """
+SELECT instance, snapshot_ts, prev_snapshot_ts, wait_type,
+       CASE WHEN wait_time_ms < pw THEN wait_time_ms ELSE wait_time_ms - pw END AS wait_time_ms,
+       CASE WHEN waiting_tasks_count < pt THEN waiting_tasks_count ELSE waiting_tasks_count - pt END AS waiting_tasks,
+       (epoch_us(snapshot_ts) - epoch_us(prev_snapshot_ts)) / 1e6 AS interval_sec,
+       CASE WHEN epoch_us(snapshot_ts) = epoch_us(prev_snapshot_ts) THEN NULL ELSE
+            CAST(CASE WHEN wait_time_ms < pw THEN wait_time_ms ELSE wait_time_ms - pw END AS DOUBLE)
+            / ((epoch_us(snapshot_ts) - epoch_us(prev_snapshot_ts)) / 1e6) END AS wait_ms_per_sec,
+       (wait_time_ms < pw OR waiting_tasks_count < pt) AS reset
+FROM (SELECT *, LAG(snapshot_ts) OVER w AS prev_snapshot_ts, LAG(wait_time_ms) OVER w AS pw, LAG(waiting_tasks_count) OVER w AS pt
+      FROM wait_stats WINDOW w AS (PARTITION BY instance, wait_type ORDER BY snapshot_ts))
+WHERE prev_snapshot_ts IS NOT NULL
+"""
+
+
+def wait_deltas(spark: SparkSession, base: str) -> DataFrame:
+    """Wait time and tasks accrued per wait type between a server's consecutive snapshots."""
+    return T.wait_deltas(_t(spark, base, "wait_stats"))
+
+
+STATEMENT_DELTAS_SQL = """
+SELECT instance, snapshot_ts, prev_snapshot_ts, plan_handle, statement_start_offset, statement_end_offset,
+       CASE WHEN execution_count < pe THEN execution_count ELSE execution_count - pe END AS executions,
+       (CASE WHEN total_elapsed_time < pt THEN total_elapsed_time ELSE total_elapsed_time - pt END) / 1000.0 AS elapsed_ms,
+       CASE WHEN (CASE WHEN execution_count < pe THEN execution_count ELSE execution_count - pe END) = 0 THEN NULL ELSE
+            ((CASE WHEN total_elapsed_time < pt THEN total_elapsed_time ELSE total_elapsed_time - pt END) / 1000.0)
+            / (CASE WHEN execution_count < pe THEN execution_count ELSE execution_count - pe END) END AS avg_ms,
+       (epoch_us(snapshot_ts) - epoch_us(prev_snapshot_ts)) / 1e6 AS interval_sec,
+       (execution_count < pe OR total_elapsed_time < pt) AS reset
+FROM (SELECT *, LAG(snapshot_ts) OVER w AS prev_snapshot_ts, LAG(execution_count) OVER w AS pe, LAG(total_elapsed_time) OVER w AS pt
+      FROM query_stats
+      WINDOW w AS (PARTITION BY instance, plan_handle, statement_start_offset, statement_end_offset ORDER BY snapshot_ts))
+WHERE prev_snapshot_ts IS NOT NULL
+"""
+
+
+def statement_deltas(spark: SparkSession, base: str) -> DataFrame:
+    """Executions and elapsed time each cached statement accrued since its previous snapshot."""
+    return T.statement_deltas(_t(spark, base, "query_stats"))
+
+
+BLOCKING_SUMMARY_SQL = f"""
+WITH c AS ({BLOCKING_CHAINS_SQL}),
+per_root AS (SELECT instance, snapshot_ts, root_blocker_id, COUNT(*) AS held FROM c WHERE root_blocker_id IS NOT NULL GROUP BY ALL),
+top AS (SELECT instance, snapshot_ts, root_blocker_id, held FROM (
+          SELECT *, ROW_NUMBER() OVER (PARTITION BY instance, snapshot_ts ORDER BY held DESC, root_blocker_id) AS rn FROM per_root)
+        WHERE rn = 1)
+SELECT g.instance, g.snapshot_ts, g.blocked_sessions, g.root_blockers, g.max_depth, g.sessions_in_cycles,
+       top.root_blocker_id AS top_root_blocker, top.held AS top_root_blocked
+FROM (SELECT instance, snapshot_ts, COUNT(*) AS blocked_sessions, COUNT(DISTINCT root_blocker_id) AS root_blockers,
+             MAX(depth) AS max_depth, COUNT(*) FILTER (WHERE reaches_cycle) AS sessions_in_cycles
+      FROM c GROUP BY instance, snapshot_ts) g
+LEFT JOIN top ON top.instance = g.instance AND top.snapshot_ts = g.snapshot_ts
+"""
+
+
+def blocking_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per snapshot with blocking: blocked sessions, root blockers, deepest chain, cycles, worst root."""
+    return T.blocking_summary(T.blocking_chains(_t(spark, base, "session_activity")))
+
+
+SERVICE_WORKLOAD_SQL = f"""
+SELECT instance, snapshot_ts, service, COUNT(*) AS statements, SUM(execution_count) AS executions,
+       SUM(total_elapsed_time) / 1000.0 AS total_elapsed_ms,
+       CASE WHEN SUM(execution_count) = 0 THEN NULL ELSE SUM(total_elapsed_time) / 1000.0 / SUM(execution_count) END AS avg_elapsed_ms,
+       quantile_cont(CASE WHEN execution_count > 0 THEN total_elapsed_time / execution_count / 1000.0 END, 0.95) AS p95_statement_avg_ms
+FROM (
+  SELECT q.*, COALESCE(t.service, 'untagged') AS service
+  FROM query_stats q LEFT JOIN ({CORRELATE_TRACES_SQL}) t ON t.batch_text = q.batch_text
+)
+GROUP BY instance, snapshot_ts, service
+"""
+
+
+def service_workload(spark: SparkSession, base: str) -> DataFrame:
+    """Per server snapshot and application service: statements, executions, mean and p95 times."""
+    return T.service_workload(_t(spark, base, "query_stats"))
+
+
+SERVER_COUNTER_RATES_SQL = """
+SELECT instance, snapshot_ts, prev_snapshot_ts, object_name, counter_name, instance_name,
+       CASE WHEN cntr_value < pv THEN cntr_value ELSE cntr_value - pv END AS delta,
+       (epoch_us(snapshot_ts) - epoch_us(prev_snapshot_ts)) / 1e6 AS interval_sec,
+       CASE WHEN epoch_us(snapshot_ts) = epoch_us(prev_snapshot_ts) THEN NULL ELSE
+            CAST(CASE WHEN cntr_value < pv THEN cntr_value ELSE cntr_value - pv END AS DOUBLE)
+            / ((epoch_us(snapshot_ts) - epoch_us(prev_snapshot_ts)) / 1e6) END AS per_sec,
+       cntr_value < pv AS reset
+FROM (
+  SELECT *, LAG(snapshot_ts) OVER w AS prev_snapshot_ts, LAG(cntr_value) OVER w AS pv
+  FROM (SELECT instance, snapshot_ts, rtrim(object_name) AS object_name, rtrim(counter_name) AS counter_name,
+               rtrim(instance_name) AS instance_name, cntr_value
+        FROM perf_counters WHERE cntr_type = 272696576)
+  WINDOW w AS (PARTITION BY instance, object_name, counter_name, instance_name ORDER BY snapshot_ts)
+) WHERE prev_snapshot_ts IS NOT NULL
+"""
+
+
+def server_counter_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Per-second rates of the cumulative server counters between consecutive snapshots."""
+    return T.server_counter_rates(_t(spark, base, "perf_counters"))

@@ -112,3 +112,19 @@ def test_statement_metrics_brute_force(spark, request, which):
         )
     got = sorted(tuple(r) for r in P.statement_metrics(spark, base).collect())
     assert got == sorted(want)
+
+
+ADDED = [
+    (P.wait_deltas, P.WAIT_DELTAS_SQL),
+    (P.statement_deltas, P.STATEMENT_DELTAS_SQL),
+    (P.blocking_summary, P.BLOCKING_SUMMARY_SQL),
+    (P.service_workload, P.SERVICE_WORKLOAD_SQL),
+    (P.server_counter_rates, P.SERVER_COUNTER_RATES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ADDED, ids=[c[0].__name__ for c in ADDED])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_added_telemetry_job_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_same(job(spark, base), base, sql)
