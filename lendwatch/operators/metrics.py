@@ -306,3 +306,59 @@ def merge_metrics(
         parts = F.array_sort(F.array_union(F.split("labels", ","), extra))
         out = out.withColumn("labels", F.array_join(parts, ",")).drop("instance", "host", "env")
     return out.select("metric", "labels", "ts", "value")
+
+
+def collector_metrics(
+    stats: DataFrame,
+    sessions: DataFrame,
+    waits: DataFrame,
+    counters: DataFrame | None = None,
+    pages: DataFrame | None = None,
+    databases: DataFrame | None = None,
+    missing_index: tuple[DataFrame, DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The metric feed the database collector exports, from the snapshot reports.
+
+    Each report row becomes one sample per mapped value column, labelled with
+    ``instance`` and the mapping's attribute columns: the top statements by
+    mean time (four metrics), user sessions by status, blocked requests,
+    open transactions and the top waits (three metrics); buffer-pool usage
+    and missing-index impact when their snapshot tables are given.
+    """
+    from lendwatch.operators import telemetry as T
+
+    feeds = []
+    sm = T.statement_metrics(stats, 20)
+    stmt = ["instance", "db_name", "query_text"]
+    feeds.append(rows_to_metrics(sm, [
+        ("sqlserver.query.avg_elapsed_time_us", F.col("avg_elapsed_time_us"), stmt),
+        ("sqlserver.query.avg_cpu_time_us", F.col("avg_cpu_time_us"), stmt),
+        ("sqlserver.query.avg_logical_reads", F.col("avg_logical_reads"), stmt),
+        ("sqlserver.query.execution_count", F.col("execution_count"), stmt),
+    ]))
+    by_status = T.sessions_by_status(sessions).withColumnRenamed("session_status", "status")
+    feeds.append(rows_to_metrics(by_status, [("sqlserver.sessions.count", F.col("session_count"), ["instance", "status"])]))
+    health = T.health_snapshot(sessions, counters if counters is not None else sessions.sparkSession.createDataFrame(
+        [], "instance string, snapshot_ts timestamp_ntz, object_name string, counter_name string, instance_name string, cntr_type long, cntr_value long"
+    ))
+    feeds.append(rows_to_metrics(health, [
+        ("sqlserver.sessions.blocked_requests", F.col("blocked_requests"), ["instance"]),
+        ("sqlserver.sessions.open_transactions", F.col("open_transactions"), ["instance"]),
+    ]))
+    wm = T.wait_metrics(waits, 20)
+    wt = ["instance", "wait_type"]
+    feeds.append(rows_to_metrics(wm, [
+        ("sqlserver.wait_stats.wait_time_ms", F.col("wait_time_ms"), wt),
+        ("sqlserver.wait_stats.waiting_tasks_count", F.col("waiting_tasks_count"), wt),
+        ("sqlserver.wait_stats.avg_wait_ms", F.col("avg_wait_ms"), wt),
+    ]))
+    if pages is not None and databases is not None:
+        bp = T.buffer_pool_usage(pages, databases)
+        feeds.append(rows_to_metrics(bp, [("sqlserver.buffer_pool.usage_kb", F.col("buffer_pool_kb"), ["instance", "db_name"])]))
+    if missing_index is not None:
+        mi = T.missing_index_metrics(*missing_index)
+        feeds.append(rows_to_metrics(mi, [("sqlserver.index.missing.avg_user_impact", F.col("avg_user_impact"), ["instance", "db_name", "table_name"])]))
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out
