@@ -313,7 +313,9 @@ def blocking_chains(sessions: DataFrame) -> DataFrame:
     ones still unfinished lead into a cycle.  Each round is checkpointed to
     keep the plan small.
     """
-    spark = sessions.sparkSession
+    from lendwatch.sources.tables import shared_dir
+
+    shared_dir(sessions.sparkSession)  # reliable checkpoints go to the shared folder
     edges = (
         sessions.filter(F.col("blocking_session_id") > 0)
         .select(*SNAP, "session_id", F.col("blocking_session_id").alias("blocker_id"))
@@ -347,7 +349,6 @@ def blocking_chains(sessions: DataFrame) -> DataFrame:
             F.when(move, F.col("steps") + F.col("_s2")).otherwise(F.col("steps")).alias("steps"),
             F.when(move, F.col("_d2")).otherwise(F.col("done")).alias("done"),
         ).checkpoint()
-    del spark
     return jump.select(
         *SNAP,
         "session_id",

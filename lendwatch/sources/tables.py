@@ -56,7 +56,24 @@ def read_jdbc(
         numPartitions=num_partitions,
         properties=properties or {},
     )
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.TABLES[name]])
+    cols = {c.lower(): c for c in df.columns}
+    return df.select(*[df[cols[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schemas.TABLES[name]])
+
+
+def write_jdbc(
+    df: DataFrame,
+    url: str,
+    name: str,
+    mode: str = "append",
+    properties: dict[str, str] | None = None,
+    num_partitions: int | None = None,
+) -> None:
+    """Bulk append (``INSERT … SELECT``) or replace of a database table.
+
+    ``num_partitions`` caps the concurrent connections by coalescing first.
+    """
+    out = df.coalesce(num_partitions) if num_partitions else df
+    out.write.jdbc(url, name, mode=mode, properties=properties or {})
 
 
 def shared_dir(spark: SparkSession) -> str:
