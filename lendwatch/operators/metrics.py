@@ -184,14 +184,16 @@ def counter_rate(
     e = _steps_served(s, start, end, step_s, range_s)
     g = e.groupBy("metric", "series_labels", "step_ts", "k").agg(
         # The raw label text keeps a sample written with another entry order apart from an exact copy.
-        F.array_sort(F.collect_set(F.struct("us", "value", "labels"))).alias("_arr")
+        F.array_sort(F.collect_set(F.struct("us", "value", "labels"))).alias("_arr"),
+        F.min("us").alias("_first_us"),
+        F.max("us").alias("_last_us"),
     )
+    # A rate needs two samples at different times; the span test is cheap and
+    # keeps the filter off the sample array.
+    g = g.filter(F.col("_last_us") > F.col("_first_us"))
     t_end = (F.col("k") * step_s).cast("double")
     rate = _rate_of(F.col("_arr"), t_end, range_s)
-    return (
-        g.select("metric", F.col("series_labels").alias("labels"), "step_ts", rate.alias("rate"))
-        .filter(F.col("rate").isNotNull())
-    )
+    return g.select("metric", F.col("series_labels").alias("labels"), "step_ts", rate.alias("rate"))
 
 
 def topk_series(series: DataFrame, k: int = 10, value: str = "value") -> DataFrame:
