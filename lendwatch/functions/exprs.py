@@ -129,43 +129,40 @@ def top_n(df: DataFrame, order_by: list[Column], n: int, rank_col: str = "rank")
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order_by)).cast("int"))
 
 
-def utf16_slice(text: str | Column, start_unit: str | Column, n_units: str | Column) -> Column:
-    """``n_units`` UTF-16 code units of ``text`` starting at 0-based unit ``start_unit``.
-
-    Works on the UTF-16LE bytes, so characters outside the basic plane count
-    as two units as they do in the source system.  A surrogate half left alone
-    by the cut is dropped.
-    """
-    text = col(text)
-    start = col(start_unit).cast("long")
-    n = col(n_units).cast("long")
-    data = F.encode(text, "UTF-16LE")
-    total_units = F.call_function("div", F.octet_length(data).cast("long"), F.lit(2).cast("long"))
-    begin = F.greatest(start, F.lit(0).cast("long"))
-    end = F.least(begin + F.greatest(n, F.lit(0).cast("long")), total_units)
-    return _decode_units(data, begin, end)
-
-
-def utf16_length(text: str | Column) -> Column:
-    """Length of ``text`` in UTF-16 code units."""
-    return F.call_function("div", F.octet_length(F.encode(col(text), "UTF-16LE")).cast("long"), F.lit(2).cast("long"))
-
-
-def utf16_left(text: str | Column, n_units: int) -> Column:
-    """The first ``n_units`` UTF-16 code units of ``text``, without a dangling surrogate half."""
-    return utf16_slice(text, F.lit(0), F.lit(n_units))
-
-
 def _unit_high_byte(data: Column, unit: Column) -> Column:
     # Little-endian: the high byte of code unit k is byte 2k + 1 (0-based).
     return F.conv(F.hex(F.substr(data, (unit * 2 + 2).cast("int"), F.lit(1))), 16, 10).cast("int")
 
 
-def _decode_units(data: Column, begin: Column, end: Column) -> Column:
-    first_hi = _unit_high_byte(data, begin)
-    last_hi = _unit_high_byte(data, end - 1)
-    begin2 = F.when((end > begin) & first_hi.between(0xDC, 0xDF), begin + 1).otherwise(begin)
-    end2 = F.when((end > begin2) & last_hi.between(0xD8, 0xDB), end - 1).otherwise(end)
-    length = F.greatest(end2 - begin2, F.lit(0).cast("long"))
-    piece = F.substr(data, (begin2 * 2 + 1).cast("int"), (length * 2).cast("int"))
-    return F.when(data.isNull(), F.lit(None).cast("string")).when(length > 0, F.decode(piece, "UTF-16LE")).otherwise(F.lit(""))
+def with_utf16_slice(df: DataFrame, out: str, text: str, start_unit: Column, n_units: Column) -> DataFrame:
+    """Add column ``out``: ``n_units`` UTF-16 code units of ``text`` from 0-based unit ``start_unit``.
+
+    Works on the UTF-16LE bytes, so characters outside the basic plane count
+    as two units as they do in the source system.  The encoded bytes and the
+    cut points are columns of their own, so each row is encoded once.  ``start_unit`` and ``n_units`` may refer to
+    ``_u16_units``, the text's length in code units.  A surrogate half left
+    alone by the cut is dropped.
+    """
+    zero = F.lit(0).cast("long")
+    d = df.withColumn("_u16", F.encode(F.col(text), "UTF-16LE"))
+    d = d.withColumn("_u16_units", F.call_function("div", F.octet_length("_u16").cast("long"), F.lit(2).cast("long")))
+    d = d.withColumn("_u16_b", F.greatest(start_unit.cast("long"), zero))
+    d = d.withColumn("_u16_e", F.least(F.col("_u16_b") + F.greatest(n_units.cast("long"), zero), F.col("_u16_units")))
+    first_hi = _unit_high_byte(F.col("_u16"), F.col("_u16_b"))
+    last_hi = _unit_high_byte(F.col("_u16"), F.col("_u16_e") - 1)
+    d = d.withColumn(
+        "_u16_b2",
+        F.when((F.col("_u16_e") > F.col("_u16_b")) & first_hi.between(0xDC, 0xDF), F.col("_u16_b") + 1).otherwise(F.col("_u16_b")),
+    )
+    d = d.withColumn(
+        "_u16_e2",
+        F.when((F.col("_u16_e") > F.col("_u16_b2")) & last_hi.between(0xD8, 0xDB), F.col("_u16_e") - 1).otherwise(F.col("_u16_e")),
+    )
+    piece = F.substr(F.col("_u16"), (F.col("_u16_b2") * 2 + 1).cast("int"), ((F.col("_u16_e2") - F.col("_u16_b2")) * 2).cast("int"))
+    d = d.withColumn(
+        out,
+        F.when(F.col("_u16").isNull(), F.lit(None).cast("string"))
+        .when(F.col("_u16_e2") > F.col("_u16_b2"), F.decode(piece, "UTF-16LE"))
+        .otherwise(F.lit("")),
+    )
+    return d.drop("_u16", "_u16_units", "_u16_b", "_u16_e", "_u16_b2", "_u16_e2")

@@ -87,24 +87,24 @@ def slow_statements_last_hour(stats: DataFrame, n: int = 3) -> DataFrame:
     return t.select(*SNAP, "rank", "query_text", "total_sec", "exec_count", "avg_ms")
 
 
-def statement_text(stats: DataFrame) -> Column:
-    """The statement cut out of its batch by UTF-16 byte offsets (end −1 means to the end)."""
+def with_statement_text(stats: DataFrame, out: str) -> DataFrame:
+    """Add ``out``: the statement cut from its batch by UTF-16 byte offsets (end −1 = to the end)."""
     s = F.col("statement_start_offset")
-    e = F.when(F.col("statement_end_offset") == -1, X.utf16_length("batch_text") * 2).otherwise(F.col("statement_end_offset"))
+    e = F.when(F.col("statement_end_offset") == -1, F.col("_u16_units") * 2).otherwise(F.col("statement_end_offset"))
     units = F.call_function("div", (e - s), F.lit(2).cast("long")) + 1
-    return X.utf16_slice("batch_text", F.call_function("div", s, F.lit(2).cast("long")), units)
+    return X.with_utf16_slice(stats, out, "batch_text", F.call_function("div", s, F.lit(2).cast("long")), units)
 
 
 def statement_durations(stats: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` statements by total time in whole milliseconds, with the statement text."""
     top = X.top_n_per_group(stats, SNAP, [F.col("total_elapsed_time").desc()] + _statement_order(), n)
-    return top.select(
+    return with_statement_text(top, "query_text").select(
         *SNAP,
         F.col("rank").cast("int"),
         "execution_count",
         X.int_div("total_elapsed_time", F.lit(1000)).alias("total_ms"),
         X.int_div(X.int_div("total_elapsed_time", "execution_count"), F.lit(1000)).alias("avg_ms"),
-        statement_text(stats).alias("query_text"),
+        "query_text",
     )
 
 
@@ -149,7 +149,8 @@ def statement_metrics(stats: DataFrame, n: int = 20) -> DataFrame:
         "_avg", X.int_div("total_elapsed_time", "execution_count")
     )
     top = X.top_n_per_group(s, SNAP, [F.col("_avg").desc()] + _statement_order(), n)
-    text = F.translate(F.ltrim(statement_text(stats)), "\r\n", "  ")
+    top = with_statement_text(top, "_stmt").withColumn("_stmt", F.translate(F.ltrim("_stmt"), "\r\n", "  "))
+    top = X.with_utf16_slice(top, "_text", "_stmt", F.lit(0), F.lit(100))
     return top.select(
         *SNAP,
         F.col("rank").cast("int"),
@@ -158,7 +159,7 @@ def statement_metrics(stats: DataFrame, n: int = 20) -> DataFrame:
         X.int_div("total_logical_reads", "execution_count").alias("avg_logical_reads"),
         "execution_count",
         F.coalesce("db_name", F.lit("unknown")).alias("db_name"),
-        X.utf16_left(text, 100).alias("query_text"),
+        F.col("_text").alias("query_text"),
     )
 
 
