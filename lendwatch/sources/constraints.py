@@ -45,19 +45,29 @@ def _rows(df: DataFrame, table: str, rule: str, column: str, key_col) -> DataFra
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """All violations of the declared constraints of ``tables``, each once."""
+    """All violations of the declared constraints of ``tables``, each once.
+
+    Row-level rules (not null, length) are evaluated together in one scan
+    per table; key and foreign-key rules are one grouped count or anti join each.
+    """
     parts: list[DataFrame] = []
     for name, df in tables.items():
         pk = df.columns[0]
-        for c in NOT_NULL.get(name, []):
-            parts.append(_rows(df.filter(F.col(c).isNull()), name, "not_null", c, pk))
+        checks = [(F.col(c).isNull(), "not_null", c) for c in NOT_NULL.get(name, [])]
+        checks += [(F.char_length(c) > limit, "length", c) for c, limit in MAX_LENGTH.get(name, {}).items()]
+        hits = F.filter(
+            F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"))) for cond, rule, c in checks]),
+            lambda x: x.isNotNull(),
+        )
+        row_level = df.select(F.col(pk).cast("string").alias("row_key"), F.explode(hits).alias("v")).select(
+            F.lit(name).alias("table_name"), "v.rule", "v.column_name", "row_key"
+        )
+        parts.append(row_level)
         dup = df.filter(F.col(pk).isNotNull()).groupBy(pk).count().filter(F.col("count") > 1)
         parts.append(_rows(dup, name, "primary_key", pk, pk))
         for c in UNIQUE.get(name, []):
             shared = df.filter(F.col(c).isNotNull()).groupBy(c).count().filter(F.col("count") > 1).select(c)
             parts.append(_rows(df.join(shared, c, "left_semi"), name, "unique", c, pk))
-        for c, limit in MAX_LENGTH.get(name, {}).items():
-            parts.append(_rows(df.filter(F.char_length(c) > limit), name, "length", c, pk))
     for (child, c), (parent, key) in FOREIGN_KEYS.items():
         if child in tables and parent in tables:
             ch = tables[child]
