@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LAST_BUCKET = 2**62
+# monotonically_increasing_id puts the partition index above the low 33 bits.
+_ROW_BITS = 33
 
 
 def max_id(existing: DataFrame | None, id_col: str) -> Column:
@@ -21,36 +22,36 @@ def assign_ids(
     id_col: str,
     order_ts: str,
     order_tiebreak: list[str],
-    rows_per_bucket: int = 500_000,
 ) -> DataFrame:
     """Give ``new`` rows consecutive ids above the largest existing id.
 
     Rows are numbered in (``order_ts`` with NULLs last, then the tie-break
-    columns) order.  Instead of one global window, rows fall into ordered
-    time buckets of about ``rows_per_bucket`` rows (the width comes from the
-    row count and time span, read as scalar subqueries), are numbered within
-    their bucket, and get the bucket's offset from a table of bucket counts.
-    That table has at most ``rows / rows_per_bucket + 2`` rows, so it is
-    broadcast under a bound the construction proves.  The numbering depends
-    only on the data, so a retry assigns the same ids; write the result once
-    before using the ids elsewhere.
+    columns) order.  Instead of one global window, the rows are range
+    partitioned and sorted on that full order, so rows sharing one time (a
+    batch stamped with a single ``as_of``) still spread over all partitions
+    by their tie-break.  Each row's place within its sorted partition comes
+    from ``monotonically_increasing_id``; a partition's offset is the count of
+    rows in the partitions before it, from a table with one row per
+    partition (broadcast: its size is the partition count).  The numbering
+    depends only on the data, so a retry assigns the same ids; write the
+    result once before using the ids elsewhere.
     """
-    t = F.col(order_ts)
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), t)
-    stats = new.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min(micros).alias("t0"), F.max(micros).alias("t1"))).scalar()
-    n, t0, t1 = stats["n"], stats["t0"], stats["t1"]
-    width = F.greatest(F.lit(1).cast("long"), ((t1 - t0 + 1).cast("double") * rows_per_bucket / n).cast("long"))
-    bucket = F.when(t.isNull(), F.lit(_LAST_BUCKET).cast("long")).otherwise(F.floor((micros - t0) / width).cast("long"))
-    tagged = new.withColumn("_b", bucket)
-    order = [t.asc_nulls_last()] + [F.col(c).asc() for c in order_tiebreak]
-    local = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy("_b").orderBy(*order)))
-    counts = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_cnt"))
+    order = [F.col(order_ts).asc_nulls_last()] + [F.col(c).asc() for c in order_tiebreak]
+    ranked = (
+        new.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    )
+    counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
-        "_b", F.coalesce(F.sum("_cnt").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+        "_part",
+        F.coalesce(
+            F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
     )
-    numbered = local.join(F.broadcast(offsets), "_b", "inner")
+    numbered = ranked.join(F.broadcast(offsets), "_part", "inner")
     base = max_id(existing, id_col)
-    return numbered.withColumn(id_col, base + F.col("_off") + F.col("_pos")).drop("_b", "_pos", "_off")
+    return numbered.withColumn(id_col, base + F.col("_off") + F.col("_row") + 1).drop("_part", "_row", "_off")
 
 
 def insert_if_absent(target: DataFrame, new: DataFrame, key: str, order_col: str) -> DataFrame:

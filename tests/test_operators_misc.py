@@ -65,3 +65,34 @@ def test_lookup_by_cpf_is_a_subset_of_the_full_summary(spark, sf001):
     assert sub.count() > 0 and sub.exceptAll(full).count() == 0
     expected = full.join(cust.join(cpfs, "cpf", "left_semi").select("customer_id"), "customer_id", "left_semi")
     assert sorted(sub.collect()) == sorted(expected.collect())
+
+
+def test_assign_ids_matches_row_number_with_a_hot_timestamp(spark):
+    from lendwatch.sources.keys import assign_ids
+
+    hot = dt.datetime(2027, 1, 1)
+    rows = [(i, hot) for i in range(0, 3000)]  # a third-plus of rows share one time
+    rows += [(3000 + i, hot + dt.timedelta(seconds=i % 97)) for i in range(4000)]
+    rows += [(8000 + i, None) for i in range(50)]  # NULL times number last
+    new = spark.createDataFrame(rows, "source_id long, created_at timestamp_ntz").repartition(13)
+    existing = spark.createDataFrame([(41,), (7,)], "proposal_id long")
+    got = {r.source_id: r.proposal_id for r in assign_ids(new, existing, "proposal_id", "created_at", ["source_id"]).collect()}
+    new.createOrReplaceTempView("assign_new")
+    want = {
+        r.source_id: r.proposal_id
+        for r in spark.sql(
+            "SELECT source_id, 41 + row_number() OVER (ORDER BY created_at ASC NULLS LAST, source_id) AS proposal_id"
+            " FROM assign_new"
+        ).collect()
+    }
+    assert got == want
+
+
+def test_assign_ids_on_an_empty_table_and_no_existing_ids(spark):
+    from lendwatch.sources.keys import assign_ids
+
+    new = spark.createDataFrame([(5, None), (3, None)], "source_id long, created_at timestamp_ntz")
+    got = sorted((r.source_id, r.proposal_id) for r in assign_ids(new, None, "proposal_id", "created_at", ["source_id"]).collect())
+    assert got == [(3, 1), (5, 2)]
+    empty = new.limit(0)
+    assert assign_ids(empty, None, "proposal_id", "created_at", ["source_id"]).count() == 0
