@@ -2,15 +2,19 @@
 
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
 a key with a third of all rows makes one task do a third of the work.  Here
-the heavy keys are found first with a map-side-combined count; only their
-rows are split into consecutive time buckets of roughly ``rows_per_bucket``
-rows each.  Windows run per ``(key, bucket)``, and a small per-bucket summary
-(one row per bucket of a heavy key) supplies the prefix sums, counts and the
-last value of earlier buckets, which are added back.  Light keys keep a
-single bucket and need no summary.
+the heavy keys are found first with a map-side-combined count.  Only their
+rows are range partitioned on the full order (key, time, tie-break) into
+buckets of roughly ``rows_per_bucket`` rows.  The split includes the
+tie-break, so it holds even when many of a key's rows share one time (a
+bulk load stamped with a single time).  Windows run per ``(key, bucket)``, and a small
+per-bucket summary (one row per bucket of a heavy key) supplies the prefix
+sums, counts and the last value of earlier buckets, which are added back.
+Light keys keep a single bucket and need no summary.
 
 The heavy-key table has at most ``total_rows / heavy_rows`` rows, so it is
-broadcast under a bound the construction proves.
+broadcast under a bound the construction proves.  Keys are compared as
+``struct(key)``, so a NULL key is a group of its own that can be split like
+any other.
 """
 
 from __future__ import annotations
@@ -18,13 +22,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LAST_BUCKET = 2**62
+from lendwatch.sources.tables import shared_dir
+
+# Order position of a NULL time: after every real time.
+_NULL_TIME = 2**63 - 1
 
 
 def _micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def _sum_present(*parts: Column) -> Column:
+    """Sum of the non-NULL parts; NULL when every part is NULL (as SQL ``SUM`` over no values)."""
+    none = F.lit(True)
+    for p in parts:
+        none = none & p.isNull()
+    total = F.lit(0)
+    for p in parts:
+        total = total + F.coalesce(p, F.lit(0))
+    return F.when(none, F.lit(None)).otherwise(total)
+
+
 def ordered_running(
     df: DataFrame,
     key: str,
@@ -48,74 +66,121 @@ def ordered_running(
       the full order (a ROWS frame).
     - ``pos``: 1-based position in that order; ``key_rows``: rows of the key.
     - ``prev_value``: ``value`` of the row just before in that order.
-    """
-    t = F.col(ts)
-    order = [t.asc_nulls_last()] + [F.col(c).asc() for c in tiebreak]
 
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(_micros(t)).alias("_t0"),
-        F.max(_micros(t)).alias("_t1"),
-    )
-    heavy = stats.filter(F.col("_n") > heavy_rows).select(
-        key,
-        "_t0",
-        # Width in microseconds so that a uniform spread gives ~rows_per_bucket rows per bucket.
-        F.greatest(
-            F.lit(1).cast("long"),
-            ((F.col("_t1") - F.col("_t0") + 1).cast("double") * rows_per_bucket / F.col("_n")).cast("long"),
-        ).alias("_w"),
+    Keys with more than ``heavy_rows`` rows are split into about
+    ``heavy rows / rows_per_bucket`` buckets.  The bucket count is read as one
+    scalar before the split, so the range split is fixed and adaptive
+    execution cannot merge its buckets.
+    """
+    tagged = df.withColumn("_key", F.struct(F.col(key))).withColumn(
+        "_tk", F.coalesce(_micros(F.col(ts)), F.lit(_NULL_TIME).cast("long"))
     )
-    tagged = df.join(F.broadcast(heavy), key, "left")
-    bucket = F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
-        F.when(t.isNull(), F.lit(_LAST_BUCKET).cast("long")).otherwise(
-            F.floor((_micros(t) - F.col("_t0")) / F.col("_w")).cast("long")
+    order = [F.col("_tk").asc()] + [F.col(c).asc() for c in tiebreak]
+
+    counts = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    # Written once (a reliable checkpoint in the shared folder), so the
+    # bucket count and the broadcast below read it without a second pass over the input.
+    shared_dir(df.sparkSession)
+    heavy = counts.filter(F.col("_n") > heavy_rows).checkpoint()
+    heavy_total = heavy.agg(F.sum("_n")).first()[0] or 0
+    if heavy_total:
+        tagged = tagged.join(F.broadcast(heavy.select("_key", F.lit(True).alias("_heavy"))), "_key", "left")
+        n_buckets = max(1, -(-heavy_total // rows_per_bucket))
+        light = tagged.filter(F.col("_heavy").isNull()).withColumn("_b", F.lit(-1))
+        spread = (
+            tagged.filter(F.col("_heavy").isNotNull())
+            .repartitionByRange(n_buckets, F.col("_key").asc(), *order)
+            .withColumn("_b", F.spark_partition_id())
         )
-    )
-    tagged = tagged.withColumn("_b", bucket).withColumn("_heavy", F.col("_w").isNotNull()).drop("_t0", "_w")
+        parts = light.unionByName(spread)
+    else:
+        parts = tagged.withColumn("_heavy", F.lit(None).cast("boolean")).withColumn("_b", F.lit(-1))
 
-    part = [key, "_b"]
+    part = ["_key", "_b"]
     w_rows = Window.partitionBy(*part).orderBy(*order)
     if peers_share_total:
-        w_total = Window.partitionBy(*part).orderBy(t.asc_nulls_last()).rangeBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
+        w_total = Window.partitionBy(*part).orderBy("_tk").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         w_total = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (
-        tagged.withColumn("_lrun", F.sum(value).over(w_total))
+        parts.withColumn("_lrun", F.sum(value).over(w_total))
         .withColumn("_lpos", F.row_number().over(w_rows))
         .withColumn("_lprev", F.lag(value).over(w_rows))
         .withColumn("_lcnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
     )
+    if not heavy_total:
+        return _finish(local, df.columns, total_type, None, None)
 
-    # Per-bucket summary for heavy keys only; a light key's single bucket needs no offsets.
-    sort_key = F.struct(*([t] + [F.col(c) for c in tiebreak]))
-    summary = (
-        tagged.filter(F.col("_heavy"))
-        .groupBy(key, "_b")
-        .agg(
+    # One summary row per bucket of a heavy key, from the split rows before the windows.
+    sort_key = F.struct(F.col("_tk"), *[F.col(c) for c in tiebreak])
+    if peers_share_total:
+        # Per bucket and time first: the sum at the bucket's first time is needed for peers
+        # that a bucket boundary separates.  Map-side combining keeps a shared time small.
+        per_time = spread.groupBy(*part, "_tk").agg(
+            F.count(F.lit(1)).alias("_c"),
+            F.sum(value).alias("_s"),
+            F.max_by(F.col(value), sort_key).alias("_l"),
+        )
+        summary = per_time.groupBy(*part).agg(
+            F.sum("_c").alias("_bcnt"),
+            F.sum("_s").alias("_bsum"),
+            F.max_by(F.col("_l"), F.col("_tk")).alias("_blast"),
+            F.min("_tk").alias("_bfirst"),
+            F.max("_tk").alias("_btail"),
+            F.min_by(F.col("_s"), F.col("_tk")).alias("_bfirstsum"),
+        )
+    else:
+        summary = spread.groupBy(*part).agg(
             F.count(F.lit(1)).alias("_bcnt"),
             F.sum(value).alias("_bsum"),
             F.max_by(F.col(value), sort_key).alias("_blast"),
+            F.max("_tk").alias("_btail"),
         )
-    )
-    w_b = Window.partitionBy(key).orderBy("_b")
+    w_b = Window.partitionBy("_key").orderBy("_b")
     before = w_b.rowsBetween(Window.unboundedPreceding, -1)
     offsets = summary.select(
-        key,
-        "_b",
-        F.coalesce(F.sum("_bsum").over(before), F.lit(0)).alias("_osum"),
+        *part,
+        "_btail",
+        F.sum("_bsum").over(before).alias("_osum"),
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_ocnt"),
-        F.sum("_bcnt").over(Window.partitionBy(key)).alias("_kcnt"),
+        F.sum("_bcnt").over(Window.partitionBy("_key")).alias("_kcnt"),
         F.lag("_blast").over(w_b).alias("_oprev"),
     )
+    spill = None
+    if peers_share_total:
+        # Rows sharing a bucket's last time may continue into the next buckets;
+        # those buckets start at that time, and their share is added to it.
+        later = summary.select(
+            F.col("_key").alias("_k2"), F.col("_b").alias("_b2"), F.col("_bfirst").alias("_t2"), "_bfirstsum"
+        )
+        spill = (
+            summary.select(*part, "_btail")
+            .join(later, (F.col("_key") == F.col("_k2")) & (F.col("_btail") == F.col("_t2")) & (F.col("_b2") > F.col("_b")))
+            .groupBy(*part)
+            .agg(F.sum("_bfirstsum").alias("_spill"))
+        )
+        offsets = offsets.join(spill, part, "left")
     out = local.join(offsets, part, "left")
-    pos = F.coalesce(F.col("_ocnt"), F.lit(0)) + F.col("_lpos")
+    return _finish(out, df.columns, total_type, offsets, spill)
+
+
+def _finish(out: DataFrame, columns: list[str], total_type: str, offsets, spill) -> DataFrame:
+    lrun = F.col("_lrun")
+    if offsets is None:
+        total = lrun
+        pos = F.col("_lpos")
+        key_rows = F.col("_lcnt")
+        prev = F.col("_lprev")
+    else:
+        tail_share = F.when(F.col("_tk") == F.col("_btail"), F.col("_spill")) if spill is not None else F.lit(None)
+        total = _sum_present(F.col("_osum"), lrun, tail_share)
+        pos = F.coalesce(F.col("_ocnt"), F.lit(0)) + F.col("_lpos")
+        key_rows = F.coalesce(F.col("_kcnt"), F.col("_lcnt"))
+        prev = F.when(F.col("_lpos") == 1, F.col("_oprev")).otherwise(F.col("_lprev"))
     return out.select(
-        *[c for c in df.columns],
-        (F.coalesce(F.col("_osum"), F.lit(0)) + F.col("_lrun")).cast(total_type).alias("running_total"),
+        *columns,
+        total.cast(total_type).alias("running_total"),
         pos.cast("long").alias("pos"),
-        F.coalesce(F.col("_kcnt"), F.col("_lcnt")).cast("long").alias("key_rows"),
-        F.when(F.col("_lpos") == 1, F.col("_oprev")).otherwise(F.col("_lprev")).alias("prev_value"),
+        key_rows.cast("long").alias("key_rows"),
+        prev.alias("prev_value"),
     )

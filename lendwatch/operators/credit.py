@@ -518,7 +518,7 @@ def proposal_running_history(prop: DataFrame, heavy_rows: int = 2_000_000, rows_
     """Per customer in time order: running total (peers share it), recency rank, previous amount.
 
     NULL creation times count as later than every time.  Customers with very
-    many proposals are split into time buckets (see ``ordered_running``) so
+    many proposals are split into ordered buckets (see ``ordered_running``) so
     no single task holds one customer's whole history.
     """
     from lendwatch.functions.windows import ordered_running

@@ -61,8 +61,8 @@ def top_running_spend(
 
     Orders above ``min_amount`` are joined to their lines and to stock; the
     running total per customer follows (created_at, order_id, item_id) and
-    includes the line itself.  Busy customers are split into time buckets so
-    one customer's lines never sit in a single task.
+    includes the line itself.  Busy customers are split into ordered buckets
+    so one customer's lines never sit in a single task.
     """
     bound = F.lit(str(min_amount)).cast("decimal(10,2)")
     o = orders.filter(F.col("amount") > bound).select("order_id", "customer_id", "amount", "created_at")
