@@ -401,14 +401,19 @@ def wait_metrics(waits: DataFrame, n: int = 20) -> DataFrame:
 def wait_share(waits: DataFrame, n: int = 10) -> DataFrame:
     """Per snapshot, each remaining wait type's percent of total wait time; the top ``n``.
 
-    The share is computed over all remaining rows before the cut, in the
-    same window partition as the ranking.
+    The share is taken of the total over all remaining rows, before the cut.
+    The total is a combinable per-snapshot sum and the ranking limits each
+    group before its shuffle, so only the top ``n`` rows meet the totals and
+    no snapshot's rows are gathered in one task.
     """
     w = waits.filter(_not_named("wait_type", SHARE_EXCLUDED_WAITS))
-    total = F.sum("wait_time_ms").over(Window.partitionBy(*SNAP))
-    w = w.withColumn("pct", F.try_divide(F.col("wait_time_ms") * 100.0, total.cast("double")))
+    totals = w.groupBy(*SNAP).agg(F.sum("wait_time_ms").alias("_total"))
     top = X.top_n_per_group(w, SNAP, [F.col("wait_time_ms").desc(), F.col("wait_type").asc()], n)
-    return top.select(*SNAP, F.col("rank").cast("int"), "wait_type", "wait_time_ms", "pct")
+    top = top.join(totals, [top[c].eqNullSafe(totals[c]) for c in SNAP], "left").select(
+        *[top[c] for c in SNAP], "rank", "wait_type", "wait_time_ms", "_total"
+    )
+    pct = F.try_divide(F.col("wait_time_ms") * 100.0, F.col("_total").cast("double"))
+    return top.select(*SNAP, F.col("rank").cast("int"), "wait_type", "wait_time_ms", pct.alias("pct"))
 
 
 # ---------------------------------------------------------------- counters
