@@ -184,3 +184,78 @@ def _finish(out: DataFrame, columns: list[str], total_type: str, offsets, spill)
         key_rows.cast("long").alias("key_rows"),
         prev.alias("prev_value"),
     )
+
+
+def ordered_previous(
+    df: DataFrame,
+    keys: list[str],
+    ts: str,
+    cols: list[str],
+    prefix: str = "_prev_",
+    *,
+    heavy_rows: int = 2_000_000,
+    rows_per_bucket: int = 500_000,
+) -> DataFrame:
+    """Add, per ``keys``, the ``ts`` and ``cols`` of the row just before in ``ts`` order.
+
+    Adds ``<prefix><ts>`` and ``<prefix><c>`` for each column of ``cols``
+    (NULL on a key's first row).  NULL times order after every time; rows
+    with equal times order by ``cols``.  Meant for snapshot series, where a
+    key has one row per time: keys with more than ``heavy_rows`` rows (a
+    server with few counters and a long history) are cut into time buckets
+    of about ``rows_per_bucket`` rows.  One count job over the key and time
+    columns decides whether any key is heavy; without one a plain window
+    runs.  The first row of a bucket takes its
+    previous row from the last row of the bucket before, found by a
+    per-bucket summary with one row per bucket.  The heavy-key table has at
+    most ``total_rows / heavy_rows`` rows and is broadcast under that bound.
+    """
+    tagged = df.withColumn("_key", F.struct(*[F.col(k) for k in keys])).withColumn(
+        "_tk", F.coalesce(_micros(F.col(ts)), F.lit(_NULL_TIME).cast("long"))
+    )
+    order = [F.col("_tk").asc()] + [F.col(c).asc() for c in cols]
+    carried = [ts] + [c for c in cols if c != ts]
+
+    counts = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    if not counts.filter(F.col("_n") > heavy_rows).limit(1).count():
+        w = Window.partitionBy("_key").orderBy(*order)
+        return tagged.select(*df.columns, *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carried])
+
+    real = F.when(F.col("_tk") < _NULL_TIME, F.col("_tk"))
+    stats = tagged.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(real).alias("_t0"), F.max(real).alias("_t1")
+    )
+    heavy = stats.filter(F.col("_n") > heavy_rows).select(
+        "_key",
+        F.coalesce(F.col("_t0"), F.lit(0)).alias("_t0"),
+        # Width in microseconds so that a uniform spread gives ~rows_per_bucket rows per bucket.
+        F.greatest(
+            F.lit(1).cast("long"),
+            F.coalesce(((F.col("_t1") - F.col("_t0") + 1).cast("double") * rows_per_bucket / F.col("_n")).cast("long"), F.lit(1)),
+        ).alias("_w"),
+    )
+    t = tagged.join(F.broadcast(heavy), "_key", "left")
+    bucket = F.when(F.col("_w").isNull(), F.lit(-1).cast("long")).otherwise(
+        F.when(F.col("_tk") == _NULL_TIME, F.lit(_NULL_TIME).cast("long")).otherwise(
+            F.floor((F.col("_tk") - F.col("_t0")) / F.col("_w")).cast("long")
+        )
+    )
+    t = t.withColumn("_b", bucket)
+    part = ["_key", "_b"]
+    w_rows = Window.partitionBy(*part).orderBy(*order)
+    local = t.select(
+        *df.columns,
+        *part,
+        F.row_number().over(w_rows).alias("_lpos"),
+        *[F.lag(c).over(w_rows).alias(f"_l_{c}") for c in carried],
+    )
+    row = F.struct(*[F.col(c).alias(c) for c in carried])
+    sort_key = F.struct(F.col("_tk"), *[F.col(c) for c in cols])
+    summary = t.filter(F.col("_w").isNotNull()).groupBy(*part).agg(F.max_by(row, sort_key).alias("_blast"))
+    offsets = summary.select(*part, F.lag("_blast").over(Window.partitionBy("_key").orderBy("_b")).alias("_oprev"))
+    out = local.join(offsets, part, "left")
+    first = F.col("_lpos") == 1
+    return out.select(
+        *df.columns,
+        *[F.when(first, F.col("_oprev")[c]).otherwise(F.col(f"_l_{c}")).alias(f"{prefix}{c}") for c in carried],
+    )

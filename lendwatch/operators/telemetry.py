@@ -10,10 +10,11 @@ the source server compares them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwatch.functions import exprs as X
+from lendwatch.functions.windows import ordered_previous
 
 SNAP = ["instance", "snapshot_ts"]
 
@@ -702,7 +703,13 @@ def fragmented_indexes(physical: DataFrame, indexes: DataFrame, min_pct: float =
 
 
 # ---------------------------------------------------------------- interval deltas and summaries
-def counter_deltas(df: DataFrame, key: list[str], counters: list[str]) -> DataFrame:
+def counter_deltas(
+    df: DataFrame,
+    key: list[str],
+    counters: list[str],
+    heavy_rows: int = 2_000_000,
+    rows_per_bucket: int = 500_000,
+) -> DataFrame:
     """Per-interval increase of cumulative counters between a key's consecutive snapshots.
 
     For each row with an earlier snapshot of the same ``instance`` and
@@ -711,12 +718,18 @@ def counter_deltas(df: DataFrame, key: list[str], counters: list[str]) -> DataFr
     delta is the current value, the increase since the reset.  A key's first
     snapshot has no earlier value and gives no row.  Adds
     ``prev_snapshot_ts``, ``interval_sec``, ``reset`` and ``<counter>_delta``.
-    The window is per server and key, so groups are as long as one key's
-    snapshot history.
+    The previous snapshot comes from ``ordered_previous``, which splits a
+    key with more than ``heavy_rows`` rows (a server with few counters and a
+    long history) over several tasks.
     """
-    w = Window.partitionBy("instance", *key).orderBy("snapshot_ts")
-    out = df.select("instance", "snapshot_ts", *key, *counters, F.lag("snapshot_ts").over(w).alias("prev_snapshot_ts"),
-                    *[F.lag(c).over(w).alias(f"_prev_{c}") for c in counters])
+    out = ordered_previous(
+        df.select("instance", "snapshot_ts", *key, *counters),
+        ["instance", *key],
+        "snapshot_ts",
+        counters,
+        heavy_rows=heavy_rows,
+        rows_per_bucket=rows_per_bucket,
+    ).withColumnRenamed("_prev_snapshot_ts", "prev_snapshot_ts")
     out = out.filter(F.col("prev_snapshot_ts").isNotNull())
     dropped = None
     for c in counters:

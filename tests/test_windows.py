@@ -62,3 +62,39 @@ def test_split_running_window_matches_plain_window(spark, peers):
     for a, b in zip(g, w):
         assert a[:4] == b[:4] and a[5:] == b[5:], (a, b)
         assert (a[4] is None and b[4] is None) or (a[4] is not None and b[4] is not None and abs(a[4] - b[4]) < 1e-6), (a, b)
+
+
+def test_split_previous_row_matches_lag(spark):
+    from lendwatch.functions.windows import ordered_previous
+
+    t0 = dt.datetime(2026, 12, 30)
+    rows = []
+    # One server with two counters and a long history: each key is heavy.
+    for i in range(400):
+        for name in ("batch_requests", "page_reads"):
+            rows.append(("srv-a", name, t0 + dt.timedelta(seconds=15 * i), float(i * 3 % 97)))
+    # A NULL counter name is a key of its own; a repeated snapshot time appears twice.
+    for i in range(90):
+        rows.append(("srv-a", None, t0 + dt.timedelta(seconds=15 * (i // 2)), float(i)))
+    # Light keys on another server.
+    for i in range(5):
+        rows.append(("srv-b", "batch_requests", t0 + dt.timedelta(minutes=i), float(i)))
+    df = spark.createDataFrame(rows, "instance string, counter string, snapshot_ts timestamp_ntz, v double").repartition(5)
+    got = ordered_previous(df, ["instance", "counter"], "snapshot_ts", ["v"], heavy_rows=60, rows_per_bucket=50)
+    df.createOrReplaceTempView("previous_input")
+    want = spark.sql(
+        """
+        SELECT instance, counter, snapshot_ts, v,
+               LAG(snapshot_ts) OVER w AS _prev_snapshot_ts, LAG(v) OVER w AS _prev_v
+        FROM previous_input
+        WINDOW w AS (PARTITION BY instance, counter ORDER BY snapshot_ts ASC NULLS LAST, v)
+        """
+    )
+    cols = ["instance", "counter", "snapshot_ts", "v", "_prev_snapshot_ts", "_prev_v"]
+
+    def key(r):
+        return tuple((x is None, x) for x in r)
+
+    g = sorted((tuple(r) for r in got.select(*cols).collect()), key=key)
+    w = sorted((tuple(r) for r in want.select(*cols).collect()), key=key)
+    assert len(g) == len(rows) and g == w
