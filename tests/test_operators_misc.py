@@ -96,3 +96,24 @@ def test_assign_ids_on_an_empty_table_and_no_existing_ids(spark):
     assert got == [(3, 1), (5, 2)]
     empty = new.limit(0)
     assert assign_ids(empty, None, "proposal_id", "created_at", ["source_id"]).count() == 0
+
+
+def test_assign_ids_offsets_across_many_sorted_partitions(spark):
+    from lendwatch.sources.keys import assign_ids
+
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        hot = dt.datetime(2027, 1, 1)
+        rows = [(i, hot if i % 3 else hot + dt.timedelta(days=i % 5)) for i in range(2000)]
+        new = spark.createDataFrame(rows, "source_id long, created_at timestamp_ntz").repartition(11)
+        out = assign_ids(new, None, "proposal_id", "created_at", ["source_id"])
+        got = {r.source_id: r.proposal_id for r in out.collect()}
+        want = {
+            sid: pos + 1
+            for pos, (sid, _) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])))
+        }
+        assert got == want
+    finally:
+        spark.conf.set(key, before)
