@@ -78,11 +78,14 @@ def ordered_running(
     order = [F.col("_tk").asc()] + [F.col(c).asc() for c in tiebreak]
 
     counts = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-    # Written once (a reliable checkpoint in the shared folder), so the
-    # bucket count and the broadcast below read it without a second pass over the input.
-    shared_dir(df.sparkSession)
-    heavy = counts.filter(F.col("_n") > heavy_rows).checkpoint()
-    heavy_total = heavy.agg(F.sum("_n")).first()[0] or 0
+    over = counts.filter(F.col("_n") > heavy_rows)
+    heavy_total = 0
+    if over.limit(1).count():
+        # Written once (a reliable checkpoint in the shared folder), so the bucket
+        # count and the broadcast below read it without another pass over the input.
+        shared_dir(df.sparkSession)
+        heavy = over.checkpoint()
+        heavy_total = heavy.agg(F.sum("_n")).first()[0] or 0
     if heavy_total:
         tagged = tagged.join(F.broadcast(heavy.select("_key", F.lit(True).alias("_heavy"))), "_key", "left")
         n_buckets = max(1, -(-heavy_total // rows_per_bucket))
