@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm.components import connected_components
 from lendwatch.llm.shingles import mix, text_shingles
-from lendwatch.llm.sketches import hashed_counts
+from lendwatch.llm.sketches import hashed_counts, membership
 from lendwatch.llm.tables import read_corpus, stored
 
 #: Rounds against single members before all pairs that are still apart are compared, while these
@@ -81,17 +81,14 @@ def _parities(s: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(bool)).view(np.int64)
 
 
-def _whole_sets(docs: DataFrame, nodes: DataFrame, k: int, bits: int = 23) -> DataFrame:
+def _whole_sets(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     """(node, shingles, signature) for ``nodes``: a fixed-size membership table spares the other texts."""
-    ids = hashed_counts(nodes, lambda b: mix(b["node"].to_numpy(zero_copy_only=False).view(np.uint64)), bits)
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(ids > 0))
+    wanted = membership(nodes)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = batch.filter(batch["doc_id"].is_valid())
-            low = mix(known["doc_id"].to_numpy(zero_copy_only=False).view(np.uint64)) & np.uint64((1 << bits) - 1)
-            low = low.astype(np.int64)
-            rows = known.filter(pa.array((wanted.value[low >> 3] >> (7 - (low & 7)).astype(np.uint8) & 1).astype(bool)))
+            named = batch.filter(batch["doc_id"].is_valid())
+            rows = named.filter(pa.array(wanted(named["doc_id"].to_numpy(zero_copy_only=False))))
             found = list(_sorted_sets(rows["text"], k))
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)

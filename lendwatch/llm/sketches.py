@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lendwatch.llm.shingles import mix
+
 _PIECE_BITS = 14
 
 
@@ -45,3 +47,24 @@ def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], b
     for row in parts.toLocalIterator():
         out[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint32)
     return out
+
+
+def membership(ids: DataFrame, bits: int = 23) -> Callable[[np.ndarray], np.ndarray]:
+    """A test, for use in tasks, of which 64-bit numbers are in the only column of ``ids``.
+
+    It is never false for a member, and true for few others: about the number of members divided by
+    ``2**bits``.
+    """
+
+    def numbers(batch: pa.RecordBatch) -> np.ndarray:
+        column = batch.column(0)
+        return mix(column.filter(column.is_valid()).to_numpy(zero_copy_only=False).view(np.uint64))
+
+    table = ids.sparkSession.sparkContext.broadcast(np.packbits(hashed_counts(ids, numbers, bits) > 0))
+    mask = np.uint64((1 << bits) - 1)
+
+    def known(values: np.ndarray) -> np.ndarray:
+        low = (mix(values.view(np.uint64)) & mask).astype(np.int64)
+        return (table.value[low >> 3] >> (7 - (low & 7)).astype(np.uint8) & 1).astype(bool)
+
+    return known

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendwatch.sources.tables import shared_dir, table_path
 
-__all__ = ["read_corpus", "stored"]
+#: Rows up to which a table of a few plain columns is copied to every executor.
+_SMALL = 100_000
 
 
 def read_corpus(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -19,8 +23,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     Later steps then read fixed rows: a lost executor repeats a scan, not the work before it.
     """
-    import uuid
-
     path = f"{shared_dir(df.sparkSession)}/lendwatch/{job}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def left_join_small(df: DataFrame, small: DataFrame, on: str, job: str) -> DataFrame:
+    """``df`` with the columns of ``small``, whose keys are unique; a null key matches a null key.
+
+    ``small`` is copied to the executors if it has few rows, and joined by a shuffle otherwise.
+    """
+    kept = stored(small.withColumnRenamed(on, "_on"), job)
+    side = F.broadcast(kept) if kept.limit(_SMALL + 1).count() <= _SMALL else kept
+    return df.join(side, df[on].eqNullSafe(side["_on"]), "left").drop("_on")
