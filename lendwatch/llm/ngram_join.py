@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.components import connected_components
 from lendwatch.llm.shingles import mix, text_shingles
 from lendwatch.llm.sketches import hashed_counts, membership
@@ -32,6 +33,7 @@ from lendwatch.llm.tables import read_corpus, stored
 _STAR_ROUNDS, _PAIRS_PER_ENTRY = 4, 100
 #: 64-bit words of the parity signature of a set.
 _WORDS = 8
+_SIGNS = [f"s{i}" for i in range(_WORDS)]
 
 
 
@@ -41,24 +43,35 @@ def _sorted_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
         yield np.unique(hashes[at:stop])
 
 
+def _parities(s: np.ndarray) -> np.ndarray:
+    """A bit for each hash bucket: whether the set has an odd number of elements in it.
+
+    Shared elements cancel out, so two signatures differ in no more bits than the sets do in elements.
+    """
+    counts = np.bincount((s >> np.uint64(40)).astype(np.int64) & (64 * _WORDS - 1), minlength=64 * _WORDS)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _prefixes(docs: DataFrame, k: int, percent: int, bits: int) -> DataFrame:
-    """Per row: size and two fingerprints of the set, and its prefix with rare elements first."""
-    counts = hashed_counts(docs.select("text"), lambda b: text_shingles(b["text"], k)[0], bits)
+    """Per row: size, two fingerprints and signature of the set, and its prefix with rare elements first."""
+    counts = hashed_counts(docs.select("text"), lambda b: text_shingles(b["text"], k)[0], bits, "text")
     shared = docs.sparkSession.sparkContext.broadcast(counts)
     mask = np.uint64((1 << bits) - 1)
 
     def prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, first, second, found = [], [], [], []
+        for batch in small_batches(batches):
+            sizes, first, second, found, signs = [], [], [], [], []
             for s in _sorted_sets(batch["text"], k):
                 n = len(s)
                 sizes.append(n)
+                signs.append(_parities(s))
                 first.append(int(s.sum(dtype=np.uint64)))
                 second.append(int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)))
                 rare = np.argsort(shared.value[s & mask], kind="stable")
                 found.append(s[rare[: n - -(-percent * n // 100) + 1]].view(np.int64))
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate([np.empty(0, np.int64), *found])
+            signs = np.array(signs, np.int64).reshape(-1, _WORDS)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -66,38 +79,30 @@ def _prefixes(docs: DataFrame, k: int, percent: int, bits: int) -> DataFrame:
                     "f1": pa.array(np.array(first, np.uint64).view(np.int64)),
                     "f2": pa.array(np.array(second, np.uint64).view(np.int64)),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+                    **{c: pa.array(signs[:, i].copy()) for i, c in enumerate(_SIGNS)},
                 }
             )
 
-    return docs.mapInArrow(prefix, "doc_id long, n long, f1 long, f2 long, prefix array<long>")
-
-
-def _parities(s: np.ndarray) -> np.ndarray:
-    """A bit for each hash bucket: whether the set has an odd number of elements in it.
-
-    Shared elements cancel out, so two signatures differ in no more bits than the sets do in elements.
-    """
-    counts = np.bincount((s >> np.uint64(40)).astype(np.int64) & (64 * _WORDS - 1), minlength=64 * _WORDS)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+    columns = ", ".join(f"{c} long" for c in _SIGNS)
+    rows = docs.mapInArrow(prefix, f"doc_id long, n long, f1 long, f2 long, prefix array<long>, {columns}")
+    return rows.withColumns({"p1": F.xxhash64("prefix"), "p2": F.hash("prefix")})
 
 
 def _whole_sets(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
-    """(node, shingles, signature) for ``nodes``: a fixed-size membership table spares the other texts."""
+    """(node, shingles) for ``nodes``: a fixed-size membership table spares the other texts."""
     wanted = membership(nodes)
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             named = batch.filter(batch["doc_id"].is_valid())
             rows = named.filter(pa.array(wanted(named["doc_id"].to_numpy(zero_copy_only=False))))
             found = list(_sorted_sets(rows["text"], k))
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
-            signs = np.array([_parities(s) for s in found], np.int64).reshape(-1, _WORDS)
-            columns = {f"s{i}": pa.array(signs[:, i].copy()) for i in range(_WORDS)}
-            yield pa.record_batch({"node": rows["doc_id"], "shingles": lists, **columns})
+            yield pa.record_batch({"node": rows["doc_id"], "shingles": lists})
 
-    return docs.mapInArrow(shingles, "node long, shingles array<long>, " + ", ".join(f"s{i} long" for i in range(_WORDS)))
+    return docs.mapInArrow(shingles, "node long, shingles array<long>")
 
 
 def _may_link(percent: int, one: str, two: str) -> Column:
@@ -121,7 +126,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(similar).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int = 20) -> DataFrame:
+def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int = 22) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
     Two documents link when their sets of ``k``-word shingles have ``100 * intersection >= percent *
@@ -132,24 +137,23 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = stored(_prefixes(docs, k, percent, bits), "prefixes")
-    key = ["n", "f1", "f2"]
+    key, group = ["n", "f1", "f2"], ["n", "p1", "p2"]
     usable = rows.filter("n > 0 AND doc_id IS NOT NULL")
-    same = stored(usable.groupBy(*key).agg(F.min("doc_id").alias("node")), "nodes")
+    same = stored(usable.groupBy(*key).agg(F.min("doc_id").alias("node"), F.first("p1").alias("p1"), F.first("p2").alias("p2")), "nodes")
 
-    # One row per node, then per group of nodes with the same size and prefix.
-    alone = usable.join(same.select("node", *key), [*key]).filter("doc_id = node").select(
-        "node", "n", "prefix", F.xxhash64("prefix").alias("p1"), F.hash("prefix").alias("p2")
-    )
-    alone = stored(alone.dropDuplicates(["node", "n", "p1", "p2"]), "nodes")
-    group = ["n", "p1", "p2"]
-    groups = alone.groupBy(*group).agg(F.min("node").alias("lead"), F.count("node").alias("members"))
-    leads = alone.join(groups, group).filter("node = lead")
-    entries = leads.select(*group, "members", F.posexplode("prefix").alias("place", "element"))
+    # The index has one entry per group of nodes with the same size and prefix; only elements that
+    # two nodes or more have are expanded to the members of their groups.
+    groups = stored(same.groupBy(*group).agg(F.min("node").alias("lead"), F.count("node").alias("members")), "groups")
+    leads = usable.join(groups, (usable["doc_id"] == groups["lead"]) & (usable["p1"] == groups["p1"]) & (usable["p2"] == groups["p2"]))
+    entries = leads.select("lead", "members", F.posexplode("prefix").alias("place", "element"))
     common = entries.groupBy("element").agg(F.sum("members").alias("holders")).filter("holders > 1").select("element")
-    kept = entries.join(common, "element").select(*group, "place", "element")
-    buckets = stored(kept.join(alone.select("node", *group), group).select("element", "place", "node", "n"), "buckets")
+    kept = stored(entries.drop("members").join(common, "element"), "entries")
+    members = same.join(groups.drop("members"), group).select("node", "lead")
+    signed = usable.select(F.col("doc_id").alias("node"), "n", *_SIGNS)
+    nodes = stored(members.join(kept.select("lead").distinct(), "lead").join(signed, "node"), "members")
+    buckets = stored(kept.join(nodes.select("lead", "node"), "lead").select("element", "place", "node").distinct(), "buckets")
 
-    labels = _joined(docs, buckets, k, percent)
+    labels = _joined(docs, buckets, nodes.drop("lead"), k, percent)
     final = same.join(labels, "node", "left").select(*key, F.coalesce("label", "node").alias("linked"))
     known = F.col("doc_id").isNotNull()
     return rows.drop("prefix").join(final, key, "left").select(
@@ -159,11 +163,9 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int
     )
 
 
-def _joined(docs: DataFrame, buckets: DataFrame, k: int, percent: int) -> DataFrame:
+def _joined(docs: DataFrame, buckets: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, label) for the nodes of ``buckets``, where linked nodes have the same label."""
-    sets = stored(_whole_sets(docs, buckets.select("node").distinct(), k).dropDuplicates(["node", "s0"]), "sets")
-    signs = [f"s{i}" for i in range(_WORDS)]
-    labels = stored(buckets.select("node").distinct().withColumn("label", F.col("node")), "labels")
+    labels = stored(nodes.select("node").distinct().withColumn("label", F.col("node")), "labels")
     total = buckets.count()
     for turn in range(_STAR_ROUNDS + 1):
         now = buckets.join(labels, "node")
@@ -175,10 +177,12 @@ def _joined(docs: DataFrame, buckets: DataFrame, k: int, percent: int) -> DataFr
         left = apart.agg(F.sum("pairs")).first()[0] or 0
         if not left:
             break
-        now = now.join(sets.select("node", *signs), "node").join(apart.select("element"), "element")
+        now = now.join(nodes, "node").join(apart.select("element"), "element")
         rest = turn == _STAR_ROUNDS or turn and left <= _PAIRS_PER_ENTRY * total
         pairs = _apart(now, sizes, percent) if rest else _with_one(now, percent, turn)
-        links = _linked(stored(pairs.distinct(), "pairs"), sets, percent)
+        pairs = stored(pairs.distinct(), "pairs")
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        links = _linked(pairs, stored(_whole_sets(docs, ends, k), "sets"), percent)
         to = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         other = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         moved = connected_components(links.join(to, "a").join(other, "b").select(F.col("la").alias("a"), F.col("lb").alias("b")))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.shingles import mix, text_words
 from lendwatch.llm.sketches import hashed_counts, membership
 from lendwatch.llm.tables import read_corpus, stored
@@ -108,10 +109,10 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
     The occurrences of a word are an upper bound from a table of fixed size.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(hashed_counts(docs, lambda b: text_words(b["text"])[0], _BITS))
+    counts = docs.sparkSession.sparkContext.broadcast(hashed_counts(docs, lambda b: text_words(b["text"])[0], _BITS, "text"))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             kinds, words, values, seeds = [], [], [], []
             for text in batch["text"].to_pylist():
                 known = format_spans(text or "")
@@ -193,7 +194,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     find = span_finder(learn_patterns(docs))
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = find([x or "" for x in batch["text"].to_pylist()])
             counts = {f"n_{k}": pa.array([sum(x[0] == k for x in base) for base, _ in found], pa.int64()) for k in KINDS}
             digests = [hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in found]
@@ -222,7 +223,7 @@ def redact(docs: DataFrame) -> DataFrame:
         return "".join(out) + text[at:]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(place).to_pylist()
             found = find([x or "" for x in texts])
             new = [x if x is None else clean(x, base + more) for x, (base, more) in zip(texts, found)]

@@ -13,22 +13,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.shingles import mix
 
 _PIECE_BITS = 14
 
 
-def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], bits: int) -> np.ndarray:
-    """Counts of the low ``bits`` bits of ``keys(batch)`` over all rows, as 32-bit numbers that stop at their maximum."""
+def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], bits: int, text: str | None = None) -> np.ndarray:
+    """Counts of the low ``bits`` bits of ``keys(batch)`` over all rows, as 32-bit numbers.
+
+    A task counts fewer than 2**32 keys; their sums stop at the largest 32-bit number.
+
+    Name the column ``text`` if long values make the keys many.
+    """
     piece = 1 << min(bits, _PIECE_BITS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int64)
-        for batch in batches:
-            low = (keys(batch) & np.uint64((1 << bits) - 1)).astype(np.int64)
-            for at in range(0, len(low), 1 << 20):
-                np.add.at(total, low[at : at + (1 << 20)], 1)
-        table = np.minimum(total, 2**32 - 1).astype(np.uint32).reshape(-1, piece)
+        total = np.zeros(1 << bits, np.uint32)
+        for batch in small_batches(batches, text) if text else batches:
+            np.add.at(total, (keys(batch) & np.uint64((1 << bits) - 1)).astype(np.int64), 1)
+        table = total.reshape(-1, piece)
         used = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch({"piece": pa.array(used, pa.int32()), "counts": pa.array([table[i].tobytes() for i in used], pa.binary())})
 
