@@ -24,6 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.tables import read_corpus
 
 #: The public pattern that splits texts into pre-tokens.
@@ -31,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BLOCK = 10
 #: Characters of pieces that a worker keeps the ids of.
-_MOST_HELD = 6_000_000
+_MOST_HELD = 5_000_000
 #: A space after which no visible character follows.
 _GAP = re.compile(r" (?:\s|$)")
 
@@ -272,10 +273,11 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
     name = _sent(docs.sparkSession, ranks_path)
     kept = docs.drop(ids)
     names = [*kept.columns, ids]
+    kept_columns = len(kept.columns)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(name)
-        for batch in batches:
+        for batch in small_batches(batches, kept_columns):
             texts = batch.column(batch.num_columns - 1)
             found, sizes = bpe.encode([x or "" for x in texts.to_pylist()])
             ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -295,6 +297,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", decod
     name = _sent(tokens.sparkSession, ranks_path)
     kept = tokens.drop(decoded)
     names = [*kept.columns, decoded]
+    kept_columns = len(kept.columns)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = _bpe(name).ranks
@@ -302,7 +305,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", decod
         for token, rank in ranks.items():
             by_id[rank] = token
         vocabulary = pa.array(by_id, pa.large_binary())
-        for batch in batches:
+        for batch in small_batches(batches, kept_columns, 1 << 20):
             lists = batch.column(batch.num_columns - 1)
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
             _, token_ends, data = vocabulary.take(lists.flatten()).buffers()
