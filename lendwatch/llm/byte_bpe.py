@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BLOCK = 10
 #: Characters of pieces that a worker keeps the ids of.
-_MOST_HELD = 5_000_000
+_MOST_HELD = 2_500_000
 #: A space after which no visible character follows.
 _GAP = re.compile(r" (?:\s|$)")
 
@@ -277,7 +277,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", ids: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(name)
-        for batch in small_batches(batches, kept_columns):
+        for batch in small_batches(batches, kept_columns, 3 << 19):
             texts = batch.column(batch.num_columns - 1)
             found, sizes = bpe.encode([x or "" for x in texts.to_pylist()])
             ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -305,7 +305,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", decod
         for token, rank in ranks.items():
             by_id[rank] = token
         vocabulary = pa.array(by_id, pa.large_binary())
-        for batch in small_batches(batches, kept_columns, 1 << 20):
+        for batch in small_batches(batches, kept_columns, 1 << 19):
             lists = batch.column(batch.num_columns - 1)
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
             _, token_ends, data = vocabulary.take(lists.flatten()).buffers()

@@ -126,7 +126,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").filter(similar).select("a", "b")
 
 
-def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int = 22) -> DataFrame:
+def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int = 23) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
     Two documents link when their sets of ``k``-word shingles have ``100 * intersection >= percent *

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.llm.shingles import mix
 from lendwatch.llm.sketches import membership
 from lendwatch.llm.tables import left_join_small, read_corpus, stored
 
@@ -47,23 +48,30 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             yield named.filter(pa.array(known(named["doc_id"].to_numpy(zero_copy_only=False))))
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(likely, rows.schema).join(good, "doc_id", "left_semi")
+    return rows.mapInArrow(likely, rows.schema).join(good.hint("merge"), "doc_id", "left_semi")
+
+
+def _half(ids: pa.Array) -> np.ndarray:
+    """0 or 1 for each doc_id, by a hash."""
+    return (mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & np.uint64(1)).astype(np.int64)
 
 
 def _counts(texts: DataFrame) -> DataFrame:
-    """(a, b, c, n): how often each trigram occurs."""
+    """(half, a, b, c, n): how often each trigram occurs in either half of the documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_CLASSES**3, np.int64)
+        total = np.zeros((2, _CLASSES**3), np.int64)
         for batch in batches:
-            for text in _raw(batch["text"]):
+            for half, text in zip(_half(batch["doc_id"]), _raw(batch["text"])):
                 if text:
-                    np.add.at(total, _grams(text), 1)
+                    np.add.at(total[half], _grams(text), 1)
         seen = np.flatnonzero(total)
-        a, b, c = np.unravel_index(seen, (_CLASSES,) * 3)
-        yield pa.record_batch({"a": pa.array(a, pa.int32()), "b": pa.array(b, pa.int32()), "c": pa.array(c, pa.int32()), "n": pa.array(total[seen])})
+        half, a, b, c = np.unravel_index(seen, (2, *(_CLASSES,) * 3))
+        columns = {k: pa.array(v, pa.int32()) for k, v in (("half", half), ("a", a), ("b", b), ("c", c))}
+        yield pa.record_batch(columns | {"n": pa.array(total.ravel()[seen])})
 
-    return texts.select("text").mapInArrow(count, "a int, b int, c int, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "half int, a int, b int, c int, n long")
+    return found.groupBy("half", "a", "b", "c").agg(F.sum("n").alias("n"))
 
 
 def _discount(grams: DataFrame) -> Column:
@@ -84,9 +92,12 @@ def _smoothed(grams: DataFrame, context: list[str], lower: DataFrame) -> tuple[D
     return stored(joined.select(*context, "c", p.alias("p")), "probabilities"), contexts.select(*context, "g")
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Natural logarithms of the probability of each trigram's last class, by the trigram's number."""
-    three = stored(_counts(texts), "trigrams")
+def train(counts: DataFrame) -> tuple[np.ndarray, float]:
+    """Natural logarithms of the probability of each trigram's last class, by the trigram's number.
+
+    Also gives the average information per byte of the counted text (a, b, c, n).
+    """
+    three = stored(counts.groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "trigrams")
     two = stored(three.groupBy("b", "c").agg(F.count("a").alias("n")), "bigrams")
     one = two.groupBy("c").agg(F.count("b").alias("n"))
     taken = _discount(one)
@@ -105,23 +116,28 @@ def train(texts: DataFrame) -> np.ndarray:
     t1 = dense(p1, ["c"], "p", np.full(n, free / total / n))
     t2 = dense(p2, ["b", "c"], "p", dense(g2, ["b"], "g", np.ones(n))[:, None] * t1)
     t3 = dense(p3, ["a", "b", "c"], "p", dense(g3, ["a", "b"], "g", np.ones((n, n)))[:, :, None] * t2)
-    return np.log(t3).astype(np.float32).ravel()
+    logs = np.log(t3)
+    seen = dense(three, ["a", "b", "c"], "n", np.zeros((n, n, n)))
+    return logs.astype(np.float32).ravel(), float(-(seen * logs).sum() / max(1, seen.sum()))
 
 
-def with_perplexity(docs: DataFrame, model: np.ndarray, average: float) -> DataFrame:
+def with_perplexity(docs: DataFrame, models: list[np.ndarray], average: float) -> DataFrame:
     """``docs`` with the column perplexity, per byte; null for null and empty texts.
 
-    ``average`` is the usual information per byte, in nats.
+    ``average`` is the usual information per byte, in nats.  Of two models, the one of the other half of
+    the documents scores each.
     """
-    table = docs.sparkSession.sparkContext.broadcast(model)
+    table = docs.sparkSession.sparkContext.broadcast(models)
+    ids = docs.drop("perplexity").columns.index("doc_id")
     kept = docs.drop("perplexity")
     names = [*kept.columns, "perplexity"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for text in _raw(batch.column(batch.num_columns - 1)):
-                bits = -float(table.value[_grams(text)].sum(dtype=np.float64)) + _PRIOR_BYTES * average
+            other = 1 - _half(batch.column(ids).cast(pa.int64())) if len(table.value) == 2 else np.zeros(len(batch), np.int64)
+            for model, text in zip(other, _raw(batch.column(batch.num_columns - 1))):
+                bits = -float(table.value[model][_grams(text)].sum(dtype=np.float64)) + _PRIOR_BYTES * average
                 found.append(np.exp(bits / (len(text) + 1 + _PRIOR_BYTES)) if text else None)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], names=names)
 
@@ -132,18 +148,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -
     """``docs`` (doc_id, text, lang, ...) with perplexity, perplexity_limit and keep.
 
     ``labels`` (doc_id, quality, toxic) name the trusted documents.  The limit is the ``quantile`` of
-    their perplexities per language; a language without trusted documents, or a null one, gets the
+    their perplexities per language, each by a model of the half of them that it is not in; a language without trusted documents, or a null one, gets the
     quantile of all.  Null and empty texts have no perplexity and are kept, as is everything when no
     document is trusted.  Existing columns with the names of the new ones are replaced.
     """
-    trusted = trusted_documents(docs, labels)
-    model = train(trusted)
-    sample = with_perplexity(trusted, model, 0.0).agg(F.avg(F.log("perplexity"))).first()[0]
+    counts = stored(_counts(trusted_documents(docs, labels)), "counts")
+    model, average = train(counts)
+    halves = [train(counts.filter(F.col("half") == half))[0] for half in (0, 1)]
     rows = docs.drop("perplexity", "perplexity_limit", "keep")
-    scored = with_perplexity(rows, model, sample or 0.0)
+    scored = with_perplexity(rows, [model], average)
     good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    known = with_perplexity(rows.select("doc_id", "lang", "text"), model, sample or 0.0).select("doc_id", "lang", "perplexity")
-    known = stored(known.join(good, "doc_id", "left_semi"), "trusted")
+    unseen = with_perplexity(rows.select("doc_id", "lang", "text"), halves, average).select("doc_id", "lang", "perplexity")
+    known = stored(unseen.join(good, "doc_id", "left_semi"), "trusted")
     limits = known.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("perplexity_limit"))
     overall = known.agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
     judged = left_join_small(scored, limits.filter("lang IS NOT NULL"), "lang", "limits")

@@ -20,9 +20,7 @@ _PIECE_BITS = 14
 
 
 def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], bits: int, text: str | None = None) -> np.ndarray:
-    """Counts of the low ``bits`` bits of ``keys(batch)`` over all rows, as 32-bit numbers.
-
-    A task counts fewer than 2**32 keys; their sums stop at the largest 32-bit number.
+    """Counts of the low ``bits`` bits of ``keys(batch)`` over all rows, as 16-bit numbers that stop at their maximum.
 
     Name the column ``text`` if long values make the keys many.
     """
@@ -32,7 +30,7 @@ def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], b
         total = np.zeros(1 << bits, np.uint32)
         for batch in small_batches(batches, text) if text else batches:
             np.add.at(total, (keys(batch) & np.uint64((1 << bits) - 1)).astype(np.int64), 1)
-        table = total.reshape(-1, piece)
+        table = np.minimum(total, 65535).astype(np.uint16).reshape(-1, piece)
         used = np.flatnonzero(table.any(axis=1))
         yield pa.record_batch({"piece": pa.array(used, pa.int32()), "counts": pa.array([table[i].tobytes() for i in used], pa.binary())})
 
@@ -41,19 +39,19 @@ def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], b
         for batch in batches:
             for i, raw in zip(batch["piece"].to_pylist(), batch["counts"]):
                 held = total.setdefault(i, np.zeros(piece, np.uint64))
-                held += np.frombuffer(raw.as_buffer(), np.uint32)
-        tables = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in total.values()]
+                held += np.frombuffer(raw.as_buffer(), np.uint16)
+        tables = [np.minimum(x, 65535).astype(np.uint16).tobytes() for x in total.values()]
         yield pa.record_batch({"piece": pa.array(list(total), pa.int32()), "counts": pa.array(tables, pa.binary())})
 
     schema = "piece int, counts binary"
     parts = df.mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema)
-    out = np.zeros((1 << bits) // piece * piece, np.uint32)
+    out = np.zeros(1 << bits, np.uint16)
     for row in parts.toLocalIterator():
-        out[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint32)
+        out[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint16)
     return out
 
 
-def membership(ids: DataFrame, bits: int = 23) -> Callable[[np.ndarray], np.ndarray]:
+def membership(ids: DataFrame, bits: int = 21) -> Callable[[np.ndarray], np.ndarray]:
     """A test, for use in tasks, of which 64-bit numbers are in the only column of ``ids``.
 
     It is never false for a member, and true for few others: about the number of members divided by
