@@ -31,18 +31,24 @@ def exact_mean(c: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
+def _rounded_quotient(num: Column, den: Column, scale: int) -> Column:
+    """``num / den`` of whole-number decimals, rounded once, half away from zero, to ``scale`` places."""
+    whole = "decimal(38,0)"
+    top, bottom = F.abs(num).cast(whole) * F.lit(2 * 10**scale), F.abs(den).cast(whole)
+    units = F.call_function("div", top + bottom, bottom * F.lit(2)) * F.signum(num).cast("int") * F.signum(den).cast("int")
+    return F.when(den != 0, units.cast(whole) / F.lit(10**scale).cast("decimal(10,0)"))
+
+
 def rounded_mean(c: str | Column, scale: int, out_type: str) -> Column:
-    """Mean of the non-null values rounded half away from zero to ``scale`` places."""
+    """Mean of the non-null values (of up to 2 places) rounded half away from zero to ``scale`` places."""
     c = col(c)
-    quotient = F.try_divide(F.sum(c.cast("decimal(30,2)")), F.count(c).cast("decimal(20,0)"))
-    return F.round(quotient, scale).cast(out_type)
+    return _rounded_quotient((F.sum(c.cast("decimal(26,2)")) * 100).cast("decimal(38,0)"), F.count(c) * 100, scale).cast(out_type)
 
 
 def rounded_int_mean(c: str | Column) -> Column:
     """Mean of an integer column rounded half away from zero to a whole number."""
     c = col(c)
-    quotient = F.try_divide(F.sum(c.cast("decimal(30,0)")), F.count(c).cast("decimal(20,0)"))
-    return F.round(quotient, 0).cast("bigint")
+    return _rounded_quotient(F.sum(c.cast("decimal(26,0)")), F.count(c), 0).cast("bigint")
 
 
 def truncated_mean(c: str | Column, out_type: str = "int") -> Column:
@@ -53,9 +59,7 @@ def truncated_mean(c: str | Column, out_type: str = "int") -> Column:
 
 def rounded_pct(part: str | Column, whole: str | Column, out_type: str = "decimal(5,2)") -> Column:
     """``part × 100 / whole`` rounded half away from zero to 2 places; NULL when ``whole`` is 0."""
-    part, whole = col(part), col(whole)
-    q = F.try_divide(part.cast("decimal(38,0)") * F.lit(100), whole.cast("decimal(38,0)"))
-    return F.round(q, 2).cast(out_type)
+    return _rounded_quotient(col(part).cast("decimal(26,0)") * 100, col(whole), 2).cast(out_type)
 
 
 def round_half_away(c: str | Column, scale: int, out_type: str) -> Column:
@@ -66,8 +70,8 @@ def round_half_away(c: str | Column, scale: int, out_type: str) -> Column:
 def exact_ratio(num: str | Column, den: str | Column, scale: int, out_type: str) -> Column:
     """``num / den`` computed in decimals and rounded half away from zero."""
     num, den = col(num), col(den)
-    q = F.try_divide(num.cast("decimal(38,6)"), den.cast("decimal(38,6)"))
-    return F.round(q, scale).cast(out_type)
+    millionths = lambda c: (c.cast("decimal(26,6)") * 1_000_000).cast("decimal(32,0)")
+    return _rounded_quotient(millionths(num), millionths(den), scale).cast(out_type)
 
 
 def readable_size(b: str | Column) -> Column:

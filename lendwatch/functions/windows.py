@@ -1,20 +1,13 @@
 """Ordered per-key windows that stay balanced when one key holds most rows.
 
-A plain ``Window.partitionBy(key)`` sends every row of a key to one task, so
-a key with a third of all rows makes one task do a third of the work.  Here
-the heavy keys are found first with a map-side-combined count.  Only their
-rows are range partitioned on the full order (key, time, tie-break) into
-buckets of roughly ``rows_per_bucket`` rows.  The split includes the
-tie-break, so it holds even when many of a key's rows share one time (a
-bulk load stamped with a single time).  Windows run per ``(key, bucket)``, and a small
-per-bucket summary (one row per bucket of a heavy key) supplies the prefix
-sums, counts and the last value of earlier buckets, which are added back.
-Light keys keep a single bucket and need no summary.
-
-The heavy-key table has at most ``total_rows / heavy_rows`` rows, so it is
-broadcast under a bound the construction proves.  Keys are compared as
-``struct(key)``, so a NULL key is a group of its own that can be split like
-any other.
+A plain ``Window.partitionBy(key)`` sends every row of a key to one task.  Here all rows are range
+partitioned on the full order (key, time, tie-break) and written once to the shared folder with the
+number of their partition, so a busy key, or many rows that share one time, spread over tasks.
+Windows run per key and partition.  A key that reaches over a partition's edge takes sums, counts and
+the last value of its earlier partitions from a summary.  Each edge is crossed by one key at most, so
+the summary has fewer than two rows per partition and is broadcast under that bound.
+
+Keys are compared as ``struct(key)``, so a NULL key is a group of its own like any other.
 """
 
 from __future__ import annotations
@@ -22,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwatch.sources.tables import shared_dir
+from lendwatch.sources.tables import new_output_dir, write_and_reload
 
 # Order position of a NULL time: after every real time.
 _NULL_TIME = 2**63 - 1
@@ -43,6 +36,21 @@ def _sum_present(*parts: Column) -> Column:
     return F.when(none, F.lit(None)).otherwise(total)
 
 
+def _spread(df: DataFrame, keys: list[str], ts: str, order: list[str], partitions: int | None) -> DataFrame:
+    """The rows with _key, _tk (the time as a number, NULL last) and _b, their partition in the full order."""
+    tagged = df.withColumn("_key", F.struct(*[F.col(k) for k in keys])).withColumn(
+        "_tk", F.coalesce(_micros(F.col(ts)), F.lit(_NULL_TIME).cast("long"))
+    )
+    full = [F.col("_key").asc(), F.col("_tk").asc(), *[F.col(c).asc() for c in order]]
+    spread = tagged.repartitionByRange(partitions, *full) if partitions else tagged.repartitionByRange(*full)
+    return write_and_reload(spread.withColumn("_b", F.spark_partition_id()), new_output_dir(df.sparkSession, "ordered"))
+
+
+def _crossing(summary: DataFrame) -> DataFrame:
+    """Rows of a summary per _key and _b whose key is in more than one partition."""
+    return summary.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_key"))).filter("_n > 1").drop("_n")
+
+
 def ordered_running(
     df: DataFrame,
     key: str,
@@ -51,8 +59,7 @@ def ordered_running(
     value: str,
     *,
     peers_share_total: bool,
-    heavy_rows: int = 2_000_000,
-    rows_per_bucket: int = 500_000,
+    partitions: int | None = None,
     total_type: str = "decimal(22,2)",
 ) -> DataFrame:
     """Add running totals, positions and previous values per ``key``.
@@ -67,196 +74,82 @@ def ordered_running(
     - ``pos``: 1-based position in that order; ``key_rows``: rows of the key.
     - ``prev_value``: ``value`` of the row just before in that order.
 
-    Keys with more than ``heavy_rows`` rows are split into about
-    ``heavy rows / rows_per_bucket`` buckets.  The bucket count is read as one
-    scalar before the split, so the range split is fixed and adaptive
-    execution cannot merge its buckets.
+    ``partitions`` fixes the number of ranges; without it the session decides.
     """
-    tagged = df.withColumn("_key", F.struct(F.col(key))).withColumn(
-        "_tk", F.coalesce(_micros(F.col(ts)), F.lit(_NULL_TIME).cast("long"))
-    )
-    order = [F.col("_tk").asc()] + [F.col(c).asc() for c in tiebreak]
-
-    counts = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-    over = counts.filter(F.col("_n") > heavy_rows)
-    heavy_total = 0
-    if over.limit(1).count():
-        # Written once (a reliable checkpoint in the shared folder), so the bucket
-        # count and the broadcast below read it without another pass over the input.
-        shared_dir(df.sparkSession)
-        heavy = over.checkpoint()
-        heavy_total = heavy.agg(F.sum("_n")).first()[0] or 0
-    if heavy_total:
-        tagged = tagged.join(F.broadcast(heavy.select("_key", F.lit(True).alias("_heavy"))), "_key", "left")
-        n_buckets = max(1, -(-heavy_total // rows_per_bucket))
-        light = tagged.filter(F.col("_heavy").isNull()).withColumn("_b", F.lit(-1))
-        spread = (
-            tagged.filter(F.col("_heavy").isNotNull())
-            .repartitionByRange(n_buckets, F.col("_key").asc(), *order)
-            .withColumn("_b", F.spark_partition_id())
-        )
-        parts = light.unionByName(spread)
-    else:
-        parts = tagged.withColumn("_heavy", F.lit(None).cast("boolean")).withColumn("_b", F.lit(-1))
-
+    rows = _spread(df, [key], ts, tiebreak, partitions)
     part = ["_key", "_b"]
+    order = [F.col("_tk").asc()] + [F.col(c).asc() for c in tiebreak]
     w_rows = Window.partitionBy(*part).orderBy(*order)
     if peers_share_total:
         w_total = Window.partitionBy(*part).orderBy("_tk").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         w_total = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = (
-        parts.withColumn("_lrun", F.sum(value).over(w_total))
+        rows.withColumn("_lrun", F.sum(value).over(w_total))
         .withColumn("_lpos", F.row_number().over(w_rows))
         .withColumn("_lprev", F.lag(value).over(w_rows))
         .withColumn("_lcnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
     )
-    if not heavy_total:
-        return _finish(local, df.columns, total_type, None, None)
 
-    # One summary row per bucket of a heavy key, from the split rows before the windows.
+    # Per time first, so that a shared time is combined before the shuffle.
     sort_key = F.struct(F.col("_tk"), *[F.col(c) for c in tiebreak])
-    if peers_share_total:
-        # Per bucket and time first: the sum at the bucket's first time is needed for peers
-        # that a bucket boundary separates.  Map-side combining keeps a shared time small.
-        per_time = spread.groupBy(*part, "_tk").agg(
-            F.count(F.lit(1)).alias("_c"),
-            F.sum(value).alias("_s"),
-            F.max_by(F.col(value), sort_key).alias("_l"),
-        )
-        summary = per_time.groupBy(*part).agg(
+    per_time = rows.groupBy(*part, "_tk").agg(
+        F.count(F.lit(1)).alias("_c"), F.sum(value).alias("_s"), F.max_by(F.struct(F.col(value).alias("v")), sort_key).alias("_l")
+    )
+    summary = _crossing(
+        per_time.groupBy(*part).agg(
             F.sum("_c").alias("_bcnt"),
             F.sum("_s").alias("_bsum"),
-            F.max_by(F.col("_l"), F.col("_tk")).alias("_blast"),
+            F.max_by("_l", "_tk").alias("_blast"),
             F.min("_tk").alias("_bfirst"),
             F.max("_tk").alias("_btail"),
-            F.min_by(F.col("_s"), F.col("_tk")).alias("_bfirstsum"),
-        )
-    else:
-        summary = spread.groupBy(*part).agg(
-            F.count(F.lit(1)).alias("_bcnt"),
-            F.sum(value).alias("_bsum"),
-            F.max_by(F.col(value), sort_key).alias("_blast"),
-            F.max("_tk").alias("_btail"),
+            F.min_by(F.struct(F.col("_s").alias("v")), F.col("_tk"))["v"].alias("_bfirstsum"),
         )
+    )
     w_b = Window.partitionBy("_key").orderBy("_b")
     before = w_b.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = summary.select(
+    # What partitions from this one on add to the time that they begin with.
+    onward = Window.partitionBy("_key", "_bfirst").orderBy(F.col("_b").desc())
+    offsets = summary.withColumn("_onward", F.sum("_bfirstsum").over(onward)).select(
         *part,
         "_btail",
         F.sum("_bsum").over(before).alias("_osum"),
         F.coalesce(F.sum("_bcnt").over(before), F.lit(0)).alias("_ocnt"),
         F.sum("_bcnt").over(Window.partitionBy("_key")).alias("_kcnt"),
-        F.lag("_blast").over(w_b).alias("_oprev"),
+        F.lag("_blast").over(w_b)["v"].alias("_oprev"),
+        F.when(F.lead("_bfirst").over(w_b) == F.col("_btail"), F.lead("_onward").over(w_b)).alias("_spill"),
     )
-    spill = None
-    if peers_share_total:
-        # Rows sharing a bucket's last time may continue into the next buckets;
-        # those buckets start at that time, and their share is added to it.
-        later = summary.select(
-            F.col("_key").alias("_k2"), F.col("_b").alias("_b2"), F.col("_bfirst").alias("_t2"), "_bfirstsum"
-        )
-        spill = (
-            summary.select(*part, "_btail")
-            .join(later, (F.col("_key") == F.col("_k2")) & (F.col("_btail") == F.col("_t2")) & (F.col("_b2") > F.col("_b")))
-            .groupBy(*part)
-            .agg(F.sum("_bfirstsum").alias("_spill"))
-        )
-        offsets = offsets.join(spill, part, "left")
-    out = local.join(offsets, part, "left")
-    return _finish(out, df.columns, total_type, offsets, spill)
-
-
-def _finish(out: DataFrame, columns: list[str], total_type: str, offsets, spill) -> DataFrame:
-    lrun = F.col("_lrun")
-    if offsets is None:
-        total = lrun
-        pos = F.col("_lpos")
-        key_rows = F.col("_lcnt")
-        prev = F.col("_lprev")
-    else:
-        tail_share = F.when(F.col("_tk") == F.col("_btail"), F.col("_spill")) if spill is not None else F.lit(None)
-        total = _sum_present(F.col("_osum"), lrun, tail_share)
-        pos = F.coalesce(F.col("_ocnt"), F.lit(0)) + F.col("_lpos")
-        key_rows = F.coalesce(F.col("_kcnt"), F.col("_lcnt"))
-        prev = F.when(F.col("_lpos") == 1, F.col("_oprev")).otherwise(F.col("_lprev"))
+    out = local.join(F.broadcast(offsets), part, "left")
+    peers = F.when(F.col("_tk") == F.col("_btail"), F.col("_spill")) if peers_share_total else F.lit(None)
     return out.select(
-        *columns,
-        total.cast(total_type).alias("running_total"),
-        pos.cast("long").alias("pos"),
-        key_rows.cast("long").alias("key_rows"),
-        prev.alias("prev_value"),
+        *df.columns,
+        _sum_present(F.col("_osum"), F.col("_lrun"), peers).cast(total_type).alias("running_total"),
+        (F.coalesce(F.col("_ocnt"), F.lit(0)) + F.col("_lpos")).cast("long").alias("pos"),
+        F.coalesce(F.col("_kcnt"), F.col("_lcnt")).cast("long").alias("key_rows"),
+        F.when(F.col("_lpos") == 1, F.col("_oprev")).otherwise(F.col("_lprev")).alias("prev_value"),
     )
 
 
 def ordered_previous(
-    df: DataFrame,
-    keys: list[str],
-    ts: str,
-    cols: list[str],
-    prefix: str = "_prev_",
-    *,
-    heavy_rows: int = 2_000_000,
-    rows_per_bucket: int = 500_000,
+    df: DataFrame, keys: list[str], ts: str, cols: list[str], prefix: str = "_prev_", *, partitions: int | None = None
 ) -> DataFrame:
     """Add, per ``keys``, the ``ts`` and ``cols`` of the row just before in ``ts`` order.
 
     Adds ``<prefix><ts>`` and ``<prefix><c>`` for each column of ``cols``
     (NULL on a key's first row).  NULL times order after every time; rows
-    with equal times order by ``cols``.  Meant for snapshot series, where a
-    key has one row per time: keys with more than ``heavy_rows`` rows (a
-    server with few counters and a long history) are cut into time buckets
-    of about ``rows_per_bucket`` rows.  One count job over the key and time
-    columns decides whether any key is heavy; without one a plain window
-    runs.  The first row of a bucket takes its
-    previous row from the last row of the bucket before, found by a
-    per-bucket summary with one row per bucket.  The heavy-key table has at
-    most ``total_rows / heavy_rows`` rows and is broadcast under that bound.
+    with equal times order by ``cols``.
     """
-    tagged = df.withColumn("_key", F.struct(*[F.col(k) for k in keys])).withColumn(
-        "_tk", F.coalesce(_micros(F.col(ts)), F.lit(_NULL_TIME).cast("long"))
-    )
-    order = [F.col("_tk").asc()] + [F.col(c).asc() for c in cols]
+    rows = _spread(df, keys, ts, cols, partitions)
     carried = [ts] + [c for c in cols if c != ts]
-
-    counts = tagged.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
-    if not counts.filter(F.col("_n") > heavy_rows).limit(1).count():
-        w = Window.partitionBy("_key").orderBy(*order)
-        return tagged.select(*df.columns, *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carried])
-
-    real = F.when(F.col("_tk") < _NULL_TIME, F.col("_tk"))
-    stats = tagged.groupBy("_key").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(real).alias("_t0"), F.max(real).alias("_t1")
-    )
-    heavy = stats.filter(F.col("_n") > heavy_rows).select(
-        "_key",
-        F.coalesce(F.col("_t0"), F.lit(0)).alias("_t0"),
-        # Width in microseconds so that a uniform spread gives ~rows_per_bucket rows per bucket.
-        F.greatest(
-            F.lit(1).cast("long"),
-            F.coalesce(((F.col("_t1") - F.col("_t0") + 1).cast("double") * rows_per_bucket / F.col("_n")).cast("long"), F.lit(1)),
-        ).alias("_w"),
-    )
-    t = tagged.join(F.broadcast(heavy), "_key", "left")
-    bucket = F.when(F.col("_w").isNull(), F.lit(-1).cast("long")).otherwise(
-        F.when(F.col("_tk") == _NULL_TIME, F.lit(_NULL_TIME).cast("long")).otherwise(
-            F.floor((F.col("_tk") - F.col("_t0")) / F.col("_w")).cast("long")
-        )
-    )
-    t = t.withColumn("_b", bucket)
     part = ["_key", "_b"]
-    w_rows = Window.partitionBy(*part).orderBy(*order)
-    local = t.select(
-        *df.columns,
-        *part,
-        F.row_number().over(w_rows).alias("_lpos"),
-        *[F.lag(c).over(w_rows).alias(f"_l_{c}") for c in carried],
+    w_rows = Window.partitionBy(*part).orderBy(F.col("_tk").asc(), *[F.col(c).asc() for c in cols])
+    local = rows.select(
+        *df.columns, *part, F.row_number().over(w_rows).alias("_lpos"), *[F.lag(c).over(w_rows).alias(f"_l_{c}") for c in carried]
     )
     row = F.struct(*[F.col(c).alias(c) for c in carried])
-    sort_key = F.struct(F.col("_tk"), *[F.col(c) for c in cols])
-    summary = t.filter(F.col("_w").isNotNull()).groupBy(*part).agg(F.max_by(row, sort_key).alias("_blast"))
-    offsets = summary.select(*part, F.lag("_blast").over(Window.partitionBy("_key").orderBy("_b")).alias("_oprev"))
-    out = local.join(offsets, part, "left")
+    last = rows.groupBy(*part).agg(F.max_by(row, F.struct(F.col("_tk"), *[F.col(c) for c in cols])).alias("_blast"))
+    offsets = _crossing(last).select(*part, F.lag("_blast").over(Window.partitionBy("_key").orderBy("_b")).alias("_oprev"))
+    out = local.join(F.broadcast(offsets), part, "left")
     first = F.col("_lpos") == 1
     return out.select(
         *df.columns,

@@ -451,7 +451,7 @@ def top_customer_proposal_pairs(
     cust_top = X.top_n(good, [F.col("customer_id").asc()], n, "j")
     n_cust = good.agg(F.count(F.lit(1))).scalar()
     # One row per (proposal row k, customer position j) among the first n pairs.
-    needed = pa_top.withColumn("c", n_cust).filter(F.col("c") > 0).withColumn(
+    needed = pa_top.withColumn("c", n_cust).filter((F.col("k") - 1) * F.col("c") < n).filter(F.col("c") > 0).withColumn(
         "j",
         F.explode(
             F.sequence(
@@ -514,12 +514,11 @@ def find_customers(cust: DataFrame, keys: DataFrame, by: str = "customer_id") ->
     return cust.join(keys.select(by).distinct(), by, "left_semi")
 
 
-def proposal_running_history(prop: DataFrame, heavy_rows: int = 2_000_000, rows_per_bucket: int = 500_000) -> DataFrame:
+def proposal_running_history(prop: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per customer in time order: running total (peers share it), recency rank, previous amount.
 
-    NULL creation times count as later than every time.  Customers with very
-    many proposals are split into ordered buckets (see ``ordered_running``) so
-    no single task holds one customer's whole history.
+    NULL creation times count as later than every time.  A busy customer's
+    history spreads over several tasks (see ``ordered_running``).
     """
     from lendwatch.functions.windows import ordered_running
 
@@ -531,8 +530,7 @@ def proposal_running_history(prop: DataFrame, heavy_rows: int = 2_000_000, rows_
         ["proposal_id"],
         "requested_amount",
         peers_share_total=True,
-        heavy_rows=heavy_rows,
-        rows_per_bucket=rows_per_bucket,
+        partitions=partitions,
         total_type="decimal(22,2)",
     )
     return r.select(

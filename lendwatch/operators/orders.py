@@ -54,15 +54,13 @@ def top_running_spend(
     inv: DataFrame,
     min_amount: float = 50,
     n: int = 100,
-    heavy_rows: int = 2_000_000,
-    rows_per_bucket: int = 500_000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Top ``n`` order lines by the customer's running spend over time.
 
     Orders above ``min_amount`` are joined to their lines and to stock; the
     running total per customer follows (created_at, order_id, item_id) and
-    includes the line itself.  Busy customers are split into ordered buckets
-    so one customer's lines never sit in a single task.
+    includes the line itself.  A busy customer's lines spread over several tasks.
     """
     bound = F.lit(str(min_amount)).cast("decimal(10,2)")
     o = orders.filter(F.col("amount") > bound).select("order_id", "customer_id", "amount", "created_at")
@@ -79,8 +77,7 @@ def top_running_spend(
         ["order_id", "item_id"],
         "line_value",
         peers_share_total=False,
-        heavy_rows=heavy_rows,
-        rows_per_bucket=rows_per_bucket,
+        partitions=partitions,
         total_type="decimal(38,2)",
     )
     top = X.top_n(

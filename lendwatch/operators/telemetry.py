@@ -442,14 +442,15 @@ def server_counters(counters: DataFrame) -> DataFrame:
 
 def buffer_hit_ratio(counters: DataFrame) -> DataFrame:
     """100 × ratio counter ÷ its base counter, paired on the same Buffer Manager object."""
-    bm = counters.filter(F.col("object_name").contains("Buffer Manager"))
+    named = F.lower(F.rtrim("object_name"))
+    bm = counters.filter(named.contains("buffer manager")).withColumn("_object", named)
     ratio = bm.filter(name_is("counter_name", "Buffer cache hit ratio")).select(
-        *SNAP, "object_name", F.col("cntr_value").alias("_ratio")
+        *SNAP, "_object", "object_name", F.col("cntr_value").alias("_ratio")
     )
     base = bm.filter(name_is("counter_name", "Buffer cache hit ratio base")).select(
-        *SNAP, "object_name", F.col("cntr_value").alias("_base")
+        *SNAP, "_object", F.col("cntr_value").alias("_base")
     )
-    return ratio.join(base, [*SNAP, "object_name"], "inner").select(
+    return ratio.join(base, [*SNAP, "_object"], "inner").select(
         *SNAP,
         F.rtrim("object_name").alias("object_name"),
         F.try_divide(F.col("_ratio") * 100.0, F.col("_base").cast("double")).alias("hit_ratio"),
@@ -707,8 +708,7 @@ def counter_deltas(
     df: DataFrame,
     key: list[str],
     counters: list[str],
-    heavy_rows: int = 2_000_000,
-    rows_per_bucket: int = 500_000,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Per-interval increase of cumulative counters between a key's consecutive snapshots.
 
@@ -718,17 +718,15 @@ def counter_deltas(
     delta is the current value, the increase since the reset.  A key's first
     snapshot has no earlier value and gives no row.  Adds
     ``prev_snapshot_ts``, ``interval_sec``, ``reset`` and ``<counter>_delta``.
-    The previous snapshot comes from ``ordered_previous``, which splits a
-    key with more than ``heavy_rows`` rows (a server with few counters and a
-    long history) over several tasks.
+    The previous snapshot comes from ``ordered_previous``, which spreads the
+    long history of a server with few counters over several tasks.
     """
     out = ordered_previous(
         df.select("instance", "snapshot_ts", *key, *counters),
         ["instance", *key],
         "snapshot_ts",
         counters,
-        heavy_rows=heavy_rows,
-        rows_per_bucket=rows_per_bucket,
+        partitions=partitions,
     ).withColumnRenamed("_prev_snapshot_ts", "prev_snapshot_ts")
     out = out.filter(F.col("prev_snapshot_ts").isNotNull())
     dropped = None

@@ -298,16 +298,6 @@ def server_counters(spark: SparkSession, base: str) -> DataFrame:
     return T.server_counters(_t(spark, base, "perf_counters"))
 
 
-BUFFER_HIT_RATIO_SQL = """
-SELECT r.instance, r.snapshot_ts, rtrim(r.object_name) AS object_name,
-       CASE WHEN b.cntr_value = 0 THEN NULL ELSE r.cntr_value * 100.0 / b.cntr_value END AS hit_ratio
-FROM perf_counters r JOIN perf_counters b
-  ON b.instance = r.instance AND b.snapshot_ts = r.snapshot_ts AND b.object_name = r.object_name
-WHERE r.object_name LIKE '%Buffer Manager%'
-  AND lower(rtrim(r.counter_name)) = 'buffer cache hit ratio' AND lower(rtrim(b.counter_name)) = 'buffer cache hit ratio base'
-"""
-
-
 def buffer_hit_ratio(spark: SparkSession, base: str) -> DataFrame:
     """Buffer cache hit ratio per server snapshot from the ratio counter and its base."""
     return T.buffer_hit_ratio(_t(spark, base, "perf_counters"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwatch.sources.tables import new_output_dir, write_and_reload
+
 # monotonically_increasing_id puts the partition index above the low 33 bits.
 _ROW_BITS = 33
 
@@ -32,16 +34,17 @@ def assign_ids(
     by their tie-break.  Each row's place within its sorted partition comes
     from ``monotonically_increasing_id``; a partition's offset is the count of
     rows in the partitions before it, from a table with one row per
-    partition (broadcast: its size is the partition count).  The numbering
-    depends only on the data, so a retry assigns the same ids; write the
-    result once before using the ids elsewhere.
+    partition (broadcast: its size is the partition count).  The sorted rows
+    are written once and both read from there: a second sort would sample
+    other partition bounds, and its counts would not fit the rows.
     """
     order = [F.col(order_ts).asc_nulls_last()] + [F.col(c).asc() for c in order_tiebreak]
-    ranked = (
+    sorted_rows = (
         new.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     )
+    ranked = write_and_reload(sorted_rows, new_output_dir(new.sparkSession, "ids"))
     counts = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.select(
         "_part",

@@ -9,7 +9,6 @@ folder that the session names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -94,18 +93,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared folder.
+    """The path of a fresh folder for one run of ``job`` under the shared folder; Spark makes it when it writes.
 
     Each run writes to its own folder, so a job never overwrites a path that
     another job may still be reading.
     """
     root = shared_dir(spark)
-    path = f"{root}/lendwatch/{job}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/lendwatch/{job}/{uuid.uuid4().hex}"
 
 
 def write_table(
@@ -129,6 +123,4 @@ def write_and_reload(df: DataFrame, path: str, schema=None) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     reader = df.sparkSession.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return reader.schema(schema or df.schema).parquet(path)

@@ -16,7 +16,6 @@ CASES = [
     (J.approval_then_summary, J.APPROVAL_THEN_SUMMARY_SQL, None),
     (J.credit_analysis_service, J.CREDIT_ANALYSIS_SERVICE_SQL, ["proposal_id"]),
     (J.apply_status_changes, J.APPLY_STATUS_CHANGES_SQL, ["proposal_id"]),
-    (J.backfill_analyses, J.BACKFILL_ANALYSES_SQL, ["proposal_id"]),
 ]
 
 

@@ -36,7 +36,6 @@ def test_running_spend_with_split_customers(spark, request, which):
         read_table(spark, base, "shop_orders"),
         read_table(spark, base, "order_items"),
         read_table(spark, base, "inventory"),
-        heavy_rows=2,
-        rows_per_bucket=3,
+        partitions=9,
     )
     assert_same(got, base, B.TOP_RUNNING_SPEND_SQL, ["rank"])

@@ -66,7 +66,7 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, parts):
     assert _rows(C.risk_distribution(t("credit_proposals", parts), t("credit_analysis", parts), as_of)) == _rows(
         C.risk_distribution(t("credit_proposals"), t("credit_analysis"), as_of)
     )
-    assert _rows(C.proposal_running_history(t("credit_proposals", parts), heavy_rows=5, rows_per_bucket=3)) == _rows(
+    assert _rows(C.proposal_running_history(t("credit_proposals", parts), partitions=9)) == _rows(
         C.proposal_running_history(t("credit_proposals"))
     )
     assert _rows(C.top_customer_proposal_pairs(t("customers", parts), t("credit_proposals", parts), t("credit_analysis", parts))) == _rows(

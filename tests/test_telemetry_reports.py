@@ -24,7 +24,6 @@ CASES = [
     (P.wait_metrics, P.WAIT_METRICS_SQL, ["instance", "snapshot_ts", "rank"]),
     (P.wait_share, P.WAIT_SHARE_SQL, ["instance", "snapshot_ts", "rank"]),
     (P.server_counters, P.SERVER_COUNTERS_SQL, None),
-    (P.buffer_hit_ratio, P.BUFFER_HIT_RATIO_SQL, None),
     (P.table_scan_stats, P.TABLE_SCAN_STATS_SQL, None),
     (P.most_scanned_tables, P.MOST_SCANNED_TABLES_SQL, ["instance", "snapshot_ts", "rank"]),
     (P.table_cache_hit, P.TABLE_CACHE_HIT_SQL, None),

@@ -39,7 +39,7 @@ def _rows():
 def test_split_running_window_matches_plain_window(spark, peers):
     df = spark.createDataFrame(_rows(), "k long, rid long, ts timestamp_ntz, v double").repartition(7)
     got = ordered_running(
-        df, "k", "ts", ["rid"], "v", peers_share_total=peers, heavy_rows=50, rows_per_bucket=40, total_type="double"
+        df, "k", "ts", ["rid"], "v", peers_share_total=peers, partitions=9, total_type="double"
     )
     df.createOrReplaceTempView("running_input")
     frame = "RANGE" if peers else "ROWS"
@@ -80,7 +80,7 @@ def test_split_previous_row_matches_lag(spark):
     for i in range(5):
         rows.append(("srv-b", "batch_requests", t0 + dt.timedelta(minutes=i), float(i)))
     df = spark.createDataFrame(rows, "instance string, counter string, snapshot_ts timestamp_ntz, v double").repartition(5)
-    got = ordered_previous(df, ["instance", "counter"], "snapshot_ts", ["v"], heavy_rows=60, rows_per_bucket=50)
+    got = ordered_previous(df, ["instance", "counter"], "snapshot_ts", ["v"], partitions=9)
     df.createOrReplaceTempView("previous_input")
     want = spark.sql(
         """
