@@ -75,50 +75,58 @@ def _counts(texts: DataFrame) -> DataFrame:
 
 
 def _discount(grams: DataFrame) -> Column:
-    """What modified Kneser-Ney takes from a count of one, two, and three or more."""
-    n = [max(1, x) for x in grams.agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).first()]
-    y = n[0] / (n[0] + 2 * n[1])
-    d = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
-    return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+    """What modified Kneser-Ney takes from a count of one, two, and three or more, for each model."""
+    taken = F.when(F.lit(False), 0.0)
+    for model, *found in grams.groupBy("model").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect():
+        n = [max(1, x) for x in found]
+        y = n[0] / (n[0] + 2 * n[1])
+        d = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+        taken = taken.when(F.col("model") == model, F.element_at(F.array(*map(F.lit, d)), F.least("n", F.lit(3)).cast("int")))
+    return taken
 
 
-def _smoothed(grams: DataFrame, context: list[str], lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _smoothed(grams: DataFrame, context: list[str], lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Probabilities p of ``grams`` after their context, and the share g that a context leaves to shorter ones."""
-    taken = _discount(grams)
-    contexts = stored(grams.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("g")), "contexts")
-    shorter = [*context[1:], "c"]
+    taken, keys = _discount(grams), ["model", *context]
+    contexts = stored(grams.groupBy(*keys).agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("g")), "contexts")
+    joined = grams.join(contexts, keys)
+    if lower is None:
+        joined = joined.withColumn("q", F.lit(1 / _CLASSES))
+    else:
+        joined = joined.join(lower.withColumnRenamed("p", "q"), ["model", *context[1:], "c"])
     p = (F.col("n") - taken) / F.col("total") + F.col("g") * F.col("q")
-    joined = grams.join(contexts, context).join(lower.withColumnRenamed("p", "q"), shorter)
-    return stored(joined.select(*context, "c", p.alias("p")), "probabilities"), contexts.select(*context, "g")
+    return stored(joined.select(*keys, "c", p.alias("p")), "probabilities"), contexts.select(*keys, "g")
 
 
-def train(counts: DataFrame) -> tuple[np.ndarray, float]:
-    """Natural logarithms of the probability of each trigram's last class, by the trigram's number.
+def train(counts: DataFrame) -> list[tuple[np.ndarray, float]]:
+    """Models of the first half, the second half and the whole of the counted text (half, a, b, c, n).
 
-    Also gives the average information per byte of the counted text (a, b, c, n).
+    A model holds the natural logarithm of the probability of each trigram's last class, by the
+    trigram's number, and the average information per byte of its text.
     """
-    three = stored(counts.groupBy("a", "b", "c").agg(F.sum("n").alias("n")), "trigrams")
-    two = stored(three.groupBy("b", "c").agg(F.count("a").alias("n")), "bigrams")
-    one = two.groupBy("c").agg(F.count("b").alias("n"))
-    taken = _discount(one)
-    total, free = one.agg(F.sum("n"), F.sum(taken)).first()
-    total, free = total or 1, free if total else 1.0
-    p1 = one.select("c", ((F.col("n") - taken) / total + free / total / _CLASSES).alias("p"))
+    both = counts.withColumn("model", F.explode(F.array("half", F.lit(2))))
+    three = stored(both.groupBy("model", "a", "b", "c").agg(F.sum("n").alias("n")), "trigrams")
+    two = stored(three.groupBy("model", "b", "c").agg(F.count("a").alias("n")), "bigrams")
+    p1, g1 = _smoothed(two.groupBy("model", "c").agg(F.count("b").alias("n")), [], None)
     p2, g2 = _smoothed(two, ["b"], p1)
     p3, g3 = _smoothed(three, ["a", "b"], p2)
+    # Each table has at most one row for each model and trigram of classes.
+    tables = {k: v.toPandas() for k, v in {"p1": p1, "g1": g1, "p2": p2, "g2": g2, "p3": p3, "g3": g3, "n": three}.items()}
 
-    def dense(df: DataFrame, keys: list[str], value: str, table: np.ndarray) -> np.ndarray:
-        rows = df.select(*keys, value).toPandas()  # at most one row for each trigram of classes
-        table[tuple(rows[k].to_numpy() for k in keys)] = rows[value].to_numpy()
+    def dense(name: str, model: int, keys: str, table: np.ndarray) -> np.ndarray:
+        rows = tables[name][tables[name]["model"] == model]
+        if len(rows):
+            table[tuple(rows[k].to_numpy() for k in keys)] = rows[name[0]].to_numpy()
         return table
 
-    n = _CLASSES
-    t1 = dense(p1, ["c"], "p", np.full(n, free / total / n))
-    t2 = dense(p2, ["b", "c"], "p", dense(g2, ["b"], "g", np.ones(n))[:, None] * t1)
-    t3 = dense(p3, ["a", "b", "c"], "p", dense(g3, ["a", "b"], "g", np.ones((n, n)))[:, :, None] * t2)
-    logs = np.log(t3)
-    seen = dense(three, ["a", "b", "c"], "n", np.zeros((n, n, n)))
-    return logs.astype(np.float32).ravel(), float(-(seen * logs).sum() / max(1, seen.sum()))
+    n, out = _CLASSES, []
+    for model in range(3):
+        t1 = dense("p1", model, "c", np.full(n, dense("g1", model, "", np.ones(1))[0] / n))
+        t2 = dense("p2", model, "bc", dense("g2", model, "b", np.ones(n))[:, None] * t1)
+        t3 = dense("p3", model, "abc", dense("g3", model, "ab", np.ones((n, n)))[:, :, None] * t2)
+        logs, seen = np.log(t3), dense("n", model, "abc", np.zeros((n, n, n)))
+        out.append((logs.astype(np.float32).ravel(), float(-(seen * logs).sum() / max(1, seen.sum()))))
+    return out
 
 
 def with_perplexity(docs: DataFrame, models: list[np.ndarray], average: float) -> DataFrame:
@@ -153,12 +161,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -
     document is trusted.  Existing columns with the names of the new ones are replaced.
     """
     counts = stored(_counts(trusted_documents(docs, labels)), "counts")
-    model, average = train(counts)
-    halves = [train(counts.filter(F.col("half") == half))[0] for half in (0, 1)]
+    *halves, (model, average) = train(counts)
     rows = docs.drop("perplexity", "perplexity_limit", "keep")
     scored = with_perplexity(rows, [model], average)
     good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    unseen = with_perplexity(rows.select("doc_id", "lang", "text"), halves, average).select("doc_id", "lang", "perplexity")
+    unseen = with_perplexity(rows.select("doc_id", "lang", "text"), [x for x, _ in halves], average).select("doc_id", "lang", "perplexity")
     known = stored(unseen.join(good, "doc_id", "left_semi"), "trusted")
     limits = known.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("perplexity_limit"))
     overall = known.agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
