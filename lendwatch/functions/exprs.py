@@ -102,10 +102,25 @@ def canonical_labels(labels_json: str | Column) -> Column:
     The input is a JSON object of label names to text values; entry order in
     the input does not matter, so equal label sets give equal text.
     """
-    entries = F.array_sort(F.map_entries(F.from_json(col(labels_json), "map<string,string>")))
+    return label_text(label_map(labels_json))
+
+
+def label_map(labels_json: str | Column) -> Column:
+    """The map of a label set that is stored as a JSON object."""
+    return F.from_json(col(labels_json), "map<string,string>")
+
+
+def label_text(labels: str | Column) -> Column:
+    """A map of labels as ``key=value`` entries sorted by key, joined by commas; for reading, not for parsing."""
+    entries = F.array_sort(F.map_entries(col(labels)))
     return F.array_join(F.transform(entries, lambda e: F.concat(e["key"], F.lit("="), e["value"])), ",")
 
 
+def label_json(labels: str | Column) -> Column:
+    """A map of labels as a JSON object with its names in ascending order; any value can be read back."""
+    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(col(labels)))))
+
+
 def top_n_per_group(
     df: DataFrame,
     partition_by: list[str | Column],

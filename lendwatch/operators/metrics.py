@@ -254,11 +254,13 @@ def alerts(samples: DataFrame, rules: list = ALERT_RULES) -> DataFrame:
 def rows_to_metrics(df: DataFrame, specs: list[tuple[str, Column, list[str]]], ts_col: str = "snapshot_ts") -> DataFrame:
     """One sample per row and spec ``(metric_name, value, attribute_columns)``.
 
-    Labels are the attribute columns written as canonical ``key=value`` text.
+    Labels are a map from attribute column to its value as text, without null values.  They stay a map
+    until a report writes them, so values may hold any characters.
     """
     structs = []
     for name, value, attrs in specs:
-        labels = F.concat_ws(",", *[F.concat(F.lit(a + "="), F.col(a).cast("string")) for a in sorted(attrs)])
+        labels = F.create_map(*[x for a in attrs for x in (F.lit(a), F.col(a).cast("string"))])
+        labels = F.map_filter(labels, lambda _, v: v.isNotNull())
         structs.append(F.struct(F.lit(name).alias("metric"), labels.alias("labels"), value.cast("double").alias("value")))
     return df.select(F.col(ts_col).alias("ts"), F.explode(F.array(*structs)).alias("m")).select(
         "m.metric", "m.labels", "ts", "m.value"
@@ -280,33 +282,34 @@ def wait_stats_to_metrics(waits: DataFrame) -> DataFrame:
     )
 
 
+def with_labels(samples: DataFrame, added: dict[str, Column]) -> DataFrame:
+    """``samples`` with those of the ``added`` labels that they lack; null ones are left out."""
+    new = F.create_map(*[x for name, value in added.items() for x in (F.lit(name), value.cast("string"))])
+    new = F.map_filter(new, lambda k, v: v.isNotNull() & ~F.array_contains(F.map_keys("labels"), k))
+    return samples.withColumn("labels", F.map_concat("labels", new))
+
+
 def merge_metrics(
     feeds: list[DataFrame],
     resources: DataFrame | None = None,
-    allow: list[str] | None = None,
+    families: list[str] | None = None,
 ) -> DataFrame:
-    """Union metric feeds, keep the enabled names, add resource labels, dots become underscores.
+    """Union metric feeds whose labels are maps; dots in metric names become underscores.
 
-    ``resources`` maps ``instance`` to extra ``host`` and ``env`` labels; it
-    is a per-server dimension and joined on the ``instance`` label.
+    With ``families``, only metrics named like one of them, alone or continued by an underscore, stay.
+    ``resources`` maps ``instance`` to ``host`` and ``env`` labels for samples without them; it is a
+    per-server dimension and joined on the ``instance`` label.
     """
     out = feeds[0]
     for f in feeds[1:]:
         out = out.unionByName(f)
-    if allow is not None:
-        out = out.filter(F.col("metric").isin(allow))
     out = out.withColumn("metric", F.translate("metric", ".", "_"))
+    if families is not None:
+        names = "|".join(x.replace(".", "_") for x in families)
+        out = out.filter(F.col("metric").rlike(rf"\A(?:{names})(?:_|\z)"))
     if resources is not None:
-        inst = F.regexp_extract("labels", r"(?:^|,)instance=([^,]*)", 1)
-        out = out.withColumn("instance", inst).join(resources, "instance", "left")
-        extra = F.array_compact(
-            F.array(
-                F.when(F.col("host").isNotNull(), F.concat(F.lit("host="), F.col("host"))),
-                F.when(F.col("env").isNotNull(), F.concat(F.lit("env="), F.col("env"))),
-            )
-        )
-        parts = F.array_sort(F.array_union(F.split("labels", ","), extra))
-        out = out.withColumn("labels", F.array_join(parts, ",")).drop("instance", "host", "env")
+        out = out.withColumn("instance", F.col("labels")["instance"]).join(resources, "instance", "left")
+        out = with_labels(out, {"host": F.col("host"), "env": F.col("env")})
     return out.select("metric", "labels", "ts", "value")
 
 
@@ -321,7 +324,7 @@ def collector_metrics(
 ) -> DataFrame:
     """The metric feed the database collector exports, from the snapshot reports.
 
-    Each report row becomes one sample per mapped value column, labelled with
+    Each report row becomes one sample per mapped value column, with a map of labels that holds
     ``instance`` and the mapping's attribute columns: the top statements by
     mean time (four metrics), user sessions by status, blocked requests,
     open transactions and the top waits (three metrics); buffer-pool usage

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
+from lendwatch.functions import exprs as X
 from lendwatch.operators import credit as C
 from lendwatch.operators import metrics as M
 from lendwatch.plans import credit_reports as R
+from lendwatch.plans import metric_reports
 from lendwatch.sources.conform import conform
 from lendwatch.sources.tables import read_table
 
@@ -30,16 +33,35 @@ def test_conform_maps_pascal_case_and_fills_defaults(spark):
 
 
 def test_merge_metrics_labels_and_names(spark):
+    """Label values with commas, equals signs and quotes survive (statement text made up for the test)."""
+    text = 'SELECT b, a, a FROM t WHERE x = "1"'
+    at = dt.datetime(2026, 12, 30)
     feed = spark.createDataFrame(
-        [("sqlserver.wait_stats.wait_time_ms", "instance=a,wait_type=X", dt.datetime(2026, 12, 30), 1.0),
-         ("sqlserver.other", "instance=a", dt.datetime(2026, 12, 30), 2.0)],
-        "metric string, labels string, ts timestamp_ntz, value double",
+        [("sqlserver.query.count", {"query_text": text, "instance": "a"}, at, 1.0),
+         ("sqlserver.queryable", {"instance": "a"}, at, 2.0),
+         ("sqlserver.query", {"instance": "b", "env": "own"}, at, None)],
+        "metric string, labels map<string,string>, ts timestamp_ntz, value double",
     )
     res = spark.createDataFrame([("a", "dbhost-a", "prod")], "instance string, host string, env string")
-    out = M.merge_metrics([feed], res, allow=["sqlserver.wait_stats.wait_time_ms"]).collect()
-    assert [(r["metric"], r["labels"]) for r in out] == [
-        ("sqlserver_wait_stats_wait_time_ms", "env=prod,host=dbhost-a,instance=a,wait_type=X")
-    ]
+    out = M.merge_metrics([feed], res, families=["sqlserver.query"])
+    got = {r["metric"]: (r["labels"], r["value"]) for r in out.withColumn("labels", X.label_json("labels")).collect()}
+    named = {"env": "prod", "host": "dbhost-a", "instance": "a", "query_text": text}
+    assert got == {
+        "sqlserver_query_count": (json.dumps(named, separators=(",", ":")), 1.0),
+        "sqlserver_query": ('{"env":"own","instance":"b"}', None),
+    }
+
+
+def test_merged_feed_holds_both_sources(spark, sf001):
+    """Every wait row gives three samples; stored samples of other families stay out; all have host and env."""
+    feed = metric_reports.merged_metric_feed(spark, sf001).cache()
+    waits = read_table(spark, sf001, "wait_stats").select("instance", "wait_type", "snapshot_ts").distinct().count()
+    assert feed.filter("metric = 'sqlserver_wait_stats_wait_time_ms'").count() >= waits
+    stored = read_table(spark, sf001, "metric_samples").filter("metric LIKE 'sqlserver\\_sessions\\_%'").distinct().count()
+    assert feed.filter("metric LIKE 'sqlserver\\_sessions\\_%'").count() == stored > 0
+    assert not feed.filter("metric LIKE '%page_life%'").count()
+    labels = feed.select(F.from_json("labels", "map<string,string>").alias("m"))
+    assert not labels.filter("m['host'] IS NULL OR m['env'] IS NULL").count()
 
 
 def test_pending_queue_and_pending_with_customer(spark, sf001):
