@@ -1,22 +1,29 @@
 """Quality by the perplexity of an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each byte of a UTF-8 text from the two before it.  Bytes fall into 128 classes:
-ASCII as it is, the others by their low bits.  Counts come from every trusted document; they are
-summed and joined by n-gram and context, spread over the executors.  The finished model is a table
-of 128**3 numbers whatever the corpus, so every task can hold it and a document is scored where it
-is read.  A document is rejected if its perplexity is above a high quantile of the trusted
-documents of its language.
+The model predicts words.  What it leaves to words that trusted text does not have goes to their
+spelling: each byte of a word is predicted from the two before it.  Bytes fall into 128 classes:
+ASCII as it is, the others by their low bits.
+
+The vocabulary covers every trusted document and grows with the corpus.  It is counted, weighted
+and joined in shards.  A document's score is a sum over its words: spelling and the most frequent
+words are tables of fixed size that every task can hold, and what the other known words add comes
+from a join of the documents' rare words with the vocabulary.  A document is rejected if its
+perplexity is above a high quantile of the trusted documents of its language.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.shingles import mix
 from lendwatch.llm.sketches import membership
 from lendwatch.llm.tables import left_join_small, read_corpus, stored
@@ -25,11 +32,13 @@ _CLASSES = 128
 _CLASS = np.where(np.arange(256) < 128, np.arange(256), np.arange(256) & 31).astype(np.int32)
 #: Bytes of average text that are added to each document, so that a short one needs strong evidence.
 _PRIOR_BYTES = 100
+#: Words that every task holds; the documents' other words are joined with the vocabulary.
+_FREQUENT = 1 << 17
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """A number for each byte of ``text`` and its end, made of the classes of the byte and the two before."""
-    c = _CLASS[np.frombuffer(b"\n\n" + text + b"\n", np.uint8)]
+def _spelling(words: list[bytes]) -> np.ndarray:
+    """Numbers of the class trigrams that spell ``words``, ``len(word) + 2`` for each."""
+    c = _CLASS[np.frombuffer(b"  " + b"  ".join(words) + b"  ", np.uint8)]
     return (c[:-2] * _CLASSES + c[1:-1]) * _CLASSES + c[2:]
 
 
@@ -56,32 +65,51 @@ def _half(ids: pa.Array) -> np.ndarray:
     return (mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & np.uint64(1)).astype(np.int64)
 
 
-def _counts(texts: DataFrame) -> DataFrame:
-    """(half, a, b, c, n): how often each trigram occurs in either half of the documents."""
+def vocabulary(texts: DataFrame) -> DataFrame:
+    """(word binary, n0, n1): how often each word occurs in either half of the documents (doc_id, text)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, _CLASSES**3), np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
+            found = Counter(), Counter()
             for half, text in zip(_half(batch["doc_id"]), _raw(batch["text"])):
-                if text:
-                    np.add.at(total[half], _grams(text), 1)
+                found[half].update(text.split())
+            words = list(found[0] | found[1])
+            yield pa.record_batch({"word": pa.array(words, pa.binary())} | {f"n{i}": pa.array([found[i][w] for w in words], pa.int64()) for i in (0, 1)})
+
+    return texts.mapInArrow(count, "word binary, n0 long, n1 long").groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+
+
+def _counts(words: DataFrame) -> DataFrame:
+    """(half, a, b, c, n): how often each trigram of classes occurs in the words of either half."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, _CLASSES**3), np.int64)
+        for batch in small_batches(batches, "word"):
+            if words := batch["word"].to_pylist():
+                grams, sizes = _spelling(words), [len(w) + 2 for w in words]
+                for half in (0, 1):
+                    np.add.at(total[half], grams, np.repeat(batch[f"n{half}"].to_numpy(), sizes))
         seen = np.flatnonzero(total)
         half, a, b, c = np.unravel_index(seen, (2, *(_CLASSES,) * 3))
         columns = {k: pa.array(v, pa.int32()) for k, v in (("half", half), ("a", a), ("b", b), ("c", c))}
         yield pa.record_batch(columns | {"n": pa.array(total.ravel()[seen])})
 
-    found = texts.mapInArrow(count, "half int, a int, b int, c int, n long")
+    found = words.mapInArrow(count, "half int, a int, b int, c int, n long")
     return found.groupBy("half", "a", "b", "c").agg(F.sum("n").alias("n"))
 
 
+def _amounts(found: list[int]) -> list[float]:
+    """What modified Kneser-Ney takes from a count of one, two, and three or more, by how many counts are 1, 2, 3 and 4."""
+    n = [max(1, x) for x in found]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
+
+
 def _discount(grams: DataFrame) -> Column:
-    """What modified Kneser-Ney takes from a count of one, two, and three or more, for each model."""
+    """What is taken from each count, for each model."""
     taken = F.when(F.lit(False), 0.0)
     for model, *found in grams.groupBy("model").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect():
-        n = [max(1, x) for x in found]
-        y = n[0] / (n[0] + 2 * n[1])
-        d = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
-        taken = taken.when(F.col("model") == model, F.element_at(F.array(*map(F.lit, d)), F.least("n", F.lit(3)).cast("int")))
+        taken = taken.when(F.col("model") == model, F.element_at(F.array(*map(F.lit, _amounts(found))), F.least("n", F.lit(3)).cast("int")))
     return taken
 
 
@@ -129,52 +157,146 @@ def train(counts: DataFrame) -> list[tuple[np.ndarray, float]]:
     return out
 
 
-def with_perplexity(docs: DataFrame, models: list[np.ndarray], average: float) -> DataFrame:
-    """``docs`` with the column perplexity, per byte; null for null and empty texts.
+def _weighted(words: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[float]]:
+    """(word, n, w0, w1, w2), and for each model the logarithm of the share that it leaves to spelling.
 
-    ``average`` is the usual information per byte, in nats.  Of two models, the one of the other half of
-    the documents scores each.
+    A weight is what knowing the word adds to the logarithm of its probability by spelling alone.
     """
-    table = docs.sparkSession.sparkContext.broadcast(models)
-    ids = docs.drop("perplexity").columns.index("doc_id")
-    kept = docs.drop("perplexity")
-    names = [*kept.columns, "perplexity"]
+    counts = ["n0", "n1", "n0 + n1"]
+    stats = [F.expr(f"coalesce(sum({n}), 0)") for n in counts] + [F.expr(f"count_if({n} {x})") for n in counts for x in ("= 1", "= 2", "= 3", "= 4", "> 2")]
+    totals = list(words.agg(*[x.alias(f"s{i}") for i, x in enumerate(stats)]).first())
+    taken, left = [], []
+    for model in range(3):
+        found = totals[3 + 5 * model : 8 + 5 * model]
+        taken.append(np.array([0.0, *_amounts(found[:4])]))
+        left.append(float(taken[-1][1:] @ [found[0], found[1], found[4]]) / totals[model] if totals[model] else 1.0)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "word"):
+            if not len(batch):
+                continue
+            names = batch["word"].to_pylist()
+            grams, starts = _spelling(names), np.cumsum([0, *[len(w) + 2 for w in names[:-1]]])
+            n0, n1 = batch["n0"].to_numpy(), batch["n1"].to_numpy()
+            columns = {"word": batch["word"], "n": pa.array(n0 + n1)}
+            for model, n in enumerate((n0, n1, n0 + n1)):
+                spelled = np.add.reduceat(spelling.value[model][grams].astype(np.float64), starts)
+                own = (n - taken[model][np.minimum(n, 3)]) / max(1, totals[model])
+                known = np.log(np.maximum(own, 1e-300)) - np.log(left[model]) - spelled
+                columns[f"w{model}"] = pa.array(np.where(n > 0, np.logaddexp(0, known), 0.0))
+            yield pa.record_batch(columns)
+
+    return stored(words.mapInArrow(weigh, "word binary, n long, w0 double, w1 double, w2 double"), "vocabulary"), np.log(left).tolist()
+
+
+def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """``docs`` without text, with text_key, perplexity, and unseen: the perplexity by the other half of the trusted documents."""
+    trained = train(stored(_counts(words), "counts"))
+    average = trained[2][1]
+    context = docs.sparkSession.sparkContext
+    spelling = context.broadcast([model for model, _ in trained])
+    weighted, left = _weighted(words, spelling)
+    top = weighted.orderBy(F.desc("n"), "word").limit(_FREQUENT).toPandas()
+    frequent = context.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, top[["w0", "w1", "w2"]].to_numpy(np.float64)))
+    known = membership(weighted.select(F.crc32("word").alias("id")), bits=23)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            other = 1 - _half(batch.column(ids).cast(pa.int64())) if len(table.value) == 2 else np.zeros(len(batch), np.int64)
-            for model, text in zip(other, _raw(batch.column(batch.num_columns - 1))):
-                bits = -float(table.value[model][_grams(text)].sum(dtype=np.float64)) + _PRIOR_BYTES * average
-                found.append(np.exp(bits / (len(text) + 1 + _PRIOR_BYTES)) if text else None)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(found, pa.float64())], names=names)
-
-    return kept.select("*", F.col("text").alias("_text")).mapInArrow(score, kept.withColumn("perplexity", F.lit(0.0)).schema)
+        places, weights = frequent.value
+        for batch in small_batches(batches, "_text"):
+            size, whole, unseen, rare, times = [], [], [], [], []
+            others = 1 - _half(batch["_id"])
+            for other, text in zip(others.tolist(), _raw(batch["_text"])):
+                words = text.split()
+                counts = Counter(words)
+                grams = _spelling(words) if words else np.empty(0, np.int64)
+                held = [(places[w], n) for w, n in counts.items() if w in places]
+                at, often = np.array(held, np.int64).reshape(-1, 2).T
+                for out, model in ((whole, 2), (unseen, other)):
+                    spelled = float(spelling.value[model][grams].sum(dtype=np.float64))
+                    out.append(spelled + len(words) * left[model] + float(weights[at, model] @ often))
+                size.append(len(grams))
+                more = [w for w in counts if w not in places]
+                if more:
+                    sure = known(np.array([zlib.crc32(w) for w in more], np.int64)).tolist()
+                    more = [w for w, s in zip(more, sure) if s]
+                rare.append(more)
+                times.append([counts[w] for w in more])
+            found = [others, size, whole, unseen]
+            columns = [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+            columns += [pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=names)
+
+    kept = docs.drop("text", "text_key")
+    added = {"_other": "long", "_size": "long", "_whole": "double", "_unseen": "double", "_rare": "array<binary>", "_times": "array<long>"}
+    names = [*kept.columns, "text_key", *added]
+    source = docs.select(*kept.columns, _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
+    schema = source.drop("_id", "_text").withColumns({k: F.lit(None).cast(t) for k, t in added.items()}).schema
+    rows = stored(source.mapInArrow(score, schema), "scores")
+
+    # Equal texts have equal words, so each text is joined once.
+    pairs = rows.select("text_key", F.inline(F.arrays_zip(F.col("_rare").alias("word"), F.col("_times").alias("times"))))
+    once = pairs.toDF("text_key", "word", "times").groupBy("text_key", "word").agg(F.max("times").alias("times"))
+    sums = once.join(weighted, "word").groupBy("text_key").agg(*[F.sum(F.col("times") * F.col(f"w{i}")).alias(f"_w{i}") for i in range(3)])
+    other = F.when(F.col("_other") == 0, F.col("_w0")).otherwise(F.col("_w1"))
+
+    def perplexity(spelled: str, more: Column) -> Column:
+        nats = _PRIOR_BYTES * average - F.col(spelled) - F.coalesce(more, F.lit(0.0))
+        return F.when(F.col("_size") > 0, F.exp(nats / (F.col("_size") + _PRIOR_BYTES)))
+
+    joined = rows.drop("_rare", "_times").join(sums, "text_key", "left")
+    return joined.select(*kept.columns, "text_key", perplexity("_whole", F.col("_w2")).alias("perplexity"), perplexity("_unseen", other).alias("unseen"))
+
+
+def _text_key() -> Column:
+    return F.xxhash64("text", F.lit(0), "lang")
+
+
+def _judged(docs: DataFrame, labels: DataFrame, quantile: float) -> DataFrame:
+    rows = docs.drop("perplexity", "perplexity_limit", "keep", "unseen")
+    words = stored(vocabulary(trusted_documents(rows, labels)), "words")
+    scored = stored(_scored(rows, words), "perplexities")
+    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+    known = stored(scored.select("doc_id", "lang", "unseen").join(good, "doc_id", "left_semi"), "trusted")
+    limits = known.groupBy("lang").agg(F.percentile_approx("unseen", quantile, 10_000).alias("perplexity_limit"))
+    overall = known.agg(F.percentile_approx("unseen", quantile, 10_000)).first()[0]
+    judged = left_join_small(scored.drop("unseen"), limits.filter("lang IS NOT NULL"), "lang", "limits")
+    limit = F.coalesce("perplexity_limit", F.lit(overall).cast("double"))
+    return judged.withColumn("perplexity_limit", limit).withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -> DataFrame:
-    """``docs`` (doc_id, text, lang, ...) with perplexity, perplexity_limit and keep.
+    """``docs`` (doc_id, text, lang, ...) without text, with perplexity, perplexity_limit and keep.
 
     ``labels`` (doc_id, quality, toxic) name the trusted documents.  The limit is the ``quantile`` of
-    their perplexities per language, each by a model of the half of them that it is not in; a language without trusted documents, or a null one, gets the
-    quantile of all.  Null and empty texts have no perplexity and are kept, as is everything when no
-    document is trusted.  Existing columns with the names of the new ones are replaced.
+    their perplexities per language, each by a model of the half of them that it is not in; a language
+    without trusted documents, or a null one, gets the quantile of all.  Texts without words and null
+    texts have no perplexity and are kept, as is everything when no document is trusted.  Existing
+    columns with the names of the new ones are replaced.
     """
-    counts = stored(_counts(trusted_documents(docs, labels)), "counts")
-    *halves, (model, average) = train(counts)
-    rows = docs.drop("perplexity", "perplexity_limit", "keep")
-    scored = with_perplexity(rows, [model], average)
-    good = labels.filter("quality = 1 AND coalesce(toxic, 0) = 0").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    unseen = with_perplexity(rows.select("doc_id", "lang", "text"), [x for x, _ in halves], average).select("doc_id", "lang", "perplexity")
-    known = stored(unseen.join(good, "doc_id", "left_semi"), "trusted")
-    limits = known.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10_000).alias("perplexity_limit"))
-    overall = known.agg(F.percentile_approx("perplexity", quantile, 10_000)).first()[0]
-    judged = left_join_small(scored, limits.filter("lang IS NOT NULL"), "lang", "limits")
-    limit = F.coalesce("perplexity_limit", F.lit(overall).cast("double"))
-    return judged.withColumn("perplexity_limit", limit).withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(True)))
+    return _judged(docs, labels, quantile).drop("text_key")
+
+
+def usual_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.995) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+
+    Only rows that a membership table cannot clear are shuffled with their texts.
+    """
+    verdicts = _judged(docs.select("doc_id", "lang", "text"), labels, quantile)
+    rejected = stored(verdicts.filter("NOT keep").select("text_key").distinct(), "rejected")
+    suspect = membership(rejected)
+    keyed = docs.withColumn("_key", _text_key())
+
+    def pick(wanted: bool) -> DataFrame:
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(suspect(batch["_key"].to_numpy(zero_copy_only=False)) == wanted))
+
+        return keyed.mapInArrow(rows, keyed.schema)
+
+    return pick(False).unionByName(pick(True).join(rejected, F.col("_key") == F.col("text_key"), "left_anti")).drop("_key")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity, the limit of its language, and the verdict for every document."""
     docs = read_corpus(spark, sf_dir, "documents").select("doc_id", "lang", "text")
-    return judge_quality(docs, read_corpus(spark, sf_dir, "labels")).drop("text")
+    return judge_quality(docs, read_corpus(spark, sf_dir, "labels"))
