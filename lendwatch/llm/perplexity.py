@@ -2,7 +2,8 @@
 
 The model predicts words.  What it leaves to words that trusted text does not have goes to their
 spelling: each byte of a word is predicted from the two before it.  Bytes fall into 128 classes:
-ASCII as it is, the others by their low bits.
+ASCII as it is, the others by their low bits.  How a word begins also depends on how the one before
+ends, as with capitals after a full stop.
 
 The vocabulary covers every trusted document and grows with the corpus.  It is counted, weighted
 and joined in shards.  A document's score is a sum over its words: spelling and the most frequent
@@ -30,6 +31,8 @@ from lendwatch.llm.tables import left_join_small, read_corpus, stored
 
 _CLASSES = 128
 _CLASS = np.where(np.arange(256) < 128, np.arange(256), np.arange(256) & 31).astype(np.int32)
+#: The class of a delete character, which texts hardly have, stands for the gap between two words.
+_SPACE, _GAP = 32, 127
 #: Bytes of average text that are added to each document, so that a short one needs strong evidence.
 _PRIOR_BYTES = 100
 #: Words that every task holds; the documents' other words are joined with the vocabulary.
@@ -42,6 +45,13 @@ def _spelling(words: list[bytes]) -> np.ndarray:
     return (c[:-2] * _CLASSES + c[1:-1]) * _CLASSES + c[2:]
 
 
+def _gaps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word but the first: numbers of the trigrams last byte before, gap, first byte, and space, space, first byte."""
+    c = _CLASS[np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)]
+    at = np.flatnonzero(c == _SPACE)[1:-1]
+    return (c[at - 1] * _CLASSES + _GAP) * _CLASSES + c[at + 1], (_SPACE * _CLASSES + _SPACE) * _CLASSES + c[at + 1]
+
+
 def _raw(texts: pa.Array) -> Iterator[bytes]:
     return (x.as_buffer().to_pybytes() if x.is_valid else b"" for x in texts.cast(pa.binary()))
 
@@ -66,17 +76,24 @@ def _half(ids: pa.Array) -> np.ndarray:
 
 
 def vocabulary(texts: DataFrame) -> DataFrame:
-    """(word binary, n0, n1): how often each word occurs in either half of the documents (doc_id, text)."""
+    """(word binary, gap int, n0, n1): how often each word occurs in either half of the documents (doc_id, text).
+
+    Rows without a word count the trigrams ``gap`` around the gaps between words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = Counter(), Counter()
             for half, text in zip(_half(batch["doc_id"]), _raw(batch["text"])):
-                found[half].update(text.split())
-            words = list(found[0] | found[1])
-            yield pa.record_batch({"word": pa.array(words, pa.binary())} | {f"n{i}": pa.array([found[i][w] for w in words], pa.int64()) for i in (0, 1)})
+                words = text.split()
+                found[half].update(words)
+                found[half].update(_gaps(words)[0].tolist())
+            keys = list(found[0] | found[1])
+            columns = {"word": pa.array([x if isinstance(x, bytes) else None for x in keys], pa.binary())}
+            columns["gap"] = pa.array([x if isinstance(x, int) else None for x in keys], pa.int32())
+            yield pa.record_batch(columns | {f"n{i}": pa.array([found[i][x] for x in keys], pa.int64()) for i in (0, 1)})
 
-    return texts.mapInArrow(count, "word binary, n0 long, n1 long").groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    return texts.mapInArrow(count, "word binary, gap int, n0 long, n1 long").groupBy("word", "gap").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
 def _counts(words: DataFrame) -> DataFrame:
@@ -85,10 +102,12 @@ def _counts(words: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, _CLASSES**3), np.int64)
         for batch in small_batches(batches, "word"):
-            if words := batch["word"].to_pylist():
-                grams, sizes = _spelling(words), [len(w) + 2 for w in words]
-                for half in (0, 1):
-                    np.add.at(total[half], grams, np.repeat(batch[f"n{half}"].to_numpy(), sizes))
+            named, gaps = batch.filter(batch["word"].is_valid()), batch.filter(batch["gap"].is_valid())
+            words = named["word"].to_pylist()
+            grams, sizes = _spelling(words) if words else np.empty(0, np.int64), np.array([len(w) + 2 for w in words], np.int64)
+            for half in (0, 1):
+                np.add.at(total[half], grams, np.repeat(named[f"n{half}"].to_numpy(), sizes))
+                np.add.at(total[half], gaps["gap"].to_numpy(), gaps[f"n{half}"].to_numpy())
         seen = np.flatnonzero(total)
         half, a, b, c = np.unravel_index(seen, (2, *(_CLASSES,) * 3))
         columns = {k: pa.array(v, pa.int32()) for k, v in (("half", half), ("a", a), ("b", b), ("c", c))}
@@ -162,6 +181,7 @@ def _weighted(words: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[fl
 
     A weight is what knowing the word adds to the logarithm of its probability by spelling alone.
     """
+    words = words.filter("word IS NOT NULL").drop("gap")
     counts = ["n0", "n1", "n0 + n1"]
     stats = [F.expr(f"coalesce(sum({n}), 0)") for n in counts] + [F.expr(f"count_if({n} {x})") for n in counts for x in ("= 1", "= 2", "= 3", "= 4", "> 2")]
     totals = list(words.agg(*[x.alias(f"s{i}") for i, x in enumerate(stats)]).first())
@@ -209,10 +229,12 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
                 words = text.split()
                 counts = Counter(words)
                 grams = _spelling(words) if words else np.empty(0, np.int64)
+                after, alone = _gaps(words)
                 held = [(places[w], n) for w, n in counts.items() if w in places]
                 at, often = np.array(held, np.int64).reshape(-1, 2).T
                 for out, model in ((whole, 2), (unseen, other)):
-                    spelled = float(spelling.value[model][grams].sum(dtype=np.float64))
+                    table = spelling.value[model]
+                    spelled = float(table[grams].sum(dtype=np.float64) + (table[after] - table[alone]).sum(dtype=np.float64))
                     out.append(spelled + len(words) * left[model] + float(weights[at, model] @ often))
                 size.append(len(grams))
                 more = [w for w in counts if w not in places]
