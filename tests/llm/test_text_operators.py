@@ -140,6 +140,17 @@ def test_quality_separates_held_out_labels(spark, sf001):
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+def test_usual_documents_keeps_texts_without_words_and_repeated_rows(spark):
+    good = "the cat sat on the mat and the dog ran to the door. It was late."
+    rows = [(i, good, "en", "x") for i in range(40)] + [(None, good, None, "x"), (50, None, "en", "x"), (51, " \n", "en", None), (52, "#@%}{ " * 40, "en", "x"), (52, "#@%}{ " * 40, "en", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, keep string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
+    kept = perplexity.usual_documents(docs, labels)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:-2], key=str)
+    assert perplexity.usual_documents(docs, labels.limit(0)).count() == len(rows)
+
+
 def test_chat_masks_cover_each_learned_text_once(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
     if not os.path.exists(path):
