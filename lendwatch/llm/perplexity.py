@@ -1,22 +1,24 @@
 """Quality by the perplexity of an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts words.  What it leaves to words that trusted text does not have goes to their
-spelling: each byte of a word is predicted from the two before it.  Bytes fall into 128 classes:
-ASCII as it is, the others by their low bits.  How a word begins also depends on how the one before
-ends, as with capitals after a full stop.
-
-The vocabulary covers every trusted document and grows with the corpus.  It is counted, weighted
-and joined in shards.  A document's score is a sum over its words: spelling and the most frequent
-words are tables of fixed size that every task can hold, and what the other known words add comes
-from a join of the documents' rare words with the vocabulary.  A document is rejected if its
-perplexity is above a high quantile of the trusted documents of its language.
+The model predicts each word from the one before it.  What it leaves to pairs that trusted text does
+not have goes to single words, by how many different words each of them follows there.  What these
+leave to unknown words goes to their spelling: each byte of a word is predicted from the two before
+it.  Bytes fall into 128 classes: ASCII as it is, the others by their low bits.  How a word begins
+also depends on how the one before ends, as with capitals after a full stop.
+
+The vocabulary of words and pairs covers every trusted document and grows with the corpus.  It is
+counted, weighted and joined in shards, by 64-bit hashes.  A document's score is a sum over its words
+and pairs: spelling and the most frequent of these are tables of fixed size that every task can hold,
+and what the others add comes from a join of the documents' rare words and pairs with the vocabulary.
+A document is rejected if its perplexity is above a high quantile of the trusted documents of its
+language.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +37,36 @@ _CLASS = np.where(np.arange(256) < 128, np.arange(256), np.arange(256) & 31).ast
 _SPACE, _GAP = 32, 127
 #: Bytes of average text that are added to each document, so that a short one needs strong evidence.
 _PRIOR_BYTES = 100
-#: Words that every task holds; the documents' other words are joined with the vocabulary.
+#: Words and pairs that every task holds; the documents' others are joined with the vocabulary.
 _FREQUENT = 1 << 17
+#: Stands before the first word of a text and after its last one.
+_EDGE = b""
+
+
+class _Ids(dict):
+    """The 64-bit hash of each word that is looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return found
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+def _pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Hashes of pairs of words, as by ``_PAIR_ID``."""
+    after = after.view(np.uint64)
+    return before ^ ((after << np.uint64(1)) | (after >> np.uint64(63))).view(np.int64)
+
+
+_PAIR_ID = "before ^ (shiftleft(after, 1) | shiftrightunsigned(after, 63))"
+
+
+def _words(text: bytes) -> list[bytes]:
+    """The words of a text after an edge, which also follows the last of them; none for a text without words."""
+    words = text.split()
+    return [_EDGE, *words] if words else []
 
 
 def _spelling(words: list[bytes]) -> np.ndarray:
@@ -76,24 +106,41 @@ def _half(ids: pa.Array) -> np.ndarray:
 
 
 def vocabulary(texts: DataFrame) -> DataFrame:
-    """(word binary, gap int, n0, n1): how often each word occurs in either half of the documents (doc_id, text).
+    """(word binary, gap int, before long, after long, n0, n1): what occurs how often in either half of the documents (doc_id, text).
 
-    Rows without a word count the trigrams ``gap`` around the gaps between words.
+    Rows with ``before`` count pairs of words by their hashes; rows with a word have its hash in
+    ``after``; the others count the trigrams ``gap`` around the gaps between words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = Counter(), Counter()
+            found, ids = (Counter(), Counter()), _Ids()
+            befores, afters, halves = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for half, text in zip(_half(batch["doc_id"]), _raw(batch["text"])):
-                words = text.split()
+                words = _words(text)
                 found[half].update(words)
-                found[half].update(_gaps(words)[0].tolist())
+                found[half].update(_gaps(words[1:])[0].tolist())
+                befores.append(ids.of(words))
+                afters.append(np.roll(befores[-1], -1))
+                halves.append(np.full(len(words), half))
             keys = list(found[0] | found[1])
-            columns = {"word": pa.array([x if isinstance(x, bytes) else None for x in keys], pa.binary())}
-            columns["gap"] = pa.array([x if isinstance(x, int) else None for x in keys], pa.int32())
-            yield pa.record_batch(columns | {f"n{i}": pa.array([found[i][x] for x in keys], pa.int64()) for i in (0, 1)})
+            before, after, half = map(np.concatenate, (befores, afters, halves))
+            _, first, place = np.unique(_pair_ids(before, after), return_index=True, return_inverse=True)
+            none, more = pa.nulls(len(first), pa.int64()), pa.nulls(len(keys), pa.int64())
+            own = pa.array([ids[x] if isinstance(x, bytes) else None for x in keys], pa.int64())
+            columns = {
+                "word": pa.array([x if isinstance(x, bytes) else None for x in keys] + [None] * len(first), pa.binary()),
+                "gap": pa.concat_arrays([pa.array([x if isinstance(x, int) else None for x in keys], pa.int32()), none.cast(pa.int32())]),
+                "before": pa.concat_arrays([more, pa.array(before[first])]),
+                "after": pa.concat_arrays([own, pa.array(after[first])]),
+            }
+            for i in (0, 1):
+                pairs = np.bincount(place[half == i], minlength=len(first)).astype(np.int64)
+                columns[f"n{i}"] = pa.concat_arrays([pa.array([found[i][x] for x in keys], pa.int64()), pa.array(pairs)])
+            yield pa.record_batch(columns)
 
-    return texts.mapInArrow(count, "word binary, gap int, n0 long, n1 long").groupBy("word", "gap").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+    rows = texts.mapInArrow(count, "word binary, gap int, before long, after long, n0 long, n1 long")
+    return rows.groupBy("word", "gap", "before", "after").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
 def _counts(words: DataFrame) -> DataFrame:
@@ -113,7 +160,7 @@ def _counts(words: DataFrame) -> DataFrame:
         columns = {k: pa.array(v, pa.int32()) for k, v in (("half", half), ("a", a), ("b", b), ("c", c))}
         yield pa.record_batch(columns | {"n": pa.array(total.ravel()[seen])})
 
-    found = words.mapInArrow(count, "half int, a int, b int, c int, n long")
+    found = words.filter("before IS NULL").mapInArrow(count, "half int, a int, b int, c int, n long")
     return found.groupBy("half", "a", "b", "c").agg(F.sum("n").alias("n"))
 
 
@@ -176,20 +223,36 @@ def train(counts: DataFrame) -> list[tuple[np.ndarray, float]]:
     return out
 
 
-def _weighted(words: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[float]]:
-    """(word, n, w0, w1, w2), and for each model the logarithm of the share that it leaves to spelling.
+def _frequencies(rows: DataFrame, counts: list[str]) -> list[tuple[int, list[int]]]:
+    """For each of the columns ``counts``: its sum, and how many rows have 1, 2, 3, 4, and more than 2."""
+    tests = ("= 1", "= 2", "= 3", "= 4", "> 2")
+    stats = [x for n in counts for x in (F.expr(f"coalesce(sum({n}), 0)"), *[F.expr(f"count_if({n} {t})") for t in tests])]
+    found = list(rows.agg(*[x.alias(f"s{i}") for i, x in enumerate(stats)]).first())
+    return [(found[i], found[i + 1 : i + 6]) for i in range(0, len(found), 6)]
 
-    A weight is what knowing the word adds to the logarithm of its probability by spelling alone.
+
+def _weighted(counts: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[float]]:
+    """(id, n, w0, w1, w2), and for each model the logarithm of the share that it leaves to spelling.
+
+    A weight is what a word or a pair adds to the logarithm of a text's probability by spelling alone.
+    That of a word has two parts: what knowing it adds, and the share that it leaves, as the word
+    before, to pairs that trusted text does not have.
     """
-    words = words.filter("word IS NOT NULL").drop("gap")
-    counts = ["n0", "n1", "n0 + n1"]
-    stats = [F.expr(f"coalesce(sum({n}), 0)") for n in counts] + [F.expr(f"count_if({n} {x})") for n in counts for x in ("= 1", "= 2", "= 3", "= 4", "> 2")]
-    totals = list(words.agg(*[x.alias(f"s{i}") for i, x in enumerate(stats)]).first())
-    taken, left = [], []
-    for model in range(3):
-        found = totals[3 + 5 * model : 8 + 5 * model]
-        taken.append(np.array([0.0, *_amounts(found[:4])]))
-        left.append(float(taken[-1][1:] @ [found[0], found[1], found[4]]) / totals[model] if totals[model] else 1.0)
+    pairs = counts.filter("before IS NOT NULL").selectExpr("before", "after", "n0", "n1", "n0 + n1 AS n2")
+    taken = []
+    for i, (_, found) in enumerate(_frequencies(pairs, ["n0", "n1", "n2"])):
+        taken.append(F.element_at(F.array(*map(F.lit, [0.0, *_amounts(found[:4])])), (F.least(f"n{i}", F.lit(3)) + 1).cast("int")))
+    befores = pairs.groupBy(F.col("before").alias("after")).agg(
+        *[F.sum(f"n{i}").alias(f"t{i}") for i in range(3)], *[F.sum(taken[i]).alias(f"d{i}") for i in range(3)]
+    )
+    follows = pairs.groupBy("after").agg(*[F.count_if(F.col(f"n{i}") > 0).alias(f"c{i}") for i in range(3)])
+    words = counts.filter("word IS NOT NULL").selectExpr("after", "word", "n0 + n1 AS n")
+    words = stored(words.join(follows, "after").join(befores, "after"), "known")
+    totals, amounts, left = [], [], []
+    for total, found in _frequencies(words, ["c0", "c1", "c2"]):
+        totals.append(max(1, total))
+        amounts.append(np.array([0.0, *_amounts(found[:4])]))
+        left.append(float(amounts[-1][1:] @ [found[0], found[1], found[4]]) / total if total else 1.0)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "word"):
@@ -197,16 +260,24 @@ def _weighted(words: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[fl
                 continue
             names = batch["word"].to_pylist()
             grams, starts = _spelling(names), np.cumsum([0, *[len(w) + 2 for w in names[:-1]]])
-            n0, n1 = batch["n0"].to_numpy(), batch["n1"].to_numpy()
-            columns = {"word": batch["word"], "n": pa.array(n0 + n1)}
-            for model, n in enumerate((n0, n1, n0 + n1)):
+            columns = {"id": batch["after"], "n": batch["n"]}
+            for model in range(3):
+                n, total, kept = (batch[f"{x}{model}"].to_numpy() for x in "ctd")
                 spelled = np.add.reduceat(spelling.value[model][grams].astype(np.float64), starts)
-                own = (n - taken[model][np.minimum(n, 3)]) / max(1, totals[model])
+                own = (n - amounts[model][np.minimum(n, 3)]) / totals[model]
                 known = np.log(np.maximum(own, 1e-300)) - np.log(left[model]) - spelled
-                columns[f"w{model}"] = pa.array(np.where(n > 0, np.logaddexp(0, known), 0.0))
+                added = np.where(n > 0, np.logaddexp(0, known), 0.0)
+                share = np.where(total > 0, np.log(np.maximum(kept, 1e-300) / np.maximum(total, 1)), 0.0)
+                columns |= {f"w{model}": pa.array(added + share), f"p{model}": pa.array(added + spelled + np.log(left[model])), f"d{model}": pa.array(kept)}
             yield pa.record_batch(columns)
 
-    return stored(words.mapInArrow(weigh, "word binary, n long, w0 double, w1 double, w2 double"), "vocabulary"), np.log(left).tolist()
+    schema = "id long, n long, " + ", ".join(f"w{i} double, p{i} double, d{i} double" for i in range(3))
+    known = stored(words.mapInArrow(weigh, schema), "weights")
+    first = known.select(F.col("id").alias("before"), "d0", "d1", "d2")
+    second = known.select(F.col("id").alias("after"), "p0", "p1", "p2")
+    gains = [F.when(F.col(f"n{i}") > 0, F.log1p((F.col(f"n{i}") - taken[i]) / F.col(f"d{i}") * F.exp(-F.col(f"p{i}")))).otherwise(0.0).alias(f"w{i}") for i in range(3)]
+    joined = pairs.join(first, "before").join(second, "after").select(F.expr(_PAIR_ID).alias("id"), F.col("n2").alias("n"), *gains)
+    return stored(known.select("id", "n", "w0", "w1", "w2").unionByName(joined), "vocabulary"), np.log(left).tolist()
 
 
 def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
@@ -216,49 +287,52 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     spelling = context.broadcast([model for model, _ in trained])
     weighted, left = _weighted(words, spelling)
-    top = weighted.orderBy(F.desc("n"), "word").limit(_FREQUENT).toPandas()
-    frequent = context.broadcast(({bytes(w): i for i, w in enumerate(top["word"])}, top[["w0", "w1", "w2"]].to_numpy(np.float64)))
-    known = membership(weighted.select(F.crc32("word").alias("id")), bits=23)
+    top = weighted.orderBy(F.desc("n"), "id").limit(_FREQUENT).toPandas().sort_values("id")
+    # A last row without weight ends every search.
+    ends = np.append(top["id"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    frequent = context.broadcast((ends, np.vstack([top[["w0", "w1", "w2"]].to_numpy(np.float64), np.zeros(3)])))
+    known = membership(weighted.select("id"), bits=24)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, weights = frequent.value
         for batch in small_batches(batches, "_text"):
-            size, whole, unseen, rare, times = [], [], [], [], []
+            size, whole, unseen, rare, times, ids = [], [], [], [], [], _Ids()
             others = 1 - _half(batch["_id"])
             for other, text in zip(others.tolist(), _raw(batch["_text"])):
-                words = text.split()
-                counts = Counter(words)
+                words = _words(text)
                 grams = _spelling(words) if words else np.empty(0, np.int64)
-                after, alone = _gaps(words)
-                held = [(places[w], n) for w, n in counts.items() if w in places]
-                at, often = np.array(held, np.int64).reshape(-1, 2).T
+                after, alone = _gaps(words[1:])
+                own = ids.of(words)
+                found, often = np.unique(np.concatenate([own, _pair_ids(own, np.roll(own, -1))]), return_counts=True)
+                at = np.searchsorted(places, found)
+                held = places[at] == found
                 for out, model in ((whole, 2), (unseen, other)):
                     table = spelling.value[model]
                     spelled = float(table[grams].sum(dtype=np.float64) + (table[after] - table[alone]).sum(dtype=np.float64))
-                    out.append(spelled + len(words) * left[model] + float(weights[at, model] @ often))
+                    out.append(spelled + len(words) * left[model] + float(weights[at[held], model] @ often[held]))
                 size.append(len(grams))
-                more = [w for w in counts if w not in places]
-                if more:
-                    sure = known(np.array([zlib.crc32(w) for w in more], np.int64)).tolist()
-                    more = [w for w, s in zip(more, sure) if s]
-                rare.append(more)
-                times.append([counts[w] for w in more])
+                more = np.flatnonzero(~held)
+                more = more[known(found[more])]
+                rare.append(found[more])
+                times.append(often[more])
             found = [others, size, whole, unseen]
             columns = [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            columns += [pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))]
+            columns += [pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=names)
 
     kept = docs.drop("text", "text_key")
-    added = {"_other": "long", "_size": "long", "_whole": "double", "_unseen": "double", "_rare": "array<binary>", "_times": "array<long>"}
+    added = {"_other": "long", "_size": "long", "_whole": "double", "_unseen": "double", "_rare": "array<long>", "_times": "array<long>"}
     names = [*kept.columns, "text_key", *added]
     source = docs.select(*kept.columns, _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
     schema = source.drop("_id", "_text").withColumns({k: F.lit(None).cast(t) for k, t in added.items()}).schema
     rows = stored(source.mapInArrow(score, schema), "scores")
 
     # Equal texts have equal words, so each text is joined once.
-    pairs = rows.select("text_key", F.inline(F.arrays_zip(F.col("_rare").alias("word"), F.col("_times").alias("times"))))
-    once = pairs.toDF("text_key", "word", "times").groupBy("text_key", "word").agg(F.max("times").alias("times"))
-    sums = once.join(weighted, "word").groupBy("text_key").agg(*[F.sum(F.col("times") * F.col(f"w{i}")).alias(f"_w{i}") for i in range(3)])
+    lists = rows.select("text_key", "_rare", "_times")
+    repeated = stored(rows.groupBy("text_key").count().filter("count > 1").select("text_key"), "repeated")
+    once = lists.join(repeated, "text_key", "left_anti").unionByName(lists.join(repeated, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    spread = once.select("text_key", F.inline(F.arrays_zip("_rare", "_times"))).toDF("text_key", "id", "times")
+    sums = spread.join(weighted, "id").groupBy("text_key").agg(*[F.sum(F.col("times") * F.col(f"w{i}")).alias(f"_w{i}") for i in range(3)])
     other = F.when(F.col("_other") == 0, F.col("_w0")).otherwise(F.col("_w1"))
 
     def perplexity(spelled: str, more: Column) -> Column:

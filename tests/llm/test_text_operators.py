@@ -140,6 +140,25 @@ def test_quality_separates_held_out_labels(spark, sf001):
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 
+def test_quality_depends_on_the_order_of_words(spark):
+    """Repeated or shuffled words of trusted text are unusual. All texts are made up for the test."""
+    rng = random.Random(5)
+    after = {i: rng.sample(range(60), 3) for i in range(60)}
+
+    def text():
+        words = [rng.randrange(60)]
+        while len(words) < 120:
+            words.append(rng.choice(after[words[-1]]))
+        return " ".join(f"word{x}" for x in words)
+
+    rows = [(i, text(), "en") for i in range(420)]
+    bad = [(1000 + i, " ".join(rng.sample(t.split(), 120)), "en") for i, t, _ in rows[:20]] + [(1100, "word7 " * 120, "en")]
+    docs = spark.createDataFrame(rows + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in perplexity.judge_quality(docs, labels).filter("keep").collect()}
+    assert not [i for i in kept if i >= 1000] and len(kept) > 410
+
+
 def test_usual_documents_keeps_texts_without_words_and_repeated_rows(spark):
     good = "the cat sat on the mat and the dog ran to the door. It was late."
     rows = [(i, good, "en", "x") for i in range(40)] + [(None, good, None, "x"), (50, None, "en", "x"), (51, " \n", "en", None), (52, "#@%}{ " * 40, "en", "x"), (52, "#@%}{ " * 40, "en", "x")]
