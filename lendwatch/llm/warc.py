@@ -21,8 +21,11 @@ from lendwatch.llm.tables import left_join_small, read_corpus, stored
 from lendwatch.sources.tables import shared_dir
 
 _BREAK = b"\r\n\r\n"
-#: What each record begins with.  No end of it equals its beginning, so a file has one way to be cut at it.
+#: What each record begins with.
 _MAGIC = b"WARC/1."
+#: Where archives are cut.  No line of a header but its first begins so, which keeps headers whole; and no
+#: end of it equals its beginning, so a file has one way to be cut at it.
+_CUT = b"\n" + _MAGIC
 _LENGTH = re.compile(rb"(?i)\r\nContent-Length:[ \t]*([0-9]{1,18})[ \t]*(?=\r\n|$)")
 #: Payloads of fewer bytes are always written in full.
 _LEAST_SHARED = 100
@@ -73,11 +76,16 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
 
 
 def _parts(spark: SparkSession, path: str) -> DataFrame:
-    """The archive cut at each ``WARC/1.``: file, the split's start, and the bytes between two of these."""
-    lines = spark.read.option("lineSep", _MAGIC.decode()).text(path)
+    """The archive cut at each line that begins with ``WARC/1.``: file, the split's start, and the bytes between two cuts."""
+    lines = spark.read.option("lineSep", _CUT.decode()).text(path)
     return lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), F.col("value").cast("binary").alias("value"))
 
 
+def _opened(value: bytes, at: int) -> tuple[bytes, int]:
+    """The first piece of a file and its place, without the start of the first record, which no line break precedes."""
+    return (value[len(_MAGIC) :], at + len(_MAGIC)) if value.startswith(_MAGIC) else (value, at)
+
+
 def _content_end(value: bytes, at: int) -> int | None:
     """Where the content of a record ends whose header goes on with ``value`` at ``at``; None if it is no header."""
     head, found, _ = value.partition(_BREAK)
@@ -97,9 +105,11 @@ def _candidates(parts: DataFrame) -> DataFrame:
             out = []
             for file, split, value in zip(*(batch[c].to_pylist() for c in ("file", "split", "value"))):
                 at = sizes.get((file, split), 0)
+                if split == at == 0:
+                    value, at = _opened(value, at)
                 if (end := _content_end(value, at)) is not None:
                     out.append((file, split, at - len(_MAGIC), end + len(_BREAK)))
-                sizes[file, split] = at + len(value) + len(_MAGIC)
+                sizes[file, split] = at + len(value) + len(_CUT)
             yield rows(out)
         yield rows([(file, split, size, None) for (file, split), size in sizes.items()])
 
@@ -185,7 +195,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                         pieces.append((now[0], start, began, b"".join(held)))
                     now, held = (file, split), []
                     at, due, last = shared.value[now]
-                    start, end = (last.place, last.next - len(_BREAK)) if last else (0, -len(_MAGIC))
+                    start, end = (last.place, last.next - len(_BREAK)) if last else (0, -len(_CUT))
+                if at == 0:
+                    value, at = _opened(value, at)
                 place = at - len(_MAGIC)
                 if not held:
                     began = place
@@ -193,10 +205,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                     start, began, held = place, place, []
                     end = found
                     due = end + len(_BREAK)
-                if place < end:
-                    held += [_MAGIC, value]
-                at += len(value) + len(_MAGIC)
-                if held and at - len(_MAGIC) >= end:
+                if place <= end:
+                    held += [_MAGIC if place == start else _CUT, value]
+                at += len(value) + len(_CUT)
+                if held and at - len(_CUT) >= end:
                     if began == start:
                         done.append((file, start, b"".join(held)))
                     else:

@@ -17,7 +17,7 @@ from lendwatch.sources.tables import shared_dir
 def test_archive_round_trip(spark, split):
     fake = "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
     html = [fake, "", None, "\r\n\r\n", "\r", "\r\n\r\r\n\r\n", "é" * 300, "é" * 300, "z" * 99, "z" * 99, "WARC/1.1\r\nContent-Length: 9\r\n\r\n", fake * 300]
-    rows = [(i, f"http://a b/{i}", x) for i, x in enumerate(html)]
+    rows = [(i, f"http://a b/{i}" + "/WARC/1.1/spec" * (i % 3), x) for i, x in enumerate(html)]
     path = f"{shared_dir(spark)}/test-{uuid.uuid4().hex}"
     before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     spark.conf.set("spark.sql.files.maxPartitionBytes", split)
