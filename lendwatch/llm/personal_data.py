@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.shingles import mix, text_words
-from lendwatch.llm.sketches import hashed_counts, membership
+from lendwatch.llm.sketches import membership
 from lendwatch.llm.tables import read_corpus, stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,7 +38,6 @@ _LOOSE_EMAIL = re.compile(r"(?<!\S)[^\s@]{1,64}(?:@|\x20?[\[(]at[\])]\x20?)[^\s@
 _DIGIT = re.compile(r"[0-9]")
 
 _ROUNDS, _SURE, _SUPPORT = 3, 0.5, 3
-_BITS = 20
 
 Span = tuple[str, int, int]
 
@@ -105,11 +104,7 @@ def _patterns(kinds: list[str], words: list[str]) -> np.ndarray:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """(pattern, value, seed, n, uses): each identifier after each pattern, and how often its word occurs.
-
-    The occurrences of a word are an upper bound from a table of fixed size.
-    """
-    counts = docs.sparkSession.sparkContext.broadcast(hashed_counts(docs, lambda b: text_words(b["text"])[0], _BITS, "text"))
+    """(pattern, word, value, seed, n): each identifier after each pattern, and the hash of the pattern's word."""
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -123,30 +118,46 @@ def _occurrences(docs: DataFrame) -> DataFrame:
                             words.append(word)
                             values.append(text[start:end].lower())
                             seeds.append(seed)
-            low = text_words(pa.array(words, pa.string()))[0] & np.uint64((1 << _BITS) - 1)
             yield pa.record_batch(
                 {
                     "pattern": pa.array(_patterns(kinds, words).view(np.int64)),
+                    "word": pa.array(text_words(pa.array(words, pa.string()))[0].view(np.int64)),
                     "value": pa.array(values, pa.string()),
                     "seed": pa.array(seeds, pa.bool_()),
-                    "uses": pa.array(counts.value[low.astype(np.int64)].astype(np.int64)),
                 }
             )
 
-    found = docs.mapInArrow(look, "pattern long, value string, seed boolean, uses long")
-    return found.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.count("seed").alias("n"), F.max("uses").alias("uses"))
+    found = docs.mapInArrow(look, "pattern long, word long, value string, seed boolean")
+    return found.groupBy("pattern", "word", "value").agg(F.max("seed").alias("seed"), F.count("seed").alias("n"))
+
+
+def _uses(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """(word, uses): how often each of the hashed ``words`` occurs in all texts; some other words may be counted too."""
+    known = membership(words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            found = text_words(batch["text"])[0].view(np.int64)
+            found, uses = np.unique(found[known(found)], return_counts=True)
+            yield pa.record_batch({"word": pa.array(found), "uses": pa.array(uses.astype(np.int64))})
+
+    return docs.mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
 def learn_patterns(docs: DataFrame) -> DataFrame:
     """(pattern) of the reliable patterns: after their word, mostly identifiers come, of which some are seeds."""
-    edges = stored(_occurrences(docs.select("text")), "identifiers")
+    texts = docs.select("text")
+    edges = stored(_occurrences(texts), "identifiers")
+    supported = edges.groupBy("pattern", "word").agg(F.count_if("seed").alias("support")).filter(F.col("support") >= _SUPPORT)
+    supported = stored(supported.select("pattern", "word"), "supported")
+    uses = supported.join(_uses(texts, supported.select("word").distinct()), "word").select("pattern", "uses")
+    uses = stored(uses, "uses")
     seeds = edges.filter("seed").select("value").distinct().withColumn("score", F.lit(1.0))
     scores = seeds
     for _ in range(_ROUNDS):
-        sums = edges.join(scores, "value", "left").groupBy("pattern").agg(
-            (F.sum(F.col("n") * F.coalesce("score", F.lit(0.0))) / F.max("uses")).alias("sure"), F.count_if("seed").alias("support")
-        )
-        good = stored(sums.filter((F.col("sure") >= _SURE) & (F.col("support") >= _SUPPORT)), "patterns")
+        sums = edges.join(scores, "value", "left").groupBy("pattern").agg(F.sum(F.col("n") * F.coalesce("score", F.lit(0.0))).alias("told"))
+        sure = sums.join(uses, "pattern").select("pattern", (F.col("told") / F.col("uses")).alias("sure"))
+        good = stored(sure.filter(F.col("sure") >= _SURE), "patterns")
         told = edges.filter("NOT seed").join(good, "pattern").groupBy("value").agg(F.max("sure").alias("score"))
         scores = seeds.unionByName(told.join(seeds, "value", "left_anti"))
     return good.select("pattern")

@@ -119,6 +119,13 @@ def test_patterns_find_further_identifiers(spark):
     assert {r.doc_id: r.text for r in personal_data.redact(df).collect()}[100] == "phone: [PHONE] now"
 
 
+def test_common_words_give_nothing_away(spark):
+    """A word that precedes 40,000 phone numbers and 160,000 other words is no sign of one. All texts are made up for the test."""
+    rows = [(i, "".join(f"the +1 (555) {100 + i}-{1000 + j} the so the so the so the so " for j in range(1000))) for i in range(40)]
+    df = spark.createDataFrame([*rows, (100, "the 555-123-4567 now")], "doc_id long, text string")
+    assert personal_data.find_personal_data(df).filter("doc_id = 100").first().spans == ""
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(3)
     rows = [(i, " w" * rng.choice([1, 5, 80, 900]), rng.choice(["a", "b", "b", "b", None])) for i in range(900)] + [(900, None, "c"), (901, "", "a")]
