@@ -5,7 +5,7 @@ words add up to each source's target, the chosen ones are closest to one copy ea
 entropy.  They are exponential tilts ``cap e^(k s) / (cap - 1 + e^(k s))`` of a document's size s,
 with one multiplier k per source, which solves the convex dual problem by Newton's method.  Each
 step sums over a table of how many documents of each size a source has.  A hash of the doc_id rounds
-the rates to whole copies; a bounded set of documents per source then closes the remaining gap.
+the rates to whole copies; single copies more or less of any documents then close the remaining gap.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from lendwatch.llm.tables import left_join_small, read_corpus, stored
 
 _STEPS = 60
 _CLOSE = 1e-6
-#: Documents of each size class of a source that can make up for rounding.
-_SPARE = 32
 
 
 def word_count(text: Column) -> Column:
@@ -87,26 +85,62 @@ def balance(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
     return now.drop("low", "high")
 
 
-def _changes(rows: DataFrame, key: str) -> DataFrame:
-    """(row, change): single copies more or less that bring each source close to its target."""
+def _changes(rows: DataFrame) -> DataFrame:
+    """(row, change): single copies more or less that bring each source as close to its target as its sizes allow.
 
-    def close(rows: pd.DataFrame) -> pd.DataFrame:
-        left, out = float(rows["gap"].iloc[0]), []
-        sign = 1 if left > 0 else -1
-        left = abs(left)
-        for r in rows.sort_values(["size", "order", key], ascending=[False, True, True]).itertuples():
-            if r.size <= left or (r.size < 2 * left and r.size == rows["size"].min()):
-                left = abs(left - r.size)
-                out.append(getattr(r, key))
-        return pd.DataFrame({key: pd.array(out, "int64"), "change": pd.array([sign] * len(out), "int64")})
+    From the largest size down, as many documents of a size change as fit into what is left of the gap.
+    Which ones follows from their ``order``.
+    """
 
-    totals = rows.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-    free = left_join_small(rows, totals, "source", "gaps").filter(
-        "size > 0 AND ((gap > 0 AND copies < most) OR (gap < 0 AND copies > 0))"
+    def close(sizes: pd.DataFrame) -> pd.DataFrame:
+        sizes = sizes.sort_values("size", ascending=False)
+        left, take = abs(float(sizes["gap"].iloc[0])), []
+        for size, n in zip(sizes["size"].tolist(), sizes["n"].tolist()):
+            take.append(min(n, int(left // size)))
+            left -= take[-1] * size
+        if take[-1] < n and 2 * left > size:
+            take[-1] += 1
+        change = 1 if sizes["gap"].iloc[0] > 0 else -1
+        return pd.DataFrame({"class": sizes["class"], "n": sizes["n"], "take": take, "change": change}).query("take > 0")
+
+    gaps = rows.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
+    free = left_join_small(rows, gaps, "source", "gaps").filter("size > 0 AND ((gap > 0 AND copies < most) OR (gap < 0 AND copies > 0))")
+    free = free.withColumn("class", F.xxhash64("source", "size"))
+    sizes = free.groupBy("source", "size", "class").agg(F.first("gap").alias("gap"), F.count("row").alias("n"))
+    plan = sizes.groupBy("source").applyInPandas(close, "class long, n long, take long, change long")
+    chosen = left_join_small(free.select("row", "class", "order"), plan, "class", "plan").filter("take IS NOT NULL")
+    chosen = stored(chosen.withColumn("slot", F.xxhash64("class", F.shiftrightunsigned("order", 48))), "free")
+
+    # Where only some documents of a size change, all of the lower slots do, and the first ones of the slot at the edge.
+    some = chosen.filter("take < n")
+    slots = some.groupBy("class", "slot").agg(F.first(F.shiftrightunsigned("order", 48)).alias("at"), F.count("row").alias("held"))
+    until = F.sum("held").over(Window.partitionBy("class").orderBy("at"))
+    slots = slots.select("slot", until.alias("until"), "held")
+    placed = left_join_small(some, slots, "slot", "slots").filter("until - held < take")
+    edge = placed.filter("until > take").withColumn("place", F.row_number().over(Window.partitionBy("class").orderBy("order", "row")))
+    parts = chosen.filter("take = n"), placed.filter("until <= take"), edge.filter("place <= take - (until - held)")
+    return parts[0].select("row", "change").unionByName(parts[1].select("row", "change")).unionByName(parts[2].select("row", "change"))
+
+
+def _mixed(sized: DataFrame, weights: list[float], share: float, cap: float) -> DataFrame:
+    """``sized`` (row, doc_id, source, size) with source_size, target, copies and taken."""
+    found = balance(sized, source_targets(sized, weights, share, cap), cap)
+    keyed = sized.withColumn("order", F.xxhash64("doc_id", "source", "size"))
+    # Rows that share their doc_id and size, or have no doc_id, are rounded each by itself.
+    repeated = keyed.groupBy("order").agg(F.count("row").alias("uses")).filter("uses > 1")
+    keyed = left_join_small(keyed, repeated, "order", "repeated")
+    keyed = keyed.withColumn("order", F.when(F.col("uses") > 1, F.xxhash64("order", "row")).otherwise(F.col("order")))
+    place = F.col("order").bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
+    most = F.lit(int(cap)).cast("long")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.least(most, F.floor(_rate(F.col("size"), F.col("k"), cap) + place)))
+    rows = left_join_small(keyed, found, "source", "multipliers").select(
+        "row", "doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"), "order", most.alias("most")
+    )
+    rows = stored(rows, "rounded")
+    final = F.col("copies") + F.coalesce("change", F.lit(0))
+    return rows.join(_changes(rows), "row", "left").select(
+        "row", "doc_id", "source", "size", "source_size", "target", final.alias("copies"), (final * F.col("size")).alias("taken")
     )
-    spare = Window.partitionBy("source", F.floor(F.log2("size"))).orderBy("order", key)
-    chosen = free.withColumn("place", F.row_number().over(spare)).filter(F.col("place") <= _SPARE)
-    return chosen.select("source", key, "size", "gap", "order").groupBy("source").applyInPandas(close, f"{key} long, change long")
 
 
 def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, cap: float = 2.0) -> DataFrame:
@@ -115,24 +149,19 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, cap:
     The mix has ``share`` times the words of ``docs``, divided among the sources by ``weights`` (see
     ``source_targets``).  Returns doc_id, source, size (words), source_size, target (words of the
     source), copies (at most ``cap``, which is over 1) and taken (copies times size).  Null and empty
-    texts have no words; the mix takes them once.  Equal input gives equal copies.  Other columns are
-    ignored.
+    texts have no words; the mix takes them once.  Equal input gives equal copies; among rows that
+    repeat a doc_id, or have none, they also depend on the order of the rows.  Other columns are ignored.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row")), "sizes")
-    found = balance(sized, source_targets(sized, weights, share, cap), cap)
-    order = F.xxhash64("doc_id", "source", "size")
-    place = order.bitwiseAND(F.lit((1 << 52) - 1)) / float(1 << 52)
-    most = F.lit(int(cap)).cast("long")
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.least(most, F.floor(_rate(F.col("size"), F.col("k"), cap) + place)))
-    rows = left_join_small(sized, found, "source", "multipliers").select(
-        "row", "doc_id", "source", "size", "source_size", "target", copies.cast("long").alias("copies"), order.alias("order"), most.alias("most")
-    )
-    rows = stored(rows, "rounded")
-    changes = _changes(rows, "row")
-    final = F.col("copies") + F.coalesce("change", F.lit(0))
-    return rows.join(changes, "row", "left").select(
-        "doc_id", "source", "size", "source_size", "target", final.alias("copies"), (final * F.col("size")).alias("taken")
-    )
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.monotonically_increasing_id().alias("row"))
+    return _mixed(stored(sized, "sizes"), weights, share, cap).drop("row")
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.0, cap: float = 2.0) -> DataFrame:
+    """The rows of ``docs``, each as often as ``mix_sources`` takes it."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    sized = stored(rows.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.col("_row").alias("row")), "sizes")
+    times = _mixed(sized, weights, share, cap).select(F.col("row").alias("_row"), F.col("copies").alias("_copies")).filter("_copies > 0")
+    return rows.join(times, "_row").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

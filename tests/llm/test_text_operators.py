@@ -139,6 +139,17 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sum({r[3]: r[4] for r in first}.values()) == pytest.approx(1.5 * sum(r[2] for r in first))
 
 
+def test_mix_makes_up_for_a_long_document(spark):
+    """Thousands of short documents, some without an id, close the gap that rounding one long document leaves."""
+    rows = [(0, "w " * 100_000, "a")] + [(i if i % 2 else None, "w " * 10, "a") for i in range(1, 20_001)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    total = source_mix.mix_sources(df, [1], 1.15).agg(F.sum("taken"), F.first("target")).first()
+    assert total[0] == pytest.approx(total[1], abs=10)
+    again = source_mix.mixed_documents(df, [1], 1.15)
+    assert again.columns == df.columns
+    assert again.agg(F.sum(source_mix.word_count(F.col("text")))).first()[0] == pytest.approx(total[1], abs=10)
+
+
 def test_quality_separates_held_out_labels(spark, sf001):
     docs, labels = read_corpus(spark, sf001, "documents"), read_corpus(spark, sf001, "labels")
     trained = labels.filter("doc_id % 2 = 0")
