@@ -155,3 +155,24 @@ def ordered_previous(
         *df.columns,
         *[F.when(first, F.col("_oprev")[c]).otherwise(F.col(f"_l_{c}")).alias(f"{prefix}{c}") for c in carried],
     )
+
+
+def value_covering(df: DataFrame, keys: list[str], value: str, percent: int) -> DataFrame:
+    """``keys`` and ``value``: per key, the smallest value that at least ``percent`` % of its values do not exceed.
+
+    This is exact at any size.  Equal values are counted before they are ordered; of the ordered counts,
+    only the one partition per key that holds the sought place is looked through.  NULL values do not
+    count, and a key without others has no row.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(F.struct(*keys).alias("_key"), value).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = counts.repartitionByRange("_key", value).withColumn("_b", F.spark_partition_id())
+    rows = write_and_reload(ordered, new_output_dir(df.sparkSession, "ordered"))
+    parts = rows.groupBy("_key", "_b").agg(F.sum("_n").alias("_in"))
+    upto = F.sum("_in").over(Window.partitionBy("_key").orderBy("_b"))
+    total = F.sum("_in").over(Window.partitionBy("_key"))
+    # The place sought among the values of the partition; above _in if it lies in a later one, below 1 if in an earlier one.
+    places = parts.select("_key", "_b", "_in", (F.call_function("div", total * percent + 99, F.lit(100)) - upto + F.col("_in")).alias("_place"))
+    near = rows.join(places.filter("_place BETWEEN 1 AND _in").drop("_in"), ["_key", "_b"])
+    covered = F.sum("_n").over(Window.partitionBy("_key").orderBy(value))
+    found = near.withColumn("_covered", covered).filter("_covered >= _place")
+    return found.groupBy("_key").agg(F.min(value).alias(value)).select("_key.*", value)

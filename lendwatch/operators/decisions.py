@@ -193,25 +193,17 @@ def status_changes_from_analyses(ana: DataFrame) -> DataFrame:
     )
 
 
-def set_status(prop: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def set_status(prop: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply keyed status changes; the latest change per id wins, no other column changes.
 
-    Returns ``(new proposals state, report)`` where the report has
-    ``proposal_id, old_status, status, changed`` for every proposal.  The
-    latest change is picked with ``max_by``, a combinable aggregate, so a
+    Returns the new proposals state with the status before it in ``old_status``.
+    The latest change is picked with ``max_by``, a combinable aggregate, so a
     proposal with very many changes costs one partial row per task.
     """
     latest = changes.groupBy("proposal_id").agg(F.max_by("status", "seq").alias("_new_status"))
     j = prop.join(latest, "proposal_id", "left")
-    new_status = F.coalesce(F.col("_new_status"), F.col("status"))
-    state = conformed(j.withColumn("status", new_status), schemas.CREDIT_PROPOSALS)
-    report = j.select(
-        "proposal_id",
-        F.col("status").alias("old_status"),
-        new_status.alias("status"),
-        (~new_status.eqNullSafe(F.col("status"))).alias("changed"),
-    )
-    return state, report
+    state = j.withColumns({"old_status": F.col("status"), "status": F.coalesce("_new_status", "status")})
+    return state.select(*_cols(schemas.CREDIT_PROPOSALS), "old_status")
 
 
 def backfill_analyses(prop: DataFrame, as_of) -> DataFrame:
@@ -242,7 +234,7 @@ def create_proposals(requests: DataFrame, existing: DataFrame, as_of) -> DataFra
     Requests carry ``source_id`` (their own reference), ``customer_id``,
     ``requested_amount``, ``installment_count``, ``proposal_type`` and a
     ``created_at`` that orders them (ties by ``source_id``).  The interest rate
-    is left NULL.
+    is that of the request, or NULL if requests carry none.
     """
     numbered = assign_ids(requests, existing, "proposal_id", "created_at", ["source_id"])
     now = ts_lit(as_of)
@@ -253,7 +245,7 @@ def create_proposals(requests: DataFrame, existing: DataFrame, as_of) -> DataFra
         "requested_amount",
         "installment_count",
         "proposal_type",
-        F.lit(None).cast("decimal(5,2)").alias("interest_rate"),
+        (F.col("interest_rate") if "interest_rate" in requests.columns else F.lit(None)).cast("decimal(5,2)").alias("interest_rate"),
         F.lit(PENDING).alias("status"),
         now.alias("created_at"),
         now.alias("updated_at"),

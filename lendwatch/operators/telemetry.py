@@ -190,35 +190,32 @@ def _tag(comment: Column, key: str) -> Column:
 
 
 def trace_tags(batch_text: str | Column) -> dict[str, Column]:
-    """Trace tags of a statement batch's leading comment, and the batch without it."""
+    """Trace tags of a statement batch's leading comment, and the batch without it.
+
+    A ``traceparent`` tag gives both ids in place of the tags of their own.
+    """
     text = X.col(batch_text)
     has = text.rlike(_COMMENT)
     comment = F.when(has, F.regexp_extract(text, _COMMENT, 1))
     rest = F.regexp_extract(text, _COMMENT, 2)
     parent = F.split(_tag(comment, "traceparent"), "-")
+    traced = parent.isNotNull()
     return {
         "db_service": _tag(comment, "dddbs"),
         "environment": _tag(comment, "dde"),
         "service": _tag(comment, "ddps"),
         "version": _tag(comment, "ddpv"),
-        "trace_id": F.coalesce(_tag(comment, "ddtid"), F.get(parent, 1)),
-        "span_id": F.coalesce(_tag(comment, "ddsid"), F.get(parent, 2)),
+        "trace_id": F.when(traced, F.get(parent, 1)).otherwise(_tag(comment, "ddtid")),
+        "span_id": F.when(traced, F.get(parent, 2)).otherwise(_tag(comment, "ddsid")),
         "statement": F.when(has, F.regexp_replace(rest, r"^\s+", "")).otherwise(text),
     }
 
 
-def correlate_traces(stats: DataFrame, spans: DataFrame | None = None) -> DataFrame:
-    """One row per distinct batch text with its trace tags and the statement without the comment.
-
-    With ``spans`` (``trace_id``, ``span_id`` plus span columns) each
-    statement is left-joined to its application span; untagged statements stay.
-    """
+def correlate_traces(stats: DataFrame) -> DataFrame:
+    """One row per distinct batch text with its trace tags and the statement without the comment."""
     batches = stats.select("batch_text").distinct()
     tags = trace_tags("batch_text")
-    out = batches.select("batch_text", *[v.alias(k) for k, v in tags.items()])
-    if spans is not None:
-        out = out.join(spans, ["trace_id", "span_id"], "left")
-    return out
+    return batches.select("batch_text", *[v.alias(k) for k, v in tags.items()])
 
 
 # ---------------------------------------------------------------- sessions and requests
@@ -312,8 +309,8 @@ def blocking_chains(sessions: DataFrame) -> DataFrame:
     once: after round k every unfinished session points 2^k steps ahead.  A
     path without a repeat has at most as many steps as the snapshot has
     edges, so ``ceil(log2(max edges)) + 1`` rounds settle every session; the
-    ones still unfinished lead into a cycle.  Each round is checkpointed to
-    keep the plan small.
+    ones still unfinished lead into a cycle.  Each round moves and checkpoints
+    only the unfinished sessions, and the rounds end when there are none.
     """
     from lendwatch.sources.tables import shared_dir
 
@@ -324,34 +321,39 @@ def blocking_chains(sessions: DataFrame) -> DataFrame:
         .dropDuplicates([*SNAP, "session_id"])
     )
     max_edges = edges.groupBy(*SNAP).count().agg(F.max("count")).first()[0] or 0
-    rounds = max(1, int(max_edges).bit_length() + 1)
 
     has_edge = edges.select(*SNAP, F.col("session_id").alias("target"), F.lit(True).alias("_target_blocked"))
-    jump = (
+    start = (
         edges.select(*SNAP, "session_id", "blocker_id", F.col("blocker_id").alias("target"), F.lit(1).alias("steps"))
         .join(has_edge, [*SNAP, "target"], "left")
         .select(*SNAP, "session_id", "blocker_id", "target", "steps", F.col("_target_blocked").isNull().alias("done"))
+        .checkpoint()
     )
-    jump = jump.checkpoint()
-    for _ in range(rounds):
-        ahead = jump.select(
+    settled, moving = start.filter("done"), start.filter("NOT done")
+    for _ in range(int(max_edges).bit_length() + 1):
+        if moving.isEmpty():
+            break
+        ahead = settled.unionByName(moving).select(
             *SNAP,
             F.col("session_id").alias("target"),
             F.col("target").alias("_t2"),
             F.col("steps").alias("_s2"),
             F.col("done").alias("_d2"),
         )
-        j = jump.join(ahead, [*SNAP, "target"], "left")
-        move = ~F.col("done") & F.col("_t2").isNotNull()
-        jump = j.select(
-            *SNAP,
-            "session_id",
-            "blocker_id",
-            F.when(move, F.col("_t2")).otherwise(F.col("target")).alias("target"),
-            F.when(move, F.col("steps") + F.col("_s2")).otherwise(F.col("steps")).alias("steps"),
-            F.when(move, F.col("_d2")).otherwise(F.col("done")).alias("done"),
-        ).checkpoint()
-    return jump.select(
+        moved = (
+            moving.join(ahead, [*SNAP, "target"])
+            .select(
+                *SNAP,
+                "session_id",
+                "blocker_id",
+                F.col("_t2").alias("target"),
+                (F.col("steps") + F.col("_s2")).alias("steps"),
+                F.col("_d2").alias("done"),
+            )
+            .checkpoint()
+        )
+        settled, moving = settled.unionByName(moved.filter("done")), moved.filter("NOT done")
+    return settled.unionByName(moving).select(
         *SNAP,
         "session_id",
         "blocker_id",
@@ -532,177 +534,6 @@ def table_sizes(pg_tables: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- diagnostics over further snapshot tables
-# These take snapshot tables that the standard extracts do not carry (index usage,
-# missing-index suggestions, buffer descriptors, PostgreSQL activity and statement
-# statistics, lock lists); each keeps the ``instance, snapshot_ts`` scope.
-
-def statement_profile(pg_statements: DataFrame, n: int = 20, chars: int = 100) -> DataFrame:
-    """PostgreSQL statements by total time: calls, total, mean and stddev ms, rows, cache hit %.
-
-    The hit percentage is NULL for a statement that touched no blocks.
-    """
-    blocks = F.col("shared_blks_hit") + F.col("shared_blks_read")
-    top = X.top_n_per_group(pg_statements, SNAP, [F.col("total_exec_time").desc(), F.col("query").asc()], n)
-    return top.select(
-        *SNAP,
-        F.col("rank").cast("int"),
-        "calls",
-        F.round(F.col("total_exec_time").cast("decimal(38,6)"), 2).alias("total_ms"),
-        F.round(F.col("mean_exec_time").cast("decimal(38,6)"), 2).alias("avg_ms"),
-        F.round(F.col("stddev_exec_time").cast("decimal(38,6)"), 2).alias("stddev_ms"),
-        "rows",
-        X.rounded_pct("shared_blks_hit", blocks, "decimal(7,2)").alias("cache_hit_pct"),
-        F.left("query", F.lit(chars)).alias("query"),
-    )
-
-
-def blocked_sessions(locks: DataFrame, waiting: DataFrame) -> DataFrame:
-    """Locks joined to the waiting tasks that wait on them, where a blocker is known."""
-    w = waiting.filter(F.col("blocking_session_id").isNotNull()).select(
-        *SNAP, F.col("resource_address").alias("lock_owner_address"), "blocking_session_id"
-    )
-    return locks.join(w, [*SNAP, "lock_owner_address"], "inner").select(
-        *SNAP,
-        "resource_type",
-        F.col("request_session_id").alias("blocked_session"),
-        F.col("blocking_session_id").alias("blocking_session"),
-        "resource_description",
-        "request_mode",
-        "request_status",
-    )
-
-
-def active_backends(pg_activity: DataFrame, lock_waits_only: bool = False) -> DataFrame:
-    """Non-idle PostgreSQL backends other than the collector, oldest query first.
-
-    A NULL state drops out.  ``duration_sec`` is the snapshot time minus the
-    query start.  ``lock_waits_only`` keeps backends waiting on a ``Lock``.
-    """
-    a = pg_activity.filter((F.col("state") != "idle") & ~F.col("is_collector"))
-    if lock_waits_only:
-        a = a.filter(F.col("wait_event_type") == "Lock")
-    return a.select(
-        *SNAP,
-        "pid",
-        "usename",
-        "blocked_by",
-        "wait_event_type",
-        "wait_event",
-        "state",
-        F.left("query", F.lit(80)).alias("query"),
-        (F.timestamp_diff("MICROSECOND", F.col("query_start"), F.col("snapshot_ts")) / F.lit(1_000_000.0)).alias("duration_sec"),
-        "query_start",
-    )
-
-
-def buffer_pool_usage(pages: DataFrame, databases: DataFrame) -> DataFrame:
-    """Cached pages × 8 KB per database; a database without a name is ``ResourceDB``."""
-    per_db = pages.groupBy(*SNAP, "database_id").agg((F.count(F.lit(1)) * 8).cast("bigint").alias("buffer_pool_kb"))
-    return per_db.join(databases.select(*SNAP, "database_id", "db_name"), [*SNAP, "database_id"], "left").select(
-        *SNAP, F.coalesce("db_name", F.lit("ResourceDB")).alias("db_name"), "buffer_pool_kb"
-    )
-
-
-def _missing_index_rows(groups: DataFrame, group_stats: DataFrame, details: DataFrame) -> DataFrame:
-    g = groups.join(
-        group_stats.withColumnRenamed("group_handle", "index_group_handle"), [*SNAP, "index_group_handle"], "inner"
-    )
-    return g.join(details, [*SNAP, "index_handle"], "inner")
-
-
-def missing_index_ranking(groups: DataFrame, group_stats: DataFrame, details: DataFrame, database_id: int | None = None) -> DataFrame:
-    """Missing-index suggestions scored by cost × impact × (seeks + scans), highest first.
-
-    The suggested name is ``CREATE INDEX IX_<table>_<equality columns>`` with
-    ``', '`` turned into ``_`` and ``[`` removed (``]`` is kept, as in the
-    source report; it is only a label).
-    """
-    j = _missing_index_rows(groups, group_stats, details)
-    if database_id is not None:
-        j = j.filter(F.col("database_id") == database_id)
-    name = F.concat(
-        F.lit("CREATE INDEX IX_"),
-        F.col("table_name"),
-        F.lit("_"),
-        F.replace(F.replace(F.coalesce("equality_columns", F.lit("")), F.lit(", "), F.lit("_")), F.lit("["), F.lit("")),
-    )
-    score = F.col("avg_total_user_cost") * F.col("avg_user_impact") * (F.col("user_seeks") + F.col("user_scans"))
-    return j.select(
-        *SNAP,
-        score.alias("improvement_measure"),
-        name.alias("index_name"),
-        "equality_columns",
-        "inequality_columns",
-        "included_columns",
-        "user_seeks",
-        "user_scans",
-        "avg_total_user_cost",
-        "avg_user_impact",
-    )
-
-
-def missing_index_metrics(groups: DataFrame, group_stats: DataFrame, details: DataFrame, n: int = 10) -> DataFrame:
-    """Top ``n`` suggestions with positive impact across databases, as the collector exports them."""
-    j = _missing_index_rows(groups, group_stats, details).filter(F.col("avg_user_impact") > 0)
-    top = X.top_n_per_group(j, SNAP, [F.col("avg_user_impact").desc(), F.col("index_handle").asc()], n)
-    return top.select(
-        *SNAP,
-        F.col("rank").cast("int"),
-        F.coalesce("db_name", F.lit("unknown")).alias("db_name"),
-        F.coalesce("table_name", F.lit("unknown")).alias("table_name"),
-        F.col("avg_user_impact").cast("bigint").alias("avg_user_impact"),
-        F.col("user_seeks").cast("bigint").alias("user_seeks"),
-    )
-
-
-def unused_indexes(indexes: DataFrame, usage: DataFrame) -> DataFrame:
-    """Non-heap user-table indexes never sought, scanned or looked up; most updated first."""
-    j = indexes.filter(F.col("is_user_table") & (F.col("type_desc") != "HEAP")).join(
-        usage, [*SNAP, "object_id", "index_id"], "left"
-    )
-    unused = (
-        (F.coalesce("user_seeks", F.lit(0)) == 0)
-        & (F.coalesce("user_scans", F.lit(0)) == 0)
-        & (F.coalesce("user_lookups", F.lit(0)) == 0)
-    )
-    return j.filter(unused).select(
-        *SNAP,
-        "table_name",
-        F.col("name").alias("index_name"),
-        "type_desc",
-        "user_seeks",
-        "user_scans",
-        "user_lookups",
-        "user_updates",
-    )
-
-
-def unscanned_indexes(pg_indexes: DataFrame) -> DataFrame:
-    """PostgreSQL indexes never scanned, other than primary keys, with readable size."""
-    return pg_indexes.filter((F.col("idx_scan") == 0) & ~F.col("indexrelname").contains("pkey")).select(
-        *SNAP,
-        F.concat("schemaname", F.lit("."), "relname").alias("table_name"),
-        F.col("indexrelname").alias("index_name"),
-        F.col("idx_scan").alias("scans"),
-        X.readable_size("index_bytes").alias("size"),
-        "index_bytes",
-    )
-
-
-def fragmented_indexes(physical: DataFrame, indexes: DataFrame, min_pct: float = 10, min_pages: int = 1000) -> DataFrame:
-    """Indexes fragmented above ``min_pct`` percent with more than ``min_pages`` pages."""
-    p = physical.filter((F.col("avg_fragmentation_in_percent") > min_pct) & (F.col("page_count") > min_pages))
-    return p.join(indexes.select(*SNAP, "object_id", "index_id", "table_name", "name"), [*SNAP, "object_id", "index_id"], "inner").select(
-        *SNAP,
-        "table_name",
-        F.col("name").alias("index_name"),
-        "index_type_desc",
-        "avg_fragmentation_in_percent",
-        "page_count",
-    )
-
-
 # ---------------------------------------------------------------- interval deltas and summaries
 def counter_deltas(
     df: DataFrame,

@@ -123,8 +123,8 @@ def _tag_sql(key: str) -> str:
 CORRELATE_TRACES_SQL = f"""
 SELECT batch_text, {_tag_sql('dddbs')} AS db_service, {_tag_sql('dde')} AS environment, {_tag_sql('ddps')} AS service,
        {_tag_sql('ddpv')} AS version,
-       COALESCE({_tag_sql('ddtid')}, split_part({_tag_sql('traceparent')}, '-', 2)) AS trace_id,
-       COALESCE({_tag_sql('ddsid')}, split_part({_tag_sql('traceparent')}, '-', 3)) AS span_id,
+       COALESCE(split_part({_tag_sql('traceparent')}, '-', 2), {_tag_sql('ddtid')}) AS trace_id,
+       COALESCE(split_part({_tag_sql('traceparent')}, '-', 3), {_tag_sql('ddsid')}) AS span_id,
        CASE WHEN c IS NULL THEN batch_text ELSE regexp_replace(rest, '^\\s+', '') END AS statement
 FROM (
   SELECT batch_text,

@@ -221,6 +221,145 @@ METRIC_SAMPLES = _struct(
     ("value", T.DoubleType()),
 )
 
+def _entries(*fields: tuple[str, T.DataType]) -> T.ArrayType:
+    """A list of entries that one snapshot holds."""
+    return T.ArrayType(_struct(*fields))
+
+
+_TEXT, _LONG, _REAL = T.StringType(), T.LongType(), T.DoubleType()
+
+PG_SNAPSHOTS = _struct(
+    *_SNAPSHOT,
+    (
+        "pg_statements",
+        _entries(
+            ("queryid", _LONG),
+            ("query", _TEXT),
+            ("calls", _LONG),
+            ("rows", _LONG),
+            ("total_exec_time", _REAL),
+            ("mean_exec_time", _REAL),
+            ("stddev_exec_time", _REAL),
+            ("shared_blks_hit", _LONG),
+            ("shared_blks_read", _LONG),
+        ),
+    ),
+    (
+        "pg_activity",
+        _entries(
+            ("pid", _LONG),
+            ("datname", _TEXT),
+            ("usename", _TEXT),
+            ("state", _TEXT),
+            ("wait_event_type", _TEXT),
+            ("wait_event", _TEXT),
+            ("query", _TEXT),
+            ("query_start", _TS),
+            ("blocked_by", T.ArrayType(_LONG)),
+            ("is_collector", T.BooleanType()),
+        ),
+    ),
+    (
+        "pg_indexes",
+        _entries(("schemaname", _TEXT), ("relname", _TEXT), ("indexrelname", _TEXT), ("idx_scan", _LONG), ("index_bytes", _LONG)),
+    ),
+)
+
+MSSQL_SNAPSHOTS = _struct(
+    *_SNAPSHOT,
+    (
+        "index_catalog",
+        _entries(
+            ("object_id", _LONG),
+            ("index_id", _LONG),
+            ("table_name", _TEXT),
+            ("index_name", _TEXT),
+            ("type_desc", _TEXT),
+            ("is_user_table", T.BooleanType()),
+        ),
+    ),
+    (
+        "index_usage",
+        _entries(
+            ("object_id", _LONG),
+            ("index_id", _LONG),
+            ("user_seeks", _LONG),
+            ("user_scans", _LONG),
+            ("user_lookups", _LONG),
+            ("user_updates", _LONG),
+        ),
+    ),
+    (
+        "index_physical",
+        _entries(
+            ("object_id", _LONG),
+            ("index_id", _LONG),
+            ("partition_number", _LONG),
+            ("index_type_desc", _TEXT),
+            ("avg_fragmentation_in_percent", _REAL),
+            ("page_count", _LONG),
+        ),
+    ),
+    ("missing_index_groups", _entries(("index_group_handle", _LONG), ("index_handle", _LONG))),
+    (
+        "missing_index_group_stats",
+        _entries(
+            ("group_handle", _LONG),
+            ("user_seeks", _LONG),
+            ("user_scans", _LONG),
+            ("avg_total_user_cost", _REAL),
+            ("avg_user_impact", _REAL),
+        ),
+    ),
+    (
+        "missing_index_details",
+        _entries(
+            ("index_handle", _LONG),
+            ("database_id", _LONG),
+            ("db_name", _TEXT),
+            ("table_name", _TEXT),
+            ("equality_columns", _TEXT),
+            ("inequality_columns", _TEXT),
+            ("included_columns", _TEXT),
+        ),
+    ),
+    ("databases", _entries(("database_id", _LONG), ("db_name", _TEXT))),
+    ("buffer_pages", _entries(("database_id", _LONG), ("file_id", _LONG), ("page_id", _LONG))),
+    (
+        "locks",
+        _entries(
+            ("lock_owner_address", _TEXT),
+            ("request_session_id", _LONG),
+            ("resource_type", _TEXT),
+            ("resource_description", _TEXT),
+            ("request_mode", _TEXT),
+            ("request_status", _TEXT),
+        ),
+    ),
+    (
+        "waiting_tasks",
+        _entries(
+            ("waiting_task_address", _TEXT),
+            ("session_id", _LONG),
+            ("wait_type", _TEXT),
+            ("resource_address", _TEXT),
+            ("blocking_session_id", _LONG),
+        ),
+    ),
+)
+
+QUERY_SAMPLES = _struct(
+    ("sample_id", _LONG),
+    ("instance", _TEXT),
+    ("sample_ts", _TS),
+    ("statement", _TEXT),
+    ("duration_ms", _REAL),
+    ("wait_type", _TEXT),
+    ("wait_ms", _REAL),
+)
+
+SPANS = _struct(("trace_id", _TEXT), ("span_id", _TEXT), ("service", _TEXT), ("resource", _TEXT), ("duration_ms", _REAL))
+
 #: Declared schema of every named table.
 TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
@@ -239,4 +378,8 @@ TABLES: dict[str, T.StructType] = {
     "perf_counters": PERF_COUNTERS,
     "pg_tables": PG_TABLES,
     "metric_samples": METRIC_SAMPLES,
+    "pg_snapshots": PG_SNAPSHOTS,
+    "mssql_snapshots": MSSQL_SNAPSHOTS,
+    "query_samples": QUERY_SAMPLES,
+    "spans": SPANS,
 }

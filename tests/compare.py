@@ -22,6 +22,10 @@ TABLES = [
     "perf_counters",
     "pg_tables",
     "metric_samples",
+    "pg_snapshots",
+    "mssql_snapshots",
+    "query_samples",
+    "spans",
 ]
 
 

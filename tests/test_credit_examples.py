@@ -55,6 +55,30 @@ def test_product_performance(proposals, analyses):
     assert got == sorted(want, key=str)
 
 
+def test_history_catalogue_and_filters(spark, customers, proposals):
+    assert rows(credit.customer_history(customers, proposals), "customer_id", "total_proposals", "approved_count", "last_proposal") == [
+        (1, 3, 2, T),
+        (2, 1, 0, T - dt.timedelta(days=40)),
+        (3, 0, 0, None),
+    ]
+    products = spark.createDataFrame([("PERSONAL",), ("HOME_EQUITY",), ("CREDIT_CARD",)], "product string")
+    assert rows(credit.catalog_performance(products, proposals), "product", "total", "approved", "approval_rate", "avg_requested", "avg_approved") == [
+        ("CREDIT_CARD", 0, 0, D("0.00"), None, None),
+        ("HOME_EQUITY", 1, 1, D("100.00"), 50000.0, 40000.0),
+        ("PERSONAL", 3, 1, D("33.33"), 45301 / 3, None),
+    ]
+    assert rows(credit.filter_proposals(proposals, 100), "proposal_id") == [(10,)]
+    assert rows(credit.filter_proposals(proposals, 99.99), "proposal_id") == [(10,), (11,)]
+
+
+def test_daily_and_hourly_volume_count_from_a_day_before(spark):
+    as_of = "2027-01-01 12:00:00"  # a day after T
+    at = [(T, 10), (T - dt.timedelta(microseconds=1), 99), (T + dt.timedelta(hours=11), 20), (T + dt.timedelta(days=2), 40), (None, 99)]
+    df = spark.createDataFrame([("PERSONAL", "PENDING", t, D(a)) for t, a in at], "proposal_type string, status string, created_at timestamp_ntz, requested_amount decimal(12,2)")
+    assert rows(credit.daily_report(df, as_of), "proposal_type", "status", "total", "avg_amount") == [("PERSONAL", "PENDING", 3, 70 / 3)]
+    assert rows(credit.hourly_volume(df, as_of), "hour", "total", "avg_amount") == [(12, 2, 25.0), (23, 1, 20.0)]
+
+
 def test_running_history(proposals):
     got = rows(credit.proposal_running_history(proposals.filter("customer_id = 1"), partitions=3), "proposal_id", "running_total", "rn")
     assert got == [(10, D("50100.00"), 3), (11, D("50100.00"), 2), (12, D("50301.00"), 1)]
