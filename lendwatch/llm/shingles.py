@@ -18,15 +18,15 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SLICE = 1 << 20
 
 
-def _byte_values() -> np.ndarray:
-    """A fixed random value per byte; 0 for white space; the same for a letter's two cases."""
+def byte_values(breaks: list[int]) -> np.ndarray:
+    """A fixed random value per byte; 0 for those of ``breaks``, which end a word; the same for a letter's two cases."""
     values = np.random.default_rng(20_240_607).integers(1, 1 << 63, 256, dtype=np.uint64)
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    values[[9, 10, 11, 12, 13, 32]] = 0
+    values[breaks] = 0
     return values
 
 
-_VALUE = _byte_values()
+_VALUE = byte_values([9, 10, 11, 12, 13, 32])
 _POWERS: dict[int, np.ndarray] = {}
 
 
@@ -46,9 +46,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _word_hashes(data: np.ndarray, doc_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, doc_starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start position and hash of each word in ``data``; no word runs across a document start."""
-    values = _VALUE[data]
+    values = table[data]
     inside = values != 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -62,7 +62,7 @@ def _word_hashes(data: np.ndarray, doc_starts: np.ndarray) -> tuple[np.ndarray,
     return starts, mix(sums * _powers(_BASE_INVERSE, len(data))[starts])
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+def _pieces(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> Iterator[tuple[int, int]]:
     """Byte ranges of about ``_SLICE`` bytes that begin and end between words."""
     at, end = int(offsets[0]), int(offsets[-1])
     while at < end:
@@ -74,14 +74,17 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         if document > at:
             stop = document
         else:
-            while stop < end and stop < offsets[np.searchsorted(offsets, stop, "right")] and _VALUE[data[stop]]:
+            while stop < end and stop < offsets[np.searchsorted(offsets, stop, "right")] and table[data[stop]]:
                 stop += 1
         yield at, stop
         at = stop
 
 
-def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and where each text's words begin and end."""
+def text_words(texts: pa.Array, table: np.ndarray = _VALUE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and where each text's words begin and end.
+
+    ``table`` (from ``byte_values``) says which bytes end a word; white space does if it is not given.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return np.empty(0, np.uint64), np.zeros(1, np.int64)
@@ -89,9 +92,9 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(raw_offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.empty(0, np.uint8)
     starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for at, stop in _pieces(data, offsets):
+    for at, stop in _pieces(data, offsets, table):
         low, high = np.searchsorted(offsets, [at, stop])
-        found, values = _word_hashes(data[at:stop], offsets[low:high] - at)
+        found, values = _word_hashes(data[at:stop], offsets[low:high] - at, table)
         starts.append(found + at)
         hashes.append(values)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
