@@ -243,8 +243,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             yield _records([(file, place, b"".join(x["block"] for x in pieces)) for file, place, pieces in rows])
 
     schema = "file string, place long, fields map<string,string>, block binary"
-    rows = stored(parts.mapInArrow(read, schema + ", piece long"), "records")
-    cut = rows.filter("piece IS NOT NULL").groupBy("file", "place").agg(F.sort_array(F.collect_list(F.struct("piece", "block"))).alias("pieces"))
+    # Whole records go on as they are read; only the pieces of cut ones are written.
+    rows = parts.mapInArrow(read, schema + ", piece long")
+    cut = stored(rows.filter("piece IS NOT NULL"), "pieces").groupBy("file", "place").agg(F.sort_array(F.collect_list(F.struct("piece", "block"))).alias("pieces"))
     return rows.filter("piece IS NULL").drop("piece").unionByName(cut.mapInArrow(join_up, schema))
 
 
