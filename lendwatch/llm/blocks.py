@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,16 @@ from pyspark.sql import functions as F
 Search = Callable[[pa.ChunkedArray, pa.ChunkedArray, pa.ChunkedArray, pa.ChunkedArray], dict]
 
 
+def _one_per_id(table: pa.Table) -> pa.Table:
+    _, first = np.unique(table["id"].to_numpy(), return_index=True)
+    return table if len(first) == table.num_rows else table.take(pa.array(first))
+
+
 def nearest_in_blocks(entries: DataFrame, queries: DataFrame, search: Search, k: int, entry_rows: int, query_rows: int) -> DataFrame:
     """(query_id long, rank int, vec_id long, score double) from ``entries`` and ``queries`` (id, payload).
 
-    ``search`` gives each query's ``k`` best of a block by smallest score, then smallest id.
+    ``search`` gives each query's ``k`` best of a block by smallest score, then smallest id.  Rows that
+    repeat an id count once; they lie in the same block.
     """
     deal = F.xxhash64("id")
     parts = max(1, -(-entries.count() // entry_rows))
@@ -34,6 +41,7 @@ def nearest_in_blocks(entries: DataFrame, queries: DataFrame, search: Search, k:
         empty = {"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())}
         if not left.num_rows or not right.num_rows:
             return pa.table(empty)
+        left, right = _one_per_id(left), _one_per_id(right)
         return pa.table(search(left["id"], left["payload"], right["id"], right["payload"]))
 
     pairs = spread(entries, "part", parts, "turn", turns).groupBy("part", "turn").cogroup(

@@ -9,6 +9,7 @@ distance.  The centroids are fitted on a sample of bounded size; every entry is
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_centroids(sample: np.ndarray, count: int) -> np.ndarray:
     """k-means centroids of the rows of ``sample``; at most one per row."""
     centroids = sample[:count].copy()
+    if not len(sample):
+        return centroids
     for _ in range(_FIT_STEPS):
         own = _squares(sample, centroids).argmin(1)
         sums = np.zeros_like(centroids)
@@ -92,12 +95,13 @@ def approximate_neighbours(
     """About the ``k`` nearest entries of each query: query_id, rank (from 1), vec_id, score.
 
     Both inputs have id and payload, a vector of doubles; the score is the Euclidean distance.  Each
-    query ranks at least ``share`` of the entries, and ``4 * k`` of each block.  Vectors that are not as
-    long as the first of the sample take no part, nor does an entry with the query's own id.  The
-    centroids come from the ``sample_rows`` entries with the smallest hashes.
+    query ranks at least ``share`` of the entries, and ``4 * k`` of each block.  Vectors of another
+    length than most of the sample take no part, nor does an entry with the query's own id.  Rows that
+    repeat an id count once, and no entries give no rows.  The centroids come from the ``sample_rows``
+    entries with the smallest hashes.
     """
     sample = entries.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("payload").toPandas()["payload"]
-    size = len(sample.iloc[0]) if len(sample) else 0
+    size = max(Counter(map(len, sample)).items(), key=lambda x: x[::-1])[0] if len(sample) else 0
     rows = np.array([x for x in sample if len(x) == size], np.float64).reshape(-1, max(1, size))
     half = (size + 1) // 2
     model = entries.sparkSession.sparkContext.broadcast((fit_centroids(rows[:, :half], centroids), fit_centroids(rows[:, half:], centroids)))

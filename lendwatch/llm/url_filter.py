@@ -1,10 +1,11 @@
 """Web pages judged by the rules for their address, else by the reputation of their host.
 
 Labelled pages give each host a number of bad outcomes.  Few outcomes say little, so a host's rate is
-drawn towards that of its registered domain (the last two labels of the name), which in turn is drawn
-towards that of its suffix (the last label), and that towards the rate of all pages.  At each level
-the beta prior's weight comes from the data: the less the rates differ beyond chance, the heavier the
-prior.  A host is blocked if its bad rate is above the limit even at the posterior's lower bound.
+drawn towards that of its registered domain, which in turn is drawn towards that of its public suffix,
+and that towards the rate of all pages.  At each level the beta prior's weight comes from the data: the
+less the rates differ beyond chance, the heavier the prior.  A host without outcomes is judged by its
+domain, else by its suffix, else by all pages.  It is blocked if the bad rate is above the limit even at
+the posterior's lower bound.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from lendwatch.llm.tables import left_join_small, read_corpus, stored
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
+#: Labels that end a public suffix together with the two letters of a country, as in co.uk.
+_SECOND_LEVEL = ["ac", "co", "com", "edu", "gob", "gov", "gv", "ne", "net", "or", "org"]
+
 #: (verdict, host, start of the path)
 Rule = tuple[str, str, str]
 
@@ -67,18 +71,32 @@ def _drawn(groups: DataFrame, key: str, parent: str | None, parents: DataFrame |
     return stored(rows.select(key, (weight * F.col("m") + F.col("bad")).alias("a"), (weight * (1 - F.col("m")) + F.col("n") - F.col("bad")).alias("b")), "reputation")
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, a, b): the beta posterior of each host's bad rate from ``outcomes`` (host, bad as 0 or 1)."""
-    parts = F.split("host", r"\.")
-    domain = F.when(F.size(parts) > 2, F.array_join(F.slice(parts, -2, 2), ".")).otherwise(F.col("host"))
+def _levels(host: str = "host") -> dict[str, Column]:
+    """The registered domain and the public suffix of a host."""
+    parts = F.split(host, r"\.")
+    country = (F.length(F.get(parts, F.size(parts) - 1)) == 2) & F.get(parts, F.size(parts) - 2).isin(_SECOND_LEVEL)
+    own = F.when(F.coalesce(country, F.lit(False)), 2).otherwise(1)
+    last = lambda n: F.array_join(F.slice(parts, F.greatest(F.size(parts) - n + 1, F.lit(1)), n), ".")
+    return {"domain": last(own + 1), "suffix": last(own)}
+
+
+def host_reputation(outcomes: DataFrame, asked: DataFrame) -> DataFrame:
+    """(host, a, b): the beta posterior of the bad rate of each host of ``asked`` from ``outcomes`` (host, bad as 0 or 1).
+
+    A host without outcomes has the posterior of its domain, else of its suffix, else of all pages.
+    """
     hosts = outcomes.filter("host <> '' AND bad IS NOT NULL").groupBy("host").agg(F.count("bad").alias("n"), F.sum("bad").alias("bad"))
-    hosts = stored(hosts.withColumns({"domain": domain, "suffix": F.element_at(parts, -1)}), "hosts")
+    hosts = stored(hosts.withColumns(_levels()), "hosts")
     n, bad = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = ((bad or 0) + 0.5) / ((n or 0) + 1)
     total = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     suffixes = _drawn(hosts.groupBy("suffix").agg(*total), "suffix", None, None, overall)
     domains = _drawn(hosts.groupBy("domain", "suffix").agg(*total), "domain", "suffix", suffixes, overall)
-    return _drawn(hosts, "host", "domain", domains, overall)
+    found = asked.select("host").distinct().withColumns(_levels())
+    for level, known in (("host", _drawn(hosts, "host", "domain", domains, overall)), ("domain", domains), ("suffix", suffixes)):
+        found = found.join(known.select(level, F.struct("a", "b").alias(f"_{level}")), level, "left")
+    everything = F.struct(F.lit((bad or 0) + 0.5).alias("a"), F.lit((n or 0) - (bad or 0) + 0.5).alias("b"))
+    return found.select("host", F.coalesce("_host", "_domain", "_suffix", everything).alias("p")).select("host", "p.a", "p.b")
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], limit: float = 0.5, deviations: float = 1.64) -> DataFrame:
@@ -86,10 +104,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], limit:
 
     The verdict is that of the longest rule that fits; else ``block`` if the host's bad rate less
     ``deviations`` posterior standard deviations is above ``limit``, else ``allow``.  ``outcomes`` are
-    labelled pages (url, bad as 0 or 1).  Hosts without outcomes are allowed, as are null urls and
-    those without ``://``, whose host and path are empty.  Other columns are ignored.
+    labelled pages (url, bad as 0 or 1).  Null urls and those without ``://`` are allowed; their host and
+    path are empty.  Repeated pages are judged alike, no pages give no rows, and other columns are ignored.
     """
-    known = host_reputation(outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad")))
+    asked = pages.select(host_of(F.col("url")).alias("host")).filter("host <> ''")
+    known = host_reputation(outcomes.select(host_of(F.col("url")).alias("host"), F.col("bad").cast("long").alias("bad")), asked)
     a, b = F.col("a"), F.col("b")
     rate = a / (a + b)
     bound = rate - deviations * F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))

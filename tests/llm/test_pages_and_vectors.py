@@ -39,7 +39,10 @@ def test_url_rules_and_reputation(spark):
     rules = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/")]
     urls = ["http://WWW.Example.com/en/1?q", "http://m.example.com/en/1", "http://m.example.com/fr/", "http://notexample.org", None, "no address", "x://bad.net/a#b", "x://new.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    outcomes = spark.createDataFrame([("x://bad.net/", 1)] * 40 + [("x://good.org/", 0)] * 40, "url string, bad int")
+    urls += ["x://new.bad.net/", "x://a.co.uk/", "x://new.b.co.uk/", "x://good.org/", "x://good.org/"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    known = {"x://bad.net/": (40, 0), "x://good.org/": (0, 40), "x://c.net": (0, 90), "x://a.co.uk/": (0, 40), "x://b.co.uk/": (40, 0), "x://good.com": (0, 90)}
+    outcomes = spark.createDataFrame([(u, b) for u, (n, m) in known.items() for b in [1] * n + [0] * m], "url string, bad int")
     got = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages, outcomes, rules).orderBy("page_id").collect()]
     assert got == [
         ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
@@ -50,7 +53,24 @@ def test_url_rules_and_reputation(spark):
         ("", "", None, "allow"),
         ("bad.net", "/a", None, "block"),
         ("new.net", "/", None, "allow"),
+        ("new.bad.net", "/", None, "block"),
+        ("a.co.uk", "/", None, "allow"),
+        ("new.b.co.uk", "/", None, "block"),
+        ("good.org", "/", None, "allow"),
+        ("good.org", "/", None, "allow"),
     ]
+    assert url_filter.judge_urls(pages.limit(0), outcomes.limit(0), rules).count() == 0
+    assert {r.verdict for r in url_filter.judge_urls(pages, outcomes.limit(0), []).collect()} == {"allow"}
+
+
+def test_searches_without_rows_and_with_odd_ones(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, x.tolist()) for i, x in enumerate(rng.normal(size=(60, 32)))] + [(100 + i, [1.0] * i) for i in range(1, 9)]
+    table = usable_vectors(spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>"))
+    found = multi_index.approximate_neighbours(table, table.filter("id = 0"), share=1.0).collect()
+    far = np.sqrt(((np.array([x for _, x in rows[:60]]) - rows[0][1]) ** 2).sum(1))
+    assert [r.vec_id for r in sorted(found, key=lambda r: r.rank)] == np.argsort(far)[1:11].tolist()
+    assert multi_index.approximate_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
 def test_searches_against_brute_force(spark):
