@@ -26,24 +26,30 @@ from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.shingles import mix
 from lendwatch.llm.tables import read_corpus, stored
 
-#: Bytes that decide whether a position is a mark; one in so many positions is.
-_GRAM, _SPACING = 16, 64
+#: Bytes that decide whether a position is a mark.
+_GRAM = 16
+#: Bits of their hash that must be 0: one position in 64 is a mark, or one in 8 where there is none for long.
+_RARE, _COMMON = 6, 3
 #: Bytes after a mark that are hashed to find those that may repeat.
 _SEED = 48
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64)
+_SMALL_VALUES = _VALUES.astype(np.uint32)
+#: Bits that hold how far before a mark its nearest passage begins, and its farthest, below the mark's place.
+_REACH_BITS = 16
+_REACH = (1 << _REACH_BITS) - 1
 #: Suffixes that a task sorts into one run, and those that one merge takes on average.
 _RUN_SUFFIXES, _MERGE_SUFFIXES = 100_000, 50_000
 
 
 # ---------------------------------------------------------------- marks
 def _rolled(data: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` (a power of two) bytes from each position."""
-    out, step = _VALUES[data], 1
+    """A 32-bit hash of the ``width`` (a power of two) bytes from each position."""
+    out, step = _SMALL_VALUES[data], 1
     while step < width:
-        out = out[:-step] + out[step:] * np.uint64(pow(_BASE, step, 1 << 64))
+        out = out[:-step] + out[step:] * np.uint32(pow(_BASE, step, 1 << 32))
         step *= 2
-    return mix(out)
+    return (out ^ (out >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
 
 
 def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -52,30 +58,40 @@ def _ranges(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
 
 
-def marks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The marks of a text, and how far before each the nearest and the farthest passage of ``length`` begin that it stands for.
+def _hits(data: np.ndarray, bits: int) -> np.ndarray:
+    """Positions whose hash begins with so many zero bits."""
+    found = []
+    for at in range(0, len(data) - _GRAM + 1, 1 << 20):
+        piece = _rolled(data[at : at + (1 << 20) + _GRAM - 1], _GRAM)
+        found.append(np.flatnonzero(piece < np.uint32(1 << (32 - bits))) + at)
+    return np.concatenate(found)
+
+
+def marks(data: np.ndarray, length: int) -> np.ndarray:
+    """The marks of a text: place, and how far before it the nearest and the farthest passage of ``length`` begin that it stands for.
 
-    A passage belongs to the first mark in it that leaves room for the seed.  Where none does, its beginning
-    is a mark of its own.
+    A passage belongs to the first rare mark in it that leaves room for the seed, else to the first common
+    one.  Where there is neither, as when one letter fills a text, its beginning is a mark of its own.
     """
-    none, reach, last = np.empty(0, np.int64), length - _SEED, len(data) - length
+    reach, last = length - _SEED, len(data) - length
     if last < 0:
-        return none, none, none
-    pieces = [none]
-    for at in range(0, len(data) - _GRAM + 1, 1 << 20):
-        piece = _rolled(data[at : at + (1 << 20) + _GRAM - 1], _GRAM)
-        pieces.append(np.flatnonzero(piece % np.uint64(_SPACING) == 0) + at)
-    usual = np.concatenate(pieces)
+        return np.empty(0, np.int64)
+    usual = _hits(data, _RARE)
     before = np.concatenate([[-1], usual])
     after = np.concatenate([usual, [len(data) + length]])
     own = _ranges(before + 1, np.minimum(after - reach - 1, last))
     farthest = np.minimum(usual - before[:-1] - 1, reach)
     nearest = np.maximum(usual - last, 0)
     some = nearest <= farthest
-    place = np.concatenate([usual[some], own])
-    order = np.argsort(place, kind="stable")
-    still = np.zeros(len(own), np.int64)
-    return place[order], np.concatenate([nearest[some], still])[order], np.concatenate([farthest[some], still])[order]
+    out = [(usual[some] << 2 * _REACH_BITS) + (farthest[some] << _REACH_BITS) + nearest[some]]
+    if len(own):
+        common = np.append(_hits(data, _COMMON), len(data) + length)
+        place = common[np.searchsorted(common, own)]
+        place = np.where(place - own > reach, own, place)
+        heads = np.flatnonzero(np.diff(place, prepend=-1))
+        tails = np.append(heads[1:], len(own)) - 1
+        out.append((place[heads] << 2 * _REACH_BITS) + ((place - own)[heads] << _REACH_BITS) + (place - own)[tails])
+    return np.concatenate(out)
 
 
 def _seeds(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -89,6 +105,15 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
 
 
+def _packed(data: bytes | pa.Buffer) -> bytes:
+    """``data`` as it travels between tasks: compressed, behind its size."""
+    return len(data).to_bytes(8) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+
+
 # ---------------------------------------------------------------- sorted runs
 def _shared(a: bytes, b: bytes, known: int) -> int:
     """How many bytes two strings share from their beginning, of which ``known`` are known."""
@@ -169,22 +194,34 @@ def repeated(shared: np.ndarray, lefts: list[bytes], nearest: np.ndarray, farthe
     The suffixes are in ascending order; shared is what each has in common with the one before, and lefts
     are the ``farthest`` bytes before them.  Two passages with the same offset are equal if their suffixes
     share the rest of the length and the bytes before them are equal.
+
+    Suffixes that agree in all of these bytes repeat at every offset.  Of each such kind only one goes on, for
+    the others to be compared with.
     """
     ends = np.cumsum(farthest)
     before = np.frombuffer(b"".join(lefts), np.uint8)
+    whole = np.array([hash(x) for x in lefts], np.int64).view(np.uint64)
+    kind = mix(whole + np.cumsum(shared < length).astype(np.uint64) * np.uint64(_BASE)) + farthest.astype(np.uint64)
+    _, live, which, times = np.unique(kind, return_index=True, return_inverse=True, return_counts=True)
+    same = np.flatnonzero(times[which] > 1)
+    settled = np.zeros(len(shared), bool)
+    settled[same] = True
+    found = [(np.repeat(same, np.maximum(farthest[same] - nearest[same] + 1, 0)), _ranges(nearest[same], farthest[same]))]
     left = np.zeros(len(shared), np.uint64)
-    live = np.arange(len(shared))
-    found: list[tuple[np.ndarray, np.ndarray]] = []
 
     def alike(rows: np.ndarray, common: int) -> np.ndarray:
         """Which rows share ``common`` bytes after the mark, and all that were read before it, with another."""
-        group = np.cumsum(shared < common).astype(np.uint64)[rows]
-        _, which, times = np.unique(mix(left[rows] + group * np.uint64(_BASE)), return_inverse=True, return_counts=True)
-        return times[which] > 1
+        keys = mix(left[rows] + np.cumsum(shared < common).astype(np.uint64)[rows] * np.uint64(_BASE))
+        order = np.argsort(keys)
+        equal = keys[order[1:]] == keys[order[:-1]]
+        out = np.zeros(len(rows), bool)
+        out[order[1:]] = equal
+        out[order[:-1]] |= equal
+        return out
 
     for offset in range(length - _SEED + 1):
         rows = live[nearest[live] <= offset]
-        rows = rows[alike(rows, length - offset)]
+        rows = rows[alike(rows, length - offset) & ~settled[rows]]
         found.append((rows, np.full(len(rows), offset)))
         live = live[farthest[live] > offset]
         if not len(live):
@@ -211,7 +248,7 @@ _RUN = "part int, shared binary, sizes binary, rest binary, key binary, place bi
 
 
 def _sorted_runs(parts: int, length: int):
-    """Turns (key, text, places) into front-coded runs of the suffixes at these places, one for each part that a merge takes."""
+    """Turns (key, packed, places) into front-coded runs of the suffixes at these places, one for each part that a merge takes."""
 
     def run(found: list[tuple]) -> pa.RecordBatch:
         pieces: dict[int, list[tuple]] = {}
@@ -223,19 +260,18 @@ def _sorted_runs(parts: int, length: int):
             shared, rest = front_coded(suffixes)
             arrays = [np.array(x, np.int64).tobytes() for x in numbers]
             small = [np.array(x, np.int32).tobytes() for x in (shared, [len(s) for s in suffixes])]
-            rows.append((part, *small, rest, *arrays, b"".join(lefts)))
+            rows.append((part, *map(_packed, (*small, rest, *arrays, b"".join(lefts)))))
         names = [x.split() for x in _RUN.split(", ")]
         return pa.record_batch({c: pa.array([r[i] for r in rows], pa.int32() if kind == "int" else pa.binary()) for i, (c, kind) in enumerate(names)})
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple] = []
-        for batch in small_batches(batches):
-            for key, text, places in zip(batch["key"].to_pylist(), batch["text"], batch["places"]):
-                data, raw = _bytes(text), text.as_buffer().to_pybytes()
-                place, nearest, farthest = marks(data, length)
-                own = np.isin(place, places.values.to_numpy())
-                place, nearest, farthest = place[own], nearest[own], farthest[own]
-                part = (_seeds(data, place) % np.uint64(parts)).tolist()
+        for batch in small_batches(batches, "packed"):
+            batch = batch.filter(batch["places"].is_valid())
+            for key, packed, places in zip(batch["key"].to_pylist(), batch["packed"].to_pylist(), batch["places"]):
+                raw, places = _unpacked(packed), places.values.to_numpy()
+                place, farthest, nearest = places >> 2 * _REACH_BITS, places >> _REACH_BITS & _REACH, places & _REACH
+                part = (_seeds(np.frombuffer(raw, np.uint8), place) % np.uint64(parts)).tolist()
                 for p, x, near, far in zip(part, place.tolist(), nearest.tolist(), farthest.tolist()):
                     found.append((p, raw[x : x + length], raw[x - far : x], key, x, near, far))
                     if len(found) == _RUN_SUFFIXES:
@@ -248,7 +284,7 @@ def _sorted_runs(parts: int, length: int):
 
 def _merge(length: int):
     def merge(table: pa.Table) -> pa.Table:
-        columns = {c: [x.as_py() for x in table[c]] for c in table.column_names if c != "part"}
+        columns = {c: [_unpacked(x.as_py()) for x in table[c]] for c in table.column_names if c != "part"}
         whole = {c: np.concatenate([np.frombuffer(x, np.int64) for x in columns[c]]) for c in ("key", "place", "nearest", "farthest")}
         small = {c: [np.frombuffer(x, np.int32) for x in columns[c]] for c in ("shared", "sizes")}
         runs = [_decoded(*x) for x in zip(small["shared"], small["sizes"], columns["rest"])]
@@ -267,32 +303,58 @@ def _merge(length: int):
     return merge
 
 
-def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """(key, first, last) of the bytes of ``docs`` (key, text) that lie in a passage of ``length`` bytes that begins elsewhere too."""
+def _frequent_marks(docs: DataFrame, length: int) -> DataFrame:
+    """(key, places): the marks of ``docs`` (key, text) whose seeds occur more than once, each with its reach.
+
+    Marks are dealt and sorted by seed, so those to keep have a neighbour with the same seed.  Of a seed that
+    a batch of texts holds several times, one mark tells the others elsewhere; the rest are kept already and
+    are dealt at random, so a very common passage does not fill one task.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [(key, _bytes(text)) for key, text in zip(batch["key"].to_pylist(), batch["text"])]
-            places = [marks(data, length)[0] for _, data in found]
-            seeds = [_seeds(data, x) for (_, data), x in zip(found, places)]
-            keys = np.repeat([key for key, _ in found], [len(x) for x in places]).astype(np.int64)
-            none = np.empty(0, np.int64)
-            columns = (np.concatenate([none.view(np.uint64), *seeds]).view(np.int64), keys, np.concatenate([none, *places]))
-            yield pa.record_batch([pa.array(x) for x in columns], ["seed", "key", "place"])
-
-    found = docs.mapInArrow(scan, "seed long, key long, place long")
-    often = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("seed")
-    places = stored(found.join(often, "seed", "left_semi").groupBy("key").agg(F.collect_set("place").alias("places")), "marks")
-    count = places.agg(F.sum(F.size("places"))).first()[0] or 0
-    sort = _sorted_runs(-(-count // _MERGE_SUFFIXES) or 1, length)
-    runs = docs.join(places, "key").select("key", "text", "places").mapInArrow(sort, _RUN)
-    return runs.groupBy("part").applyInArrow(_merge(length), "key long, first long, last long")
+            seeds, keys, places = [np.empty(0, np.uint64)], [], [np.empty(0, np.int64)]
+            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+                data = _bytes(text)
+                found = marks(data, length)
+                seeds.append(_seeds(data, found >> 2 * _REACH_BITS))
+                keys.append(np.full(len(found), key))
+                places.append(found)
+            seed, key, place = np.concatenate(seeds), np.concatenate([np.empty(0, np.int64), *keys]), np.concatenate(places)
+            order = np.argsort(seed, kind="stable")
+            again = np.zeros(len(seed), bool)
+            again[order[1:]] = seed[order[1:]] == seed[order[:-1]]
+            seed[again] = mix(key[again].view(np.uint64) + place[again].view(np.uint64))
+            yield pa.record_batch([pa.array(x) for x in (seed.view(np.int64), key, place, again)], ["seed", "key", "place", "kept"])
+            # The one that tells the others is kept as well.
+            first = order[:-1][again[order[1:]] & ~again[order[:-1]]]
+            spread = mix(key[first].view(np.uint64) + place[first].view(np.uint64)).view(np.int64)
+            yield pa.record_batch([pa.array(x) for x in (spread, key[first], place[first], np.ones(len(first), bool))], ["seed", "key", "place", "kept"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # the row before this batch, until its right neighbour is known
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch if last is None else pa.concat_batches([last, batch])
+            seed = rows["seed"].to_numpy()
+            equal = seed[1:] == seed[:-1]
+            keep = np.array(rows["kept"].to_numpy(zero_copy_only=False))
+            keep[1:] |= equal
+            keep[:-1] |= equal
+            yield rows.select(["key", "place"]).slice(0, len(rows) - 1).filter(pa.array(keep[:-1]))
+            last = pa.record_batch([*[rows[c].slice(len(rows) - 1) for c in ("seed", "key", "place")], pa.array(keep[-1:])], ["seed", "key", "place", "kept"])
+        if last is not None:
+            yield last.select(["key", "place"]).filter(last["kept"])
+
+    found = docs.mapInArrow(scan, "seed long, key long, place long, kept boolean").repartition("seed").sortWithinPartitions("seed")
+    return found.mapInArrow(frequent, "key long, place long").groupBy("key").agg(F.collect_set("place").alias("places"))
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, the text without its repeated bytes, and what was removed from each row of ``docs`` (doc_id, text).
 
-    Texts are UTF-8 bytes.  Every byte goes that lies in a string of ``length`` (at least 64) bytes which also
+    Texts are UTF-8 bytes.  Every byte goes that lies in a string of ``length`` (64 to 65,535) bytes which also
     begins at another place, in the same text or another; places are judged on the input, so all copies go.
     Passages are compared within texts only.  Rows that repeat others lose all such strings like any copies.
     A null text is empty, a null doc_id stays, other columns are ignored, and no rows give none.
@@ -302,28 +364,39 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     half a kilobyte for each of them in one task.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
-    spans = repeated_spans(keyed.select("key", "text"), length)
-    spans = stored(spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")), "spans")
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            rows = []
-            for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
-                raw = text.as_buffer().to_pybytes() if text.is_valid else b""
-                kept, at, removed, count = [], 0, 0, 0
-                for span in spans or []:
-                    first, last = span["first"], span["last"]
-                    if first > at or not count:
-                        kept.append(raw[at:first])
-                        count, at = count + 1, first
-                    removed += max(last - at, 0)
-                    at = max(at, last)
-                rows.append((len(raw), removed, count, b"".join([*kept, raw[at:]])))
+            packed = pa.array([_packed(x.as_buffer() if x.is_valid else b"") for x in batch["text"]], pa.binary())
+            yield pa.record_batch([batch["doc_id"], batch["key"], packed], ["doc_id", "key", "packed"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "packed"):
+            rows = [_without(_unpacked(x), spans or []) for x, spans in zip(batch["packed"].to_pylist(), batch["spans"].to_pylist())]
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = keyed.join(spans, "key", "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    marked = stored(_frequent_marks(keyed.select("key", "text"), length), "marks")
+    count = marked.agg(F.sum(F.size("places"))).first()[0] or 0
+    # Both joins take the same columns of the texts by the same key, so the texts are shuffled once.
+    texts = keyed.mapInArrow(pack, "doc_id long, key long, packed binary")
+    runs = texts.join(marked, "key", "left").mapInArrow(_sorted_runs(-(-count // _MERGE_SUFFIXES) or 1, length), _RUN)
+    found = runs.groupBy("part").applyInArrow(_merge(length), "key long, first long, last long")
+    spans = found.groupBy("key").agg(F.sort_array(F.collect_set(F.expr("shiftleft(first, 32) + last"))).alias("spans"))
+    return texts.join(spans, "key", "left").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+
+
+def _without(raw: bytes, spans: list[int]) -> tuple[int, int, int, bytes]:
+    """Size, removed bytes, removed stretches and rest of a text; a span holds its first byte in the high and its end in the low half."""
+    kept, at, removed, count = [], 0, 0, 0
+    for span in spans:
+        first, last = span >> 32, span & 0xFFFFFFFF
+        if first > at or not count:
+            kept.append(raw[at:first])
+            count, at = count + 1, first
+        removed += max(last - at, 0)
+        at = max(at, last)
+    return len(raw), removed, count, b"".join([*kept, raw[at:]])
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
