@@ -205,7 +205,7 @@ def train(counts: DataFrame) -> list[tuple[np.ndarray, float]]:
     p2, g2 = _smoothed(two, ["b"], p1)
     p3, g3 = _smoothed(three, ["a", "b"], p2)
     # Each table has at most one row for each model and trigram of classes.
-    tables = {k: v.toPandas() for k, v in {"p1": p1, "g1": g1, "p2": p2, "g2": g2, "p3": p3, "g3": g3, "n": three}.items()}
+    tables = {k: v.toArrow().to_pandas() for k, v in {"p1": p1, "g1": g1, "p2": p2, "g2": g2, "p3": p3, "g3": g3, "n": three}.items()}
 
     def dense(name: str, model: int, keys: str, table: np.ndarray) -> np.ndarray:
         rows = tables[name][tables[name]["model"] == model]
@@ -287,7 +287,7 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     spelling = context.broadcast([model for model, _ in trained])
     weighted, left = _weighted(words, spelling)
-    top = weighted.orderBy(F.desc("n"), "id").limit(_FREQUENT).toPandas().sort_values("id")
+    top = weighted.orderBy(F.desc("n"), "id").limit(_FREQUENT).toArrow().to_pandas().sort_values("id")
     # A last row without weight ends every search.
     ends = np.append(top["id"].to_numpy(np.int64), np.iinfo(np.int64).max)
     frequent = context.broadcast((ends, np.vstack([top[["w0", "w1", "w2"]].to_numpy(np.float64), np.zeros(3)])))
