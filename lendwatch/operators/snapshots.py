@@ -8,7 +8,7 @@ its map; the lists that are looked up hold the indexes, suggestions or databases
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions import exprs as X
@@ -225,3 +225,36 @@ def unscanned_indexes(snapshots: DataFrame) -> DataFrame:
         "index_bytes",
         X.readable_size("index_bytes").alias("size"),
     )
+
+
+# ---------------------------------------------------------------- both platforms
+def _hourly_load(active: DataFrame, snapshots: DataFrame, platform: str) -> DataFrame:
+    """Load per instance, hour and wait from the ``active`` sessions (instance, snapshot_ts, wait) of all ``snapshots``."""
+    hour = F.timestamp_add("HOUR", F.hour("snapshot_ts"), F.col("snapshot_ts").cast("date").cast("timestamp_ntz")).alias("hour_start")
+    counts = active.groupBy("instance", hour, "wait").agg(F.count(F.lit(1)).alias("sessions"))
+    taken = snapshots.groupBy("instance", hour).agg(F.count_distinct("snapshot_ts").alias("_taken"))
+    whole = F.sum("sessions").over(Window.partitionBy("instance", "hour_start"))
+    return counts.join(taken, ["instance", "hour_start"]).select(
+        F.lit(platform).alias("platform"),
+        "instance",
+        "hour_start",
+        "wait",
+        "sessions",
+        (F.col("sessions") / F.col("_taken")).alias("avg_active"),
+        (100 * F.col("sessions") / whole).alias("load_pct"),
+    )
+
+
+def database_load(sessions: DataFrame, pg_snapshots: DataFrame) -> DataFrame:
+    """Average active sessions per server and hour by what they waited for, with each wait's share of the load.
+
+    ``sessions`` are those of SQL Server, one per row.  Sessions that wait for nothing use the ``CPU``.  The
+    average counts all snapshots of the hour, also those without active sessions.
+    """
+    working = sessions.filter("is_user_process AND request_status IS NOT NULL AND NOT is_collector")
+    sqlserver = working.select(*SNAP, F.coalesce("wait_type", F.lit("CPU")).alias("wait"))
+    busy = F.filter("pg_activity", lambda b: (b["state"] == "active") & ~b["is_collector"])
+    backends = pg_snapshots.select(*SNAP, F.inline(busy))
+    event = F.concat("wait_event_type", F.lit(":"), "wait_event")
+    postgresql = backends.select(*SNAP, F.coalesce(event, F.lit("CPU")).alias("wait"))
+    return _hourly_load(sqlserver, sessions, "sqlserver").unionByName(_hourly_load(postgresql, pg_snapshots, "postgresql"))

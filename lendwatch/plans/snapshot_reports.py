@@ -141,3 +141,26 @@ def active_backends(spark: SparkSession, base: str) -> DataFrame:
 def unscanned_indexes(spark: SparkSession, base: str) -> DataFrame:
     """Per PostgreSQL snapshot, indexes never scanned and not primary keys, with readable size."""
     return S.unscanned_indexes(read_table(spark, base, "pg_snapshots"))
+
+
+DATABASE_LOAD_SQL = """
+WITH a AS (
+  SELECT 'sqlserver' AS platform, instance, snapshot_ts, coalesce(wait_type, 'CPU') AS wait FROM session_activity
+  WHERE is_user_process AND request_status IS NOT NULL AND NOT is_collector
+  UNION ALL
+  SELECT 'postgresql', instance, snapshot_ts, coalesce(b.wait_event_type || ':' || b.wait_event, 'CPU')
+  FROM (SELECT instance, snapshot_ts, unnest(pg_activity) AS b FROM pg_snapshots) WHERE b.state = 'active' AND NOT b.is_collector
+), s AS (
+  SELECT platform, instance, date_trunc('hour', snapshot_ts) AS hour_start, count(DISTINCT snapshot_ts) AS taken
+  FROM (SELECT 'sqlserver' AS platform, instance, snapshot_ts FROM session_activity UNION ALL SELECT 'postgresql', instance, snapshot_ts FROM pg_snapshots)
+  GROUP BY ALL
+), n AS (SELECT platform, instance, date_trunc('hour', snapshot_ts) AS hour_start, wait, count(*) AS sessions FROM a GROUP BY ALL)
+SELECT platform, instance, hour_start, wait, sessions, sessions / taken AS avg_active,
+       100 * sessions / sum(sessions) OVER (PARTITION BY platform, instance, hour_start) AS load_pct
+FROM n JOIN s USING (platform, instance, hour_start)
+"""
+
+
+def database_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per server and hour, how many sessions were active on average and what they waited for."""
+    return S.database_load(read_table(spark, base, "session_activity"), read_table(spark, base, "pg_snapshots"))

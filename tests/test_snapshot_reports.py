@@ -21,6 +21,7 @@ CASES = [
     (P.blocked_sessions, P.BLOCKED_SESSIONS_SQL),
     (P.statement_profile, P.STATEMENT_PROFILE_SQL),
     (P.active_backends, P.ACTIVE_BACKENDS_SQL),
+    (P.database_load, P.DATABASE_LOAD_SQL),
 ]
 AT = dt.datetime(2026, 12, 31, 12, 0, 0)
 
