@@ -25,6 +25,15 @@ def _key(entry: Column | None, *names: str) -> Column:
     return F.struct(*[(F.col(n) if entry is None else entry[n]).alias(n) for n in names])
 
 
+def _once(**columns: Column) -> Column:
+    """Columns that are worked out once per snapshot.
+
+    They pass through a generator, which Catalyst does not move expressions across.  Otherwise it would
+    build a map again for every entry that is looked up in it.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
 def _first(entries: Column, n: int) -> Column:
     """The ``n`` smallest of a list of structs, compared field by field."""
     return F.slice(F.array_sort(entries), 1, n)
@@ -39,11 +48,9 @@ def _index_suggestions(snapshots: DataFrame) -> DataFrame:
     maps = snapshots.select(
         *SNAP,
         F.col("missing_index_groups").alias("groups"),
-        _by_key("missing_index_group_stats", "group_handle").alias("stats"),
-        _by_key("missing_index_details", "index_handle").alias("details"),
+        _once(stats=_by_key("missing_index_group_stats", "group_handle"), details=_by_key("missing_index_details", "index_handle")),
     )
     group = lambda g: F.struct(g["index_group_handle"].alias("group_handle"))
-    # The maps are read twice, so they stay columns of their own and are built once per snapshot.
     whole = F.filter(
         "groups", lambda g: F.map_contains_key("stats", group(g)) & F.map_contains_key("details", _key(g, "index_handle"))
     )
@@ -53,7 +60,7 @@ def _index_suggestions(snapshots: DataFrame) -> DataFrame:
             g.alias("g"), F.element_at("stats", group(g)).alias("s"), F.element_at("details", _key(g, "index_handle")).alias("d")
         ),
     )
-    return maps.select(*SNAP, found.alias("found"))
+    return maps.select(*SNAP, _once(found=found))
 
 
 def missing_index_ranking(snapshots: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def missing_index_ranking(snapshots: DataFrame) -> DataFrame:
             d["database_id"].alias("database_id"), (-gain).alias("order"), x["g"]["index_group_handle"].alias("handle"), gain.alias("improvement"), s.alias("s"), d.alias("d")
         )
 
-    ordered = _index_suggestions(snapshots).select(*SNAP, F.array_sort(F.transform("found", ranked)).alias("ordered"))
+    ordered = _index_suggestions(snapshots).select(*SNAP, _once(ordered=F.array_sort(F.transform("found", ranked))))
     rows = ordered.select(*SNAP, F.col("ordered.database_id").alias("databases"), F.posexplode("ordered").alias("pos", "x"))
     columns = F.replace(F.replace(F.coalesce("x.d.equality_columns", F.lit("")), F.lit(", "), F.lit("_")), F.lit("["), F.lit(""))
     return rows.select(
@@ -107,7 +114,8 @@ def unused_indexes(snapshots: DataFrame) -> DataFrame:
     scan or lookup.  Heaps are not indexes.
     """
     candidates = F.filter("index_catalog", lambda i: i["is_user_table"] & (i["type_desc"] != "HEAP"))
-    rows = snapshots.select(*SNAP, _by_key("index_usage", "object_id", "index_id").alias("usage"), F.inline(candidates))
+    maps = snapshots.select(*SNAP, candidates.alias("candidates"), _once(usage=_by_key("index_usage", "object_id", "index_id")))
+    rows = maps.select(*SNAP, "usage", F.inline("candidates"))
     used = rows.withColumn("u", F.try_element_at("usage", _key(None, "object_id", "index_id")))
     reads = F.col("u.user_seeks") + F.col("u.user_scans") + F.col("u.user_lookups")
     return used.filter(F.coalesce(reads, F.lit(0)) == 0).select(
@@ -127,7 +135,8 @@ def fragmented_indexes(snapshots: DataFrame, min_pct: float = 10, min_pages: int
     Each partition is judged alone.  Those of an index that has left the catalogue are left out.
     """
     worn = F.filter("index_physical", lambda p: (p["avg_fragmentation_in_percent"] > min_pct) & (p["page_count"] > min_pages))
-    rows = snapshots.select(*SNAP, _by_key("index_catalog", "object_id", "index_id").alias("catalog"), F.inline(worn))
+    maps = snapshots.select(*SNAP, worn.alias("worn"), _once(catalog=_by_key("index_catalog", "object_id", "index_id")))
+    rows = maps.select(*SNAP, "catalog", F.inline("worn"))
     named = rows.withColumn("i", F.try_element_at("catalog", _key(None, "object_id", "index_id")))
     return named.filter("i IS NOT NULL").select(
         *SNAP,
@@ -162,7 +171,7 @@ def blocked_sessions(snapshots: DataFrame) -> DataFrame:
     for every pair, also where the rows are equal.
     """
     waiting = F.filter("waiting_tasks", lambda t: t["resource_address"].isNotNull() & t["blocking_session_id"].isNotNull())
-    locks = snapshots.select(*SNAP, waiting.alias("waiting"), F.inline("locks"))
+    locks = snapshots.select(*SNAP, "locks", _once(waiting=waiting)).select(*SNAP, "waiting", F.inline("locks"))
     blockers = F.filter("waiting", lambda t: t["resource_address"] == F.col("lock_owner_address"))
     return locks.withColumn("task", F.explode(blockers)).select(
         *SNAP,
