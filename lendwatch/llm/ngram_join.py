@@ -3,14 +3,17 @@
 Two sets with a similarity of at least t share an element among the first ``n - ceil(t n) + 1``
 elements of each, in any one order of all elements.  Here rare elements come first, by hashed
 counts over the whole corpus, so passages that many documents share stay out of these prefixes.
+The smaller set of the two has the first shared element sooner, among its first
+``n - ceil(2 t / (1 + t) n) + 1`` elements: the entries there are called early.
 
 1. Documents with equal sets become one node; nodes of equal size and prefix become one group.
 2. Groups that share a prefix element are candidates.  Only elements found in two nodes or more
-   are expanded to the members of their groups.
+   are expanded to the members of their groups, and only entries that the size of some early entry suits.
 3. Members are compared by their whole sets.  The question is which documents hang together, so a
-   large bunch of near copies is first compared with one member per shared element; only pairs
-   that are not yet connected are compared afterwards, all of them.  No link between different
-   components is left out, and no bunch is written out as all of its pairs.
+   large bunch of near copies is first compared with one member per shared element: the one with the
+   fewest rare elements before it, which is the closest to what they all were copied from.  Then all
+   pairs that are not yet connected are compared.  No link between different components is left out,
+   and no bunch is written out as all of its pairs.
 """
 
 from __future__ import annotations
@@ -28,28 +31,32 @@ from lendwatch.llm.shingles import mix, text_shingles
 from lendwatch.llm.sketches import hashed_counts, membership
 from lendwatch.llm.tables import read_corpus, stored
 
-#: Rounds against single members before all pairs that are still apart are compared, while these
-#: pairs are more than so many for each entry of the prefix index.
-_STAR_ROUNDS, _PAIRS_PER_ENTRY = 4, 100
-#: 64-bit words of the parity signature of a set.
-_WORDS = 8
-_SIGNS = [f"s{i}" for i in range(_WORDS)]
-
-
-
 def _sorted_sets(texts: pa.Array, k: int) -> Iterator[np.ndarray]:
     hashes, ends = text_shingles(texts, k)
     for at, stop in zip(ends[:-1], ends[1:]):
         yield np.unique(hashes[at:stop])
 
 
-def _parities(s: np.ndarray) -> np.ndarray:
+def _parities(s: np.ndarray) -> bytes:
     """A bit for each hash bucket: whether the set has an odd number of elements in it.
 
     Shared elements cancel out, so two signatures differ in no more bits than the sets do in elements.
+    There are about as many buckets as half the elements, a power of two and 64 at least.
     """
-    counts = np.bincount((s >> np.uint64(40)).astype(np.int64) & (64 * _WORDS - 1), minlength=64 * _WORDS)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+    size = max(64, 1 << (len(s) // 2).bit_length())
+    odd = np.bincount((s >> np.uint64(40)).astype(np.int64) & (size - 1), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def _differing(one: bytes, two: bytes) -> int:
+    """Bits in which two signatures differ, the longer one folded to the length of the other."""
+    x, y = (int.from_bytes(z, "little") for z in (one, two))
+    most, least = max(len(one), len(two)), min(len(one), len(two))
+    x, y = (x, y) if len(one) == most else (y, x)
+    while most > least:
+        most //= 2
+        x = (x >> (8 * most)) ^ (x & ((1 << (8 * most)) - 1))
+    return (x ^ y).bit_count()
 
 
 def _prefixes(docs: DataFrame, k: int, percent: int, bits: int) -> DataFrame:
@@ -71,7 +78,6 @@ def _prefixes(docs: DataFrame, k: int, percent: int, bits: int) -> DataFrame:
                 found.append(s[rare[: n - -(-percent * n // 100) + 1]].view(np.int64))
             ends = np.cumsum([0, *map(len, found)])
             values = np.concatenate([np.empty(0, np.int64), *found])
-            signs = np.array(signs, np.int64).reshape(-1, _WORDS)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -79,12 +85,11 @@ def _prefixes(docs: DataFrame, k: int, percent: int, bits: int) -> DataFrame:
                     "f1": pa.array(np.array(first, np.uint64).view(np.int64)),
                     "f2": pa.array(np.array(second, np.uint64).view(np.int64)),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
-                    **{c: pa.array(signs[:, i].copy()) for i, c in enumerate(_SIGNS)},
+                    "signature": pa.array(signs, pa.binary()),
                 }
             )
 
-    columns = ", ".join(f"{c} long" for c in _SIGNS)
-    rows = docs.mapInArrow(prefix, f"doc_id long, n long, f1 long, f2 long, prefix array<long>, {columns}")
+    rows = docs.mapInArrow(prefix, "doc_id long, n long, f1 long, f2 long, prefix array<long>, signature binary")
     return rows.withColumns({"p1": F.xxhash64("prefix"), "p2": F.hash("prefix")})
 
 
@@ -105,16 +110,28 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
     return docs.mapInArrow(shingles, "node long, shingles array<long>")
 
 
-def _may_link(percent: int, one: str, two: str) -> Column:
-    """Whether two entries of an element's bucket can still belong to similar sets; never false for similar ones.
+def _early(percent: int, place: Column, n: Column) -> Column:
+    """Whether the first element that two similar sets share can be at ``place`` in the smaller one, of size ``n``."""
+    return (100 + percent) * (n - place) >= 2 * percent * n
 
-    Before the shared element at most the smaller place number of others are shared, after it at
-    most the shorter rest.  The signatures bound the number of elements that only one set has.
-    """
-    n1, n2, p1, p2 = (F.col(f"{x}.{c}") for c in ("n", "place") for x in (one, two))
-    most = F.least(p1, p2) + F.least(n1 - p1, n2 - p2)
-    differ = sum((F.bit_count(F.col(f"{one}.s{i}").bitwiseXOR(F.col(f"{two}.s{i}"))) for i in range(_WORDS)), F.lit(0))
-    return (100 * most >= percent * (n1 + n2 - most)) & ((100 + percent) * differ <= (100 - percent) * (n1 + n2))
+
+def _suited(percent: int, place: Column, n: Column, low: Column, high: Column) -> Column:
+    """Whether a set with its first shared element at ``place`` can be similar to one with ``low`` to ``high`` elements."""
+    return (100 * high >= percent * n) & ((100 + percent) * (n - place) >= percent * (n + low))
+
+
+def _alike(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without most of those whose sets differ too much, by the signatures of ``signed``."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = ((100 - percent) * (batch["na"].to_numpy() + batch["nb"].to_numpy())).tolist()
+            signs = zip(batch["ga"].to_pylist(), batch["gb"].to_pylist())
+            kept = [(100 + percent) * _differing(one, two) <= limit for (one, two), limit in zip(signs, most)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    one, two = (signed.select(F.col("node").alias(x), F.col("n").alias(f"n{x}"), F.col("signature").alias(f"g{x}")) for x in "ab")
+    return pairs.join(one, "a").join(two, "b").mapInArrow(near, "a long, b long").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,43 +161,33 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, bits: int
     # The index has one entry per group of nodes with the same size and prefix; only elements that
     # two nodes or more have are expanded to the members of their groups.
     groups = stored(same.groupBy(*group).agg(F.min("node").alias("lead"), F.count("node").alias("members")), "groups")
-    leads = usable.join(groups, (usable["doc_id"] == groups["lead"]) & (usable["p1"] == groups["p1"]) & (usable["p2"] == groups["p2"]))
-    entries = leads.select("lead", "members", F.posexplode("prefix").alias("place", "element"))
+    leads = usable.join(groups.drop("n"), (usable["doc_id"] == groups["lead"]) & (usable["p1"] == groups["p1"]) & (usable["p2"] == groups["p2"]))
+    entries = leads.select("lead", "n", "members", F.posexplode("prefix").alias("place", "element"))
     common = entries.groupBy("element").agg(F.sum("members").alias("holders")).filter("holders > 1").select("element")
     kept = stored(entries.drop("members").join(common, "element"), "entries")
-    members = same.join(groups.drop("members"), group).select("node", "lead")
-    signed = usable.select(F.col("doc_id").alias("node"), "n", *_SIGNS)
-    nodes = stored(members.join(kept.select("lead").distinct(), "lead").join(signed, "node"), "members")
-    buckets = stored(kept.join(nodes.select("lead", "node"), "lead").select("element", "place", "node").distinct(), "buckets")
+    early = kept.filter(_early(percent, F.col("place"), F.col("n"))).groupBy("element").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    suited = kept.join(early, "element").filter(_suited(percent, *map(F.col, ("place", "n", "low", "high")))).drop("low", "high")
+    members = same.join(groups.drop("members"), group).select("node", "lead", "n")
+    buckets = stored(suited.join(members, ["lead", "n"]).select("element", "place", "n", "node").distinct(), "buckets")
 
-    labels = _joined(docs, buckets, nodes.drop("lead"), k, percent)
+    labels = _joined(docs, buckets, usable.select(F.col("doc_id").alias("node"), "n", "signature"), k, percent)
     final = same.join(labels, "node", "left").select(*key, F.coalesce("label", "node").alias("linked"))
     known = F.col("doc_id").isNotNull()
-    return rows.drop("prefix").join(final, key, "left").select(
+    return rows.drop("prefix", "signature").join(final, key, "left").select(
         "doc_id",
         F.col("n").alias("n_shingles"),
         F.when(known, F.coalesce("linked", "doc_id")).alias("component_id"),
     )
 
 
-def _joined(docs: DataFrame, buckets: DataFrame, nodes: DataFrame, k: int, percent: int) -> DataFrame:
+def _joined(docs: DataFrame, buckets: DataFrame, signed: DataFrame, k: int, percent: int) -> DataFrame:
     """(node, label) for the nodes of ``buckets``, where linked nodes have the same label."""
-    labels = stored(nodes.select("node").distinct().withColumn("label", F.col("node")), "labels")
-    total = buckets.count()
-    for turn in range(_STAR_ROUNDS + 1):
+    labels = stored(buckets.select("node").distinct().withColumn("label", F.col("node")), "labels")
+    for candidates in (_with_closest, _apart):
         now = buckets.join(labels, "node")
-        sizes = now.groupBy("element", "label").count()
-        apart = sizes.groupBy("element").agg(
-            F.count("label").alias("labels"),
-            ((F.sum("count") * F.sum("count") - F.sum(F.col("count") * F.col("count"))) / 2).alias("pairs"),
-        ).filter("labels > 1")
-        left = apart.agg(F.sum("pairs")).first()[0] or 0
-        if not left:
-            break
-        now = now.join(nodes, "node").join(apart.select("element"), "element")
-        rest = turn == _STAR_ROUNDS or turn and left <= _PAIRS_PER_ENTRY * total
-        pairs = _apart(now, sizes, percent) if rest else _with_one(now, percent, turn)
-        pairs = stored(pairs.distinct(), "pairs")
+        apart = now.groupBy("element").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l < h").select("element")
+        now = stored(now.join(apart, "element"), "apart")
+        pairs = stored(_alike(candidates(now, percent).distinct(), signed, percent), "pairs")
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         links = _linked(pairs, stored(_whole_sets(docs, ends, k), "sets"), percent)
         to = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
@@ -188,31 +195,28 @@ def _joined(docs: DataFrame, buckets: DataFrame, nodes: DataFrame, k: int, perce
         moved = connected_components(links.join(to, "a").join(other, "b").select(F.col("la").alias("a"), F.col("lb").alias("b")))
         moved = moved.select(F.col("vertex").alias("label"), "component")
         labels = stored(labels.join(moved, "label", "left").select("node", F.coalesce("component", "label").alias("label")), "labels")
-        if rest:
-            break
     return labels
 
 
-def _entry(now: DataFrame, name: str) -> DataFrame:
-    """element, label as l_<name>, and the other columns as the struct ``name``."""
-    return now.select("element", F.col("label").alias(f"l_{name}"), F.struct(*[c for c in now.columns if c not in ("element", "label")]).alias(name))
+def _may_link(percent: int) -> Column:
+    """Whether entries x and y of an element can be the first element that two similar sets share."""
+    n, m, p, q = map(F.col, ("x.n", "y.n", "x.place", "y.place"))
+    return (F.col("x.label") != F.col("y.label")) & _suited(percent, p, n, m, m) & _suited(percent, q, m, n, n)
 
 
-def _with_one(now: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Each node with one member of each of its elements' buckets, another one each turn."""
-    order = F.xxhash64("node", F.lit(turn))
-    member = now.groupBy("element").agg(F.min(F.struct(order.alias("order"), F.struct(*now.columns).alias("b"))).alias("m"))
-    near = (F.col("l_a") != F.col("b.label")) & _may_link(percent, "a", "b")
-    return _entry(now, "a").join(member.select("element", "m.b"), "element").filter(near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+def _with_closest(now: DataFrame, percent: int) -> DataFrame:
+    """Each node with one member of each of its elements' buckets, that with the fewest rarer elements."""
+    first = now.groupBy("element").agg(F.min(F.struct("place", "node", "n", "label")).alias("m")).select("element", "m.*")
+    met = now.alias("x").join(first.alias("y"), (F.col("x.element") == F.col("y.element")) & _may_link(percent))
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
-def _apart(now: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share an element, have different labels and may be linked."""
-    one = sizes.select("element", F.col("label").alias("l_a"))
-    two = sizes.select("element", F.col("label").alias("l_b"))
-    labels = one.join(two, "element").filter("l_a < l_b")
-    near = _entry(now, "b").join(labels, ["element", "l_b"]).join(_entry(now, "a"), ["element", "l_a"]).filter(_may_link(percent, "a", "b"))
-    return near.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+def _apart(now: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share an element, have different labels and may be linked; the smaller set comes first."""
+    order = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
+    smaller = now.filter(_early(percent, F.col("place"), F.col("n")))
+    met = smaller.alias("x").join(now.alias("y"), (F.col("x.element") == F.col("y.element")) & order & _may_link(percent))
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
 def ngram_jaccard_links(spark: SparkSession, sf_dir: str) -> DataFrame:

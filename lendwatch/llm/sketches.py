@@ -7,6 +7,7 @@ whose size depends on ``bits`` alone and is therefore safe to broadcast.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,15 @@ from lendwatch.llm.shingles import mix
 _PIECE_BITS = 14
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """16-bit counts, compressed: all low bytes, then all high bytes, which are mostly zero."""
+    return zlib.compress(counts.astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes(), 1)
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(raw), np.uint8).reshape(2, -1).T.copy().view("<u2").ravel()
+
+
 def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], bits: int, text: str | None = None) -> np.ndarray:
     """Counts of the low ``bits`` bits of ``keys(batch)`` over all rows, as 16-bit numbers that stop at their maximum.
 
@@ -32,22 +42,22 @@ def hashed_counts(df: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], b
             np.add.at(total, (keys(batch) & np.uint64((1 << bits) - 1)).astype(np.int64), 1)
         table = np.minimum(total, 65535).astype(np.uint16).reshape(-1, piece)
         used = np.flatnonzero(table.any(axis=1))
-        yield pa.record_batch({"piece": pa.array(used, pa.int32()), "counts": pa.array([table[i].tobytes() for i in used], pa.binary())})
+        yield pa.record_batch({"piece": pa.array(used, pa.int32()), "counts": pa.array([_packed(table[i]) for i in used], pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, raw in zip(batch["piece"].to_pylist(), batch["counts"]):
                 held = total.setdefault(i, np.zeros(piece, np.uint64))
-                held += np.frombuffer(raw.as_buffer(), np.uint16)
-        tables = [np.minimum(x, 65535).astype(np.uint16).tobytes() for x in total.values()]
+                held += _unpacked(raw.as_buffer())
+        tables = [_packed(np.minimum(x, 65535)) for x in total.values()]
         yield pa.record_batch({"piece": pa.array(list(total), pa.int32()), "counts": pa.array(tables, pa.binary())})
 
     schema = "piece int, counts binary"
     parts = df.mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema)
     out = np.zeros(1 << bits, np.uint16)
     for row in parts.toLocalIterator():
-        out[row.piece * piece : (row.piece + 1) * piece] = np.frombuffer(row.counts, np.uint16)
+        out[row.piece * piece : (row.piece + 1) * piece] = _unpacked(row.counts)
     return out
 
 
