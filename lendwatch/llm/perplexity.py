@@ -1,7 +1,7 @@
 """Quality by the perplexity of an interpolated modified Kneser-Ney model of trusted text.
 
 The model predicts each word from the one before it.  What it leaves to pairs that trusted text does
-not have goes to single words, by how many different words each of them follows there.  What these
+not repeat goes to single words, by how many different words each of them follows there.  What these
 leave to unknown words goes to their spelling: each byte of a word is predicted from the two before
 it.  Bytes fall into 128 classes: ASCII as it is, the others by their low bits.  How a word begins
 also depends on how the one before ends, as with capitals after a full stop.
@@ -236,12 +236,14 @@ def _weighted(counts: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[f
 
     A weight is what a word or a pair adds to the logarithm of a text's probability by spelling alone.
     That of a word has two parts: what knowing it adds, and the share that it leaves, as the word
-    before, to pairs that trusted text does not have.
+    before, to pairs that trusted text does not have.  Pairs seen once count for how many words a word
+    follows, but leave their whole share to single words, so only repeated pairs have weights.
     """
     pairs = counts.filter("before IS NOT NULL").selectExpr("before", "after", "n0", "n1", "n0 + n1 AS n2")
     taken = []
     for i, (_, found) in enumerate(_frequencies(pairs, ["n0", "n1", "n2"])):
-        taken.append(F.element_at(F.array(*map(F.lit, [0.0, *_amounts(found[:4])])), (F.least(f"n{i}", F.lit(3)) + 1).cast("int")))
+        amounts = [0.0, 1.0, *_amounts(found[:4])[1:]]
+        taken.append(F.element_at(F.array(*map(F.lit, amounts)), (F.least(f"n{i}", F.lit(3)) + 1).cast("int")))
     befores = pairs.groupBy(F.col("before").alias("after")).agg(
         *[F.sum(f"n{i}").alias(f"t{i}") for i in range(3)], *[F.sum(taken[i]).alias(f"d{i}") for i in range(3)]
     )
@@ -276,7 +278,7 @@ def _weighted(counts: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[f
     first = known.select(F.col("id").alias("before"), "d0", "d1", "d2")
     second = known.select(F.col("id").alias("after"), "p0", "p1", "p2")
     gains = [F.when(F.col(f"n{i}") > 0, F.log1p((F.col(f"n{i}") - taken[i]) / F.col(f"d{i}") * F.exp(-F.col(f"p{i}")))).otherwise(0.0).alias(f"w{i}") for i in range(3)]
-    joined = pairs.join(first, "before").join(second, "after").select(F.expr(_PAIR_ID).alias("id"), F.col("n2").alias("n"), *gains)
+    joined = pairs.filter("n2 > 1").join(first, "before").join(second, "after").select(F.expr(_PAIR_ID).alias("id"), F.col("n2").alias("n"), *gains)
     return stored(known.select("id", "n", "w0", "w1", "w2").unionByName(joined), "vocabulary"), np.log(left).tolist()
 
 
