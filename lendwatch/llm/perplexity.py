@@ -7,9 +7,11 @@ it.  Bytes fall into 128 classes: ASCII as it is, the others by their low bits.
 also depends on how the one before ends, as with capitals after a full stop.
 
 The vocabulary of words and pairs covers every trusted document and grows with the corpus.  It is
-counted, weighted and joined in shards, by 64-bit hashes.  A document's score is a sum over its words
-and pairs: spelling and the most frequent of these are tables of fixed size that every task can hold,
-and what the others add comes from a join of the documents' rare words and pairs with the vocabulary.
+counted, weighted and joined in shards, by 64-bit hashes.  Pairs that occur once are counted but not
+kept: what they add to the counts of their words follows from how often these occur.  A document's
+score is a sum over its words and pairs: spelling and the most frequent of these are tables of fixed
+size that every task can hold, and what the others add comes from a join of the documents' rare words
+and pairs with the vocabulary.  Both shuffles carry packed arrays, one for each batch of texts and shard.
 A document is rejected if its perplexity is above a high quantile of the trusted documents of its
 language.
 """
@@ -17,7 +19,7 @@ language.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from lendwatch.llm.arrow import small_batches
 from lendwatch.llm.shingles import mix
@@ -39,6 +42,8 @@ _SPACE, _GAP = 32, 127
 _PRIOR_BYTES = 100
 #: Words and pairs that every task holds; the documents' others are joined with the vocabulary.
 _FREQUENT = 1 << 17
+#: Bytes of text whose words and pairs are packed together.
+_PACKED_TEXT = 16 << 20
 #: Stands before the first word of a text and after its last one.
 _EDGE = b""
 
@@ -63,6 +68,19 @@ def _pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 _PAIR_ID = "before ^ (shiftleft(after, 1) | shiftrightunsigned(after, 63))"
 
 
+def _known_ids(rows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test, for use in tasks, of which hashes are in column ``id``: true for all of them and for few others.
+
+    Its table has ``2**26`` bits, so the share of others that pass is about the number of rows divided by that.
+    """
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(id, 20) & 63 AS int))")
+    found = rows.groupBy(F.expr("id & 1048575").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(1 << 20, np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    table = rows.sparkSession.sparkContext.broadcast(bits)
+    return lambda ids: (table.value[ids & 1048575] >> (ids >> 20 & 63) & 1).astype(bool)
+
+
 def _words(text: bytes) -> list[bytes]:
     """The words of a text after an edge, which also follows the last of them; none for a text without words."""
     words = text.split()
@@ -105,15 +123,58 @@ def _half(ids: pa.Array) -> np.ndarray:
     return (mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & np.uint64(1)).astype(np.int64)
 
 
+def _packs(shard: np.ndarray, shards: int, columns: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
+    """The shards that have rows, and the rows of each: one column after the other, in the given order."""
+    order = np.argsort(shard, kind="stable")
+    ends = np.searchsorted(shard[order], np.arange(shards + 1))
+    columns = [x[order] for x in columns]
+    used = np.flatnonzero(np.diff(ends)).tolist()
+    return used, [b"".join(x[ends[i] : ends[i + 1]].tobytes() for x in columns) for i in used]
+
+
+def _unpacked(packs: pa.ChunkedArray, types: str) -> list[np.ndarray]:
+    """The columns of all ``packs``, whose numpy types are named in ``types``."""
+    kinds = [np.dtype(x) for x in types.split()]
+    width, parts = sum(x.itemsize for x in kinds), [[np.empty(0, x)] for x in kinds]
+    for raw in (x.as_buffer() for x in packs if x.is_valid):
+        rows, at = raw.size // width, 0
+        for kind, found in zip(kinds, parts):
+            found.append(np.frombuffer(raw, kind, rows, at))
+            at += rows * kind.itemsize
+    return [np.concatenate(x) for x in parts]
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """All rows of each shard together, from batches that are sorted by ``_shard``."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        shard = batch["_shard"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(batch)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if stop > start:
+                if held and held[0]["_shard"][0].as_py() != shard[start]:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, stop - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def vocabulary(texts: DataFrame) -> DataFrame:
     """(word binary, gap int, before long, after long, n0, n1): what occurs how often in either half of the documents (doc_id, text).
 
-    Rows with ``before`` count pairs of words by their hashes; rows with a word have its hash in
-    ``after``; the others count the trigrams ``gap`` around the gaps between words.
+    Rows with ``before`` count pairs of words by their hashes, if they occur more than once; rows with a
+    word have its hash in ``after``; the others count the trigrams ``gap`` around the gaps between words.
     """
+    # Several shards for each partition even out what the partitions get.
+    shards = 4 * _partitions(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=_PACKED_TEXT):
             found, ids = (Counter(), Counter()), _Ids()
             befores, afters, halves = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for half, text in zip(_half(batch["doc_id"]), _raw(batch["text"])):
@@ -123,24 +184,47 @@ def vocabulary(texts: DataFrame) -> DataFrame:
                 befores.append(ids.of(words))
                 afters.append(np.roll(befores[-1], -1))
                 halves.append(np.full(len(words), half))
-            keys = list(found[0] | found[1])
-            before, after, half = map(np.concatenate, (befores, afters, halves))
-            _, first, place = np.unique(_pair_ids(before, after), return_index=True, return_inverse=True)
-            none, more = pa.nulls(len(first), pa.int64()), pa.nulls(len(keys), pa.int64())
-            own = pa.array([ids[x] if isinstance(x, bytes) else None for x in keys], pa.int64())
+            keys = list({**found[0], **found[1]})
+            own = [ids[x] if isinstance(x, bytes) else x for x in keys]
             columns = {
-                "word": pa.array([x if isinstance(x, bytes) else None for x in keys] + [None] * len(first), pa.binary()),
-                "gap": pa.concat_arrays([pa.array([x if isinstance(x, int) else None for x in keys], pa.int32()), none.cast(pa.int32())]),
-                "before": pa.concat_arrays([more, pa.array(before[first])]),
-                "after": pa.concat_arrays([own, pa.array(after[first])]),
+                "_shard": pa.array((np.array(own, np.int64).view(np.uint64) % np.uint64(shards)).astype(np.int32)),
+                "word": pa.array([x if isinstance(x, bytes) else None for x in keys], pa.binary()),
+                "gap": pa.array([x if isinstance(x, int) else None for x in keys], pa.int32()),
+                "after": pa.array([i if isinstance(x, bytes) else None for i, x in zip(own, keys)], pa.int64()),
+                "n0": pa.array([found[0][x] for x in keys], pa.int64()),
+                "n1": pa.array([found[1][x] for x in keys], pa.int64()),
+                "pairs": pa.nulls(len(keys), pa.binary()),
             }
-            for i in (0, 1):
-                pairs = np.bincount(place[half == i], minlength=len(first)).astype(np.int64)
-                columns[f"n{i}"] = pa.concat_arrays([pa.array([found[i][x] for x in keys], pa.int64()), pa.array(pairs)])
             yield pa.record_batch(columns)
-
-    rows = texts.mapInArrow(count, "word binary, gap int, before long, after long, n0 long, n1 long")
-    return rows.groupBy("word", "gap", "before", "after").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
+            before, after, half = map(np.concatenate, (befores, afters, halves))
+            pairs, first, place = np.unique(_pair_ids(before, after), return_index=True, return_inverse=True)
+            # Pairs with the same first word stand together, which compresses well.
+            order = np.argsort(before[first], kind="stable")
+            numbers = [np.bincount(place[half == i], minlength=len(first)).astype(np.uint32)[order] for i in (0, 1)]
+            shard = (pairs[order].view(np.uint64) % np.uint64(shards)).astype(np.int64)
+            used, packs = _packs(shard, shards, [before[first][order], after[first][order], *numbers])
+            none = {k: pa.nulls(len(used), v.type) for k, v in columns.items()}
+            yield pa.record_batch(none | {"_shard": pa.array(used, pa.int32()), "pairs": pa.array(packs, pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _by_shard(batches):
+            words = table.filter(table["pairs"].is_null()).group_by(["word", "gap", "after"]).aggregate([("n0", "sum"), ("n1", "sum")])
+            before, after, n0, n1 = _unpacked(table["pairs"], "i8 i8 u4 u4")
+            pairs = _pair_ids(before, after)
+            order = np.argsort(pairs)
+            starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order[:1]]))
+            n0, n1 = (np.add.reduceat(n[order].astype(np.int64), starts) if len(starts) else n.astype(np.int64) for n in (n0, n1))
+            more = n0 + n1 > 1
+            first, rows = order[starts][more], int(more.sum())
+            names = ["word", "gap", "before", "after", "n0", "n1"]
+            single = [words["word"], words["gap"], pa.nulls(len(words), pa.int64()), words["after"], words["n0_sum"], words["n1_sum"]]
+            repeated = [pa.nulls(rows, pa.binary()), pa.nulls(rows, pa.int32()), *map(pa.array, (before[first], after[first], n0[more], n1[more]))]
+            for found in (single, repeated):
+                yield from pa.table(found, names=names).to_batches()
+
+    rows = texts.mapInArrow(count, "_shard int, word binary, gap int, after long, n0 long, n1 long, pairs binary")
+    dealt = rows.repartition("_shard").sortWithinPartitions("_shard")
+    return dealt.mapInArrow(add, "word binary, gap int, before long, after long, n0 long, n1 long")
 
 
 def _counts(words: DataFrame) -> DataFrame:
@@ -240,16 +324,17 @@ def _weighted(counts: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[f
     follows, but leave their whole share to single words, so only repeated pairs have weights.
     """
     pairs = counts.filter("before IS NOT NULL").selectExpr("before", "after", "n0", "n1", "n0 + n1 AS n2")
+    words = counts.filter("word IS NOT NULL").selectExpr("after", "word", "n0", "n1", "n0 + n1 AS n2")
     taken = []
-    for i, (_, found) in enumerate(_frequencies(pairs, ["n0", "n1", "n2"])):
-        amounts = [0.0, 1.0, *_amounts(found[:4])[1:]]
+    for i, ((total, _), (kept, found)) in enumerate(zip(_frequencies(words, ["n0", "n1", "n2"]), _frequencies(pairs, ["n0", "n1", "n2"]))):
+        # Each word of a text begins one pair, so the words that repeated pairs leave begin the others.
+        amounts = [0.0, 1.0, *_amounts([found[0] + total - kept, *found[1:4]])[1:]]
         taken.append(F.element_at(F.array(*map(F.lit, amounts)), (F.least(f"n{i}", F.lit(3)) + 1).cast("int")))
-    befores = pairs.groupBy(F.col("before").alias("after")).agg(
-        *[F.sum(f"n{i}").alias(f"t{i}") for i in range(3)], *[F.sum(taken[i]).alias(f"d{i}") for i in range(3)]
-    )
-    follows = pairs.groupBy("after").agg(*[F.count_if(F.col(f"n{i}") > 0).alias(f"c{i}") for i in range(3)])
-    words = counts.filter("word IS NOT NULL").selectExpr("after", "word", "n0 + n1 AS n")
-    words = stored(words.join(follows, "after").join(befores, "after"), "known")
+    # A pair that occurs once gives its word a count of one; repeated pairs give less than their number.
+    befores = pairs.groupBy(F.col("before").alias("after")).agg(*[F.sum(F.col(f"n{i}") - taken[i]).alias(f"left{i}") for i in range(3)])
+    follows = pairs.groupBy("after").agg(*[F.sum(F.greatest(F.col(f"n{i}") - 1, F.lit(0))).alias(f"again{i}") for i in range(3)])
+    sums = [x for i in range(3) for x in (f"n{i} - coalesce(again{i}, 0) AS c{i}", f"n{i} AS t{i}", f"n{i} - coalesce(left{i}, 0D) AS d{i}")]
+    words = stored(words.join(follows, "after", "left").join(befores, "after", "left").selectExpr("after", "word", "n2 AS n", *sums), "known")
     totals, amounts, left = [], [], []
     for total, found in _frequencies(words, ["c0", "c1", "c2"]):
         totals.append(max(1, total))
@@ -277,8 +362,10 @@ def _weighted(counts: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[f
     known = stored(words.mapInArrow(weigh, schema), "weights")
     first = known.select(F.col("id").alias("before"), "d0", "d1", "d2")
     second = known.select(F.col("id").alias("after"), "p0", "p1", "p2")
-    gains = [F.when(F.col(f"n{i}") > 0, F.log1p((F.col(f"n{i}") - taken[i]) / F.col(f"d{i}") * F.exp(-F.col(f"p{i}")))).otherwise(0.0).alias(f"w{i}") for i in range(3)]
-    joined = pairs.filter("n2 > 1").join(first, "before").join(second, "after").select(F.expr(_PAIR_ID).alias("id"), F.col("n2").alias("n"), *gains)
+    own = [F.when(F.col(f"n{i}") > 0, (F.col(f"n{i}") - taken[i]) / F.col(f"d{i}")).alias(f"r{i}") for i in range(3)]
+    shares = pairs.join(first, "before").select(F.expr(_PAIR_ID).alias("id"), "after", F.col("n2").alias("n"), *own)
+    gains = [F.when(F.col(f"r{i}") > 0, F.log1p(F.col(f"r{i}") * F.exp(-F.col(f"p{i}")))).otherwise(0.0).alias(f"w{i}") for i in range(3)]
+    joined = shares.join(second, "after").select("id", "n", *gains)
     return stored(known.select("id", "n", "w0", "w1", "w2").unionByName(joined), "vocabulary"), np.log(left).tolist()
 
 
@@ -293,12 +380,13 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
     # A last row without weight ends every search.
     ends = np.append(top["id"].to_numpy(np.int64), np.iinfo(np.int64).max)
     frequent = context.broadcast((ends, np.vstack([top[["w0", "w1", "w2"]].to_numpy(np.float64), np.zeros(3)])))
-    known = membership(weighted.select("id"), bits=24)
+    known = _known_ids(weighted)
+    shards = _partitions(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, weights = frequent.value
-        for batch in small_batches(batches, "_text"):
-            size, whole, unseen, rare, times, ids = [], [], [], [], [], _Ids()
+        for batch in small_batches(batches, "_text", _PACKED_TEXT):
+            size, whole, unseen, rare, times, ids = [], [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], _Ids()
             others = 1 - _half(batch["_id"])
             for other, text in zip(others.tolist(), _raw(batch["_text"])):
                 words = _words(text)
@@ -317,32 +405,72 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
                 more = more[known(found[more])]
                 rare.append(found[more])
                 times.append(often[more])
-            found = [others, size, whole, unseen]
-            columns = [pa.array(x, t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
-            columns += [pa.array(rare, pa.list_(pa.int64())), pa.array(times, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *columns], names=names)
+            # Equal texts that are scored by the same model have equal keys.
+            keys = batch["text_key"].to_numpy() & ~1 | others
+            rows = {"_key": pa.array(keys), "_size": pa.array(size, pa.int64()), "_whole": pa.array(whole, pa.float64()), "_unseen": pa.array(unseen, pa.float64())}
+            rows["_shard"] = pa.array((keys.view(np.uint64) >> np.uint64(1)) % np.uint64(shards)).cast(pa.int32())
+            rows["_pack"] = pa.nulls(len(batch), pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *rows.values()], names=names)
+            found = np.concatenate(rare)
+            owner = np.repeat(keys, [len(x) for x in rare[1:]])
+            shard = (found.view(np.uint64) % np.uint64(shards)).astype(np.int64)
+            used, packs = _packs(shard, shards, [found, owner, np.concatenate(times).astype(np.uint32)])
+            none = [pa.nulls(len(used), x.type) for x in (*batch.columns[:-2], *list(rows.values())[:-2])]
+            yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), pa.array(packs, pa.binary())], names=names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, *added = (batch[x].to_numpy() for x in ("id", "w0", "w1", "w2"))
+            shard = (found.view(np.uint64) % np.uint64(shards)).astype(np.int64)
+            used, packs = _packs(shard, shards, [found, *[x.astype(np.float32) for x in added]])
+            yield pa.record_batch({"_shard": pa.array(used, pa.int32()), "_weights": pa.array(packs, pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = names[:-2]
+        for table in _by_shard(batches):
+            for batch in table.filter(table["_size"].is_valid()).to_batches():
+                none = pa.nulls(len(batch), pa.float32())
+                yield pa.RecordBatch.from_arrays([*[batch[x] for x in own], none, none], names=summed.names)
+            found, *added = _unpacked(table["_weights"], "i8 f4 f4 f4")
+            order = np.argsort(found)
+            found, added = found[order], np.vstack([*added, np.zeros(len(order))])[:3, order]
+            ids, owner, times = _unpacked(table["_pack"], "i8 i8 u4")
+            if not len(found) or not len(ids):
+                continue
+            at = np.minimum(np.searchsorted(found, ids), len(found) - 1)
+            hit = found[at] == ids
+            at, times = at[hit], times[hit]
+            keys, place = np.unique(owner[hit], return_inverse=True)
+            whole = np.bincount(place, added[2, at] * times, len(keys))
+            unseen = np.bincount(place, added[owner[hit] & 1, at] * times, len(keys))
+            sums = {"_key": pa.array(keys), "_more": pa.array(whole, pa.float32()), "_more_unseen": pa.array(unseen, pa.float32())}
+            yield pa.RecordBatch.from_arrays([sums[k] if k in sums else pa.nulls(len(keys), table.schema.field(k).type) for k in summed.names], names=summed.names)
 
     kept = docs.drop("text", "text_key")
-    added = {"_other": "long", "_size": "long", "_whole": "double", "_unseen": "double", "_rare": "array<long>", "_times": "array<long>"}
-    names = [*kept.columns, "text_key", *added]
+    added = {"_key": "long", "_size": "long", "_whole": "double", "_unseen": "double"}
+    names = [*kept.columns, "text_key", *added, "_shard", "_pack"]
     source = docs.select(*kept.columns, _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
-    schema = source.drop("_id", "_text").withColumns({k: F.lit(None).cast(t) for k, t in added.items()}).schema
-    rows = stored(source.mapInArrow(score, schema), "scores")
-
-    # Equal texts have equal words, so each text is joined once.
-    lists = rows.select("text_key", "_rare", "_times")
-    repeated = stored(rows.groupBy("text_key").count().filter("count > 1").select("text_key"), "repeated")
-    once = lists.join(repeated, "text_key", "left_anti").unionByName(lists.join(repeated, "text_key", "left_semi").dropDuplicates(["text_key"]))
-    spread = once.select("text_key", F.inline(F.arrays_zip("_rare", "_times"))).toDF("text_key", "id", "times")
-    sums = spread.join(weighted, "id").groupBy("text_key").agg(*[F.sum(F.col("times") * F.col(f"w{i}")).alias(f"_w{i}") for i in range(3)])
-    other = F.when(F.col("_other") == 0, F.col("_w0")).otherwise(F.col("_w1"))
-
-    def perplexity(spelled: str, more: Column) -> Column:
+
+    def schema(more: dict[str, str]) -> StructType:
+        empty = source.drop("_id", "_text").withColumns({k: F.lit(None).cast(t) for k, t in (added | more).items()})
+        return StructType([StructField(f.name, f.dataType) for f in empty.schema])
+
+    summed = schema({"_more": "float", "_more_unseen": "float"})
+    asked = source.mapInArrow(score, schema({"_shard": "int", "_pack": "binary"}))
+    packed = weighted.select("id", "w0", "w1", "w2").mapInArrow(pack, "_shard int, _weights binary")
+    dealt = asked.unionByName(packed, allowMissingColumns=True).repartition("_shard").sortWithinPartitions("_shard")
+    rows = stored(dealt.mapInArrow(add, summed), "scores")
+
+    # Each copy of a text has asked for the same words, so their sum is shared by the copies.
+    copies = F.count("_size")
+    sums = rows.groupBy("_key").agg((F.sum("_more") / copies).alias("_w"), (F.sum("_more_unseen") / copies).alias("_w_unseen"))
+
+    def perplexity(spelled: str, more: str) -> Column:
         nats = _PRIOR_BYTES * average - F.col(spelled) - F.coalesce(more, F.lit(0.0))
         return F.when(F.col("_size") > 0, F.exp(nats / (F.col("_size") + _PRIOR_BYTES)))
 
-    joined = rows.drop("_rare", "_times").join(sums, "text_key", "left")
-    return joined.select(*kept.columns, "text_key", perplexity("_whole", F.col("_w2")).alias("perplexity"), perplexity("_unseen", other).alias("unseen"))
+    joined = rows.filter("_size IS NOT NULL").drop("_more", "_more_unseen").join(sums, "_key")
+    return joined.select(*kept.columns, "text_key", perplexity("_whole", "_w").alias("perplexity"), perplexity("_unseen", "_w_unseen").alias("unseen"))
 
 
 def _text_key() -> Column:

@@ -177,6 +177,26 @@ def test_quality_depends_on_the_order_of_words(spark):
     assert not [i for i in kept if i >= 1000] and len(kept) > 410
 
 
+def test_quality_counts_rare_words_like_frequent_ones(spark, sf0001, monkeypatch):
+    """Scores do not depend on which words and pairs the tasks hold, also for texts with copies."""
+    docs, labels = read_corpus(spark, sf0001, "documents"), read_corpus(spark, sf0001, "labels")
+    docs = docs.unionByName(docs.filter("doc_id % 3 = 0").withColumn("doc_id", -F.col("doc_id")))
+    held = {r.doc_id: r.perplexity for r in perplexity.judge_quality(docs, labels).collect()}
+    monkeypatch.setattr(perplexity, "_FREQUENT", 10)
+    joined = {r.doc_id: r.perplexity for r in perplexity.judge_quality(docs, labels).collect()}
+    assert joined == pytest.approx(held, rel=1e-6)
+
+
+def test_vocabulary_keeps_only_repeated_pairs(spark):
+    texts = spark.createDataFrame([(1, "a b c"), (2, "a b"), (3, "d a b"), (4, None)], "doc_id long, text string")
+    rows = perplexity.vocabulary(texts).collect()
+    words = {bytes(r.word): (r.after, r.n0 + r.n1) for r in rows if r.word is not None}
+    assert {k: n for k, (_, n) in words.items()} == {b"": 3, b"a": 3, b"b": 3, b"c": 1, b"d": 1}
+    pairs = {(r.before, r.after): r.n0 + r.n1 for r in rows if r.before is not None}
+    named = {k: i for k, (i, _) in words.items()}
+    assert pairs == {(named[a], named[b]): n for a, b, n in [(b"", b"a", 2), (b"a", b"b", 3), (b"b", b"", 2)]}
+
+
 def test_usual_documents_keeps_texts_without_words_and_repeated_rows(spark):
     good = "the cat sat on the mat and the dog ran to the door. It was late."
     rows = [(i, good, "en", "x") for i in range(40)] + [(None, good, None, "x"), (50, None, "en", "x"), (51, " \n", "en", None), (52, "#@%}{ " * 40, "en", "x"), (52, "#@%}{ " * 40, "en", "x")]
