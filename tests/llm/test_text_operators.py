@@ -9,12 +9,13 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from lendwatch.llm import byte_bpe, chat_format, ngram_join, perplexity, personal_data, source_mix
-from lendwatch.llm.tables import read_corpus
+from lendwatch.llm.tables import read_corpus, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -221,3 +222,21 @@ def test_chat_masks_cover_each_learned_text_once(spark):
         assert (r.n_turns, r.loss_chars) == (len(turns), len(learned))
         assert r.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
         assert r.turns_sha256 == hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in turns).encode()).hexdigest()
+
+
+def test_stored_rows_leave_no_shuffle_files(spark):
+    """Once rows are written, nothing needs what was shuffled for them, and the session's settings are as before."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+
+    before, setting = shuffled(), spark.conf.get(name)
+    rows = stored(spark.range(1000).repartition(7, "id"), "numbers")
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert rows.count() == 1000 and spark.conf.get(name) == setting
