@@ -7,11 +7,11 @@ it.  Bytes fall into 128 classes: ASCII as it is, the others by their low bits.
 also depends on how the one before ends, as with capitals after a full stop.
 
 The vocabulary of words and pairs covers every trusted document and grows with the corpus.  It is
-counted, weighted and joined in shards, by 64-bit hashes.  Pairs that occur once are counted but not
+counted, weighted and joined in shards, by 48-bit hashes: with 100 million words about 20 of them share one.  Pairs that occur once are counted but not
 kept: what they add to the counts of their words follows from how often these occur.  A document's
 score is a sum over its words and pairs: spelling and the most frequent of these are tables of fixed
 size that every task can hold, and what the others add comes from a join of the documents' rare words
-and pairs with the vocabulary.  Both shuffles carry packed arrays, one for each batch of texts and shard.
+and pairs with the vocabulary.  All shuffles carry packed arrays, one for each batch of texts and shard.
 A document is rejected if its perplexity is above a high quantile of the trusted documents of its
 language.
 """
@@ -24,7 +24,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -41,7 +41,7 @@ _SPACE, _GAP = 32, 127
 #: Bytes of average text that are added to each document, so that a short one needs strong evidence.
 _PRIOR_BYTES = 100
 #: Words and pairs that every task holds; the documents' others are joined with the vocabulary.
-_FREQUENT = 1 << 17
+_FREQUENT = 1 << 20
 #: Bytes of text whose words and pairs are packed together.
 _PACKED_TEXT = 16 << 20
 #: Stands before the first word of a text and after its last one.
@@ -49,10 +49,10 @@ _EDGE = b""
 
 
 class _Ids(dict):
-    """The 64-bit hash of each word that is looked up."""
+    """The 48-bit hash of each word that is looked up."""
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = found = int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+        self[word] = found = int.from_bytes(blake2b(word, digest_size=6).digest(), "little")
         return found
 
     def of(self, words: list[bytes]) -> np.ndarray:
@@ -60,12 +60,11 @@ class _Ids(dict):
 
 
 def _pair_ids(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Hashes of pairs of words, as by ``_PAIR_ID``."""
-    after = after.view(np.uint64)
-    return before ^ ((after << np.uint64(1)) | (after >> np.uint64(63))).view(np.int64)
+    """48-bit hashes of pairs of words, as by ``_PAIR_ID``."""
+    return before ^ ((after << 1) & 0xFFFFFFFFFFFF | (after >> 47))
 
 
-_PAIR_ID = "before ^ (shiftleft(after, 1) | shiftrightunsigned(after, 63))"
+_PAIR_ID = "before ^ (shiftleft(after, 1) & 281474976710655L | shiftright(after, 47))"
 
 
 def _known_ids(rows: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
@@ -123,36 +122,61 @@ def _half(ids: pa.Array) -> np.ndarray:
     return (mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)) & np.uint64(1)).astype(np.int64)
 
 
-def _packs(shard: np.ndarray, shards: int, columns: list[np.ndarray]) -> tuple[list[int], list[bytes]]:
-    """The shards that have rows, and the rows of each: one column after the other, in the given order."""
+def _squeezed(raw: bytes) -> bytes:
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def _expanded(raw: pa.Buffer) -> bytes:
+    return pa.decompress(raw[8:], int.from_bytes(raw[:8], "little"), "zstd", asbytes=True)
+
+
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """64-bit columns of equal length, compressed: the lowest byte of each number, then the next ones."""
+    return _squeezed(b"".join(x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in columns))
+
+
+def _unpacked(pack: pa.Scalar, columns: int) -> np.ndarray:
+    """The ``columns`` that ``_packed`` has put into ``pack``, as the rows of an array."""
+    planes = np.frombuffer(_expanded(pack.as_buffer()), np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64)[:, :, 0]
+
+
+def _all_unpacked(packs: pa.ChunkedArray, columns: int) -> np.ndarray:
+    return np.concatenate([np.empty((columns, 0), np.int64), *[_unpacked(x, columns) for x in packs if x.is_valid]], axis=1)
+
+
+def _bits(x: np.ndarray) -> np.ndarray:
+    """Numbers of single precision as integers, for a pack."""
+    return x.astype(np.float32).view(np.uint32).astype(np.int64)
+
+
+def _from_bits(x: np.ndarray) -> np.ndarray:
+    return x.astype(np.uint32).view(np.float32)
+
+
+def _dealt(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that has rows, and the places of these rows in their order."""
     order = np.argsort(shard, kind="stable")
     ends = np.searchsorted(shard[order], np.arange(shards + 1))
-    columns = [x[order] for x in columns]
-    used = np.flatnonzero(np.diff(ends)).tolist()
-    return used, [b"".join(x[ends[i] : ends[i + 1]].tobytes() for x in columns) for i in used]
+    for i in np.flatnonzero(np.diff(ends)).tolist():
+        yield i, order[ends[i] : ends[i + 1]]
 
 
-def _unpacked(packs: pa.ChunkedArray, types: str) -> list[np.ndarray]:
-    """The columns of all ``packs``, whose numpy types are named in ``types``."""
-    kinds = [np.dtype(x) for x in types.split()]
-    width, parts = sum(x.itemsize for x in kinds), [[np.empty(0, x)] for x in kinds]
-    for raw in (x.as_buffer() for x in packs if x.is_valid):
-        rows, at = raw.size // width, 0
-        for kind, found in zip(kinds, parts):
-            found.append(np.frombuffer(raw, kind, rows, at))
-            at += rows * kind.itemsize
-    return [np.concatenate(x) for x in parts]
+def _filled(values: dict[str, pa.Array], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    """``values`` among the columns of ``types``, of which the others are null."""
+    rows = len(next(iter(values.values())))
+    return pa.RecordBatch.from_arrays([values[k] if k in values else pa.nulls(rows, t) for k, t in types.items()], names=list(types))
 
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """All rows of each shard together, from batches that are sorted by ``_shard``."""
+def _together(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """All rows with the same ``key`` together, from batches that are sorted by it."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        shard = batch["_shard"].to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(batch)]
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(batch)]
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:
-                if held and held[0]["_shard"][0].as_py() != shard[start]:
+                if held and held[0][key][0].as_py() != keys[start]:
                     yield pa.Table.from_batches(held)
                     held = []
                 held.append(batch.slice(start, stop - start))
@@ -184,45 +208,54 @@ def vocabulary(texts: DataFrame) -> DataFrame:
                 befores.append(ids.of(words))
                 afters.append(np.roll(befores[-1], -1))
                 halves.append(np.full(len(words), half))
-            keys = list({**found[0], **found[1]})
-            own = [ids[x] if isinstance(x, bytes) else x for x in keys]
-            columns = {
-                "_shard": pa.array((np.array(own, np.int64).view(np.uint64) % np.uint64(shards)).astype(np.int32)),
-                "word": pa.array([x if isinstance(x, bytes) else None for x in keys], pa.binary()),
-                "gap": pa.array([x if isinstance(x, int) else None for x in keys], pa.int32()),
-                "after": pa.array([i if isinstance(x, bytes) else None for i, x in zip(own, keys)], pa.int64()),
-                "n0": pa.array([found[0][x] for x in keys], pa.int64()),
-                "n1": pa.array([found[1][x] for x in keys], pa.int64()),
-                "pairs": pa.nulls(len(keys), pa.binary()),
-            }
-            yield pa.record_batch(columns)
             before, after, half = map(np.concatenate, (befores, afters, halves))
             pairs, first, place = np.unique(_pair_ids(before, after), return_index=True, return_inverse=True)
+            numbers = [np.bincount(place[half == i], minlength=len(first)) for i in (0, 1)]
             # Pairs with the same first word stand together, which compresses well.
             order = np.argsort(before[first], kind="stable")
-            numbers = [np.bincount(place[half == i], minlength=len(first)).astype(np.uint32)[order] for i in (0, 1)]
-            shard = (pairs[order].view(np.uint64) % np.uint64(shards)).astype(np.int64)
-            used, packs = _packs(shard, shards, [before[first][order], after[first][order], *numbers])
-            none = {k: pa.nulls(len(used), v.type) for k, v in columns.items()}
-            yield pa.record_batch(none | {"_shard": pa.array(used, pa.int32()), "pairs": pa.array(packs, pa.binary())})
+            columns = [x[order] for x in (before[first], after[first], *numbers)]
+            packs = [(i, None, _packed([x[at] for x in columns])) for i, at in _dealt(pairs[order] % shards, shards)]
+            words = sorted(x for x in {**found[0], **found[1]} if isinstance(x, bytes))
+            numbers = [np.array([n[x] for x in words], np.int64) for n in found]
+            packs += [(i, _squeezed(b" ".join([words[j] for j in at])), _packed([n[at] for n in numbers])) for i, at in _dealt(ids.of(words) % shards, shards)]
+            gaps = [x for x in {**found[0], **found[1]} if isinstance(x, int)]
+            none = [None] * len(packs)
+            yield pa.record_batch(
+                {
+                    "_shard": pa.array([x % shards for x in gaps] + [i for i, _, _ in packs], pa.int32()),
+                    "gap": pa.array(gaps + none, pa.int32()),
+                    "n0": pa.array([found[0][x] for x in gaps] + none, pa.int64()),
+                    "n1": pa.array([found[1][x] for x in gaps] + none, pa.int64()),
+                    "words": pa.array([None] * len(gaps) + [x for _, x, _ in packs], pa.binary()),
+                    "numbers": pa.array([None] * len(gaps) + [x for _, _, x in packs], pa.binary()),
+                }
+            )
+
+    names = ["word", "gap", "before", "after", "n0", "n1"]
+
+    def rows_of(**columns: pa.Array) -> list[pa.RecordBatch]:
+        size, types = len(columns["n0"]), [pa.binary(), pa.int32(), *[pa.int64()] * 4]
+        return pa.table([columns.get(k, pa.nulls(size, t)) for k, t in zip(names, types)], names=names).to_batches(10_000)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_shard(batches):
-            words = table.filter(table["pairs"].is_null()).group_by(["word", "gap", "after"]).aggregate([("n0", "sum"), ("n1", "sum")])
-            before, after, n0, n1 = _unpacked(table["pairs"], "i8 i8 u4 u4")
+        for table in _together(batches, "_shard"):
+            gaps = table.filter(table["gap"].is_valid()).group_by("gap").aggregate([("n0", "sum"), ("n1", "sum")])
+            yield from rows_of(gap=gaps["gap"], n0=gaps["n0_sum"], n1=gaps["n1_sum"])
+            named = table.filter(table["words"].is_valid())
+            words = pa.chunked_array([pa.array(_expanded(x.as_buffer()).split(b" "), pa.binary()) for x in named["words"]], pa.binary())
+            n0, n1 = _all_unpacked(named["numbers"], 2)
+            words = pa.table({"word": words, "n0": n0, "n1": n1}).group_by("word").aggregate([("n0", "sum"), ("n1", "sum")])
+            yield from rows_of(word=words["word"], after=pa.array(_Ids().of(words["word"].to_pylist())), n0=words["n0_sum"], n1=words["n1_sum"])
+            before, after, n0, n1 = _all_unpacked(table.filter(table["words"].is_null())["numbers"], 4)
             pairs = _pair_ids(before, after)
             order = np.argsort(pairs)
-            starts = np.flatnonzero(np.diff(pairs[order], prepend=~pairs[order[:1]]))
-            n0, n1 = (np.add.reduceat(n[order].astype(np.int64), starts) if len(starts) else n.astype(np.int64) for n in (n0, n1))
+            starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+            n0, n1 = (np.add.reduceat(n[order], starts) if len(starts) else n for n in (n0, n1))
             more = n0 + n1 > 1
-            first, rows = order[starts][more], int(more.sum())
-            names = ["word", "gap", "before", "after", "n0", "n1"]
-            single = [words["word"], words["gap"], pa.nulls(len(words), pa.int64()), words["after"], words["n0_sum"], words["n1_sum"]]
-            repeated = [pa.nulls(rows, pa.binary()), pa.nulls(rows, pa.int32()), *map(pa.array, (before[first], after[first], n0[more], n1[more]))]
-            for found in (single, repeated):
-                yield from pa.table(found, names=names).to_batches()
-
-    rows = texts.mapInArrow(count, "_shard int, word binary, gap int, after long, n0 long, n1 long, pairs binary")
+            first = order[starts][more]
+            yield from rows_of(before=pa.array(before[first]), after=pa.array(after[first]), n0=pa.array(n0[more]), n1=pa.array(n1[more]))
+
+    rows = texts.mapInArrow(count, "_shard int, gap int, n0 long, n1 long, words binary, numbers binary")
     dealt = rows.repartition("_shard").sortWithinPartitions("_shard")
     return dealt.mapInArrow(add, "word binary, gap int, before long, after long, n0 long, n1 long")
 
@@ -355,18 +388,32 @@ def _weighted(counts: DataFrame, spelling: Broadcast) -> tuple[DataFrame, list[f
                 known = np.log(np.maximum(own, 1e-300)) - np.log(left[model]) - spelled
                 added = np.where(n > 0, np.logaddexp(0, known), 0.0)
                 share = np.where(total > 0, np.log(np.maximum(kept, 1e-300) / np.maximum(total, 1)), 0.0)
-                columns |= {f"w{model}": pa.array(added + share), f"p{model}": pa.array(added + spelled + np.log(left[model])), f"d{model}": pa.array(kept)}
+                values = {"w": added + share, "p": added + spelled + np.log(left[model]), "d": kept}
+                columns |= {f"{k}{model}": pa.array(x.astype(np.float32)) for k, x in values.items()}
             yield pa.record_batch(columns)
 
-    schema = "id long, n long, " + ", ".join(f"w{i} double, p{i} double, d{i} double" for i in range(3))
+    schema = "id long, n long, " + ", ".join(f"w{i} float, p{i} float, d{i} float" for i in range(3))
     known = stored(words.mapInArrow(weigh, schema), "weights")
     first = known.select(F.col("id").alias("before"), "d0", "d1", "d2")
     second = known.select(F.col("id").alias("after"), "p0", "p1", "p2")
     own = [F.when(F.col(f"n{i}") > 0, (F.col(f"n{i}") - taken[i]) / F.col(f"d{i}")).alias(f"r{i}") for i in range(3)]
     shares = pairs.join(first, "before").select(F.expr(_PAIR_ID).alias("id"), "after", F.col("n2").alias("n"), *own)
-    gains = [F.when(F.col(f"r{i}") > 0, F.log1p(F.col(f"r{i}") * F.exp(-F.col(f"p{i}")))).otherwise(0.0).alias(f"w{i}") for i in range(3)]
+    gains = [F.when(F.col(f"r{i}") > 0, F.log1p(F.col(f"r{i}") * F.exp(-F.col(f"p{i}")))).otherwise(0.0).cast("float").alias(f"w{i}") for i in range(3)]
     joined = shares.join(second, "after").select("id", "n", *gains)
-    return stored(known.select("id", "n", "w0", "w1", "w2").unionByName(joined), "vocabulary"), np.log(left).tolist()
+    return known.select("id", "n", "w0", "w1", "w2").unionByName(stored(joined, "pairs")), np.log(left).tolist()
+
+
+def _frequent(weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The most frequent rows of ``weighted``, up to ``_FREQUENT`` of them, and the others."""
+    # Frequencies that differ by less than a hundredth may count as one, so there are a few thousand at most.
+    level = F.floor(F.log2("n") * 64)
+    least, held = 1 << 20, 0
+    for row in sorted(weighted.groupBy(level.alias("level")).count().collect(), reverse=True):
+        held += row[1]
+        if held > _FREQUENT:
+            break
+        least = row[0]
+    return weighted.filter(level >= least), weighted.filter(level < least)
 
 
 def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
@@ -376,16 +423,18 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     spelling = context.broadcast([model for model, _ in trained])
     weighted, left = _weighted(words, spelling)
-    top = weighted.orderBy(F.desc("n"), "id").limit(_FREQUENT).toArrow().to_pandas().sort_values("id")
+    top, others = _frequent(weighted)
+    top = top.select("id", "w0", "w1", "w2").toArrow().sort_by("id")
     # A last row without weight ends every search.
-    ends = np.append(top["id"].to_numpy(np.int64), np.iinfo(np.int64).max)
-    frequent = context.broadcast((ends, np.vstack([top[["w0", "w1", "w2"]].to_numpy(np.float64), np.zeros(3)])))
-    known = _known_ids(weighted)
+    ends = np.append(top["id"].to_numpy(), np.iinfo(np.int64).max)
+    frequent = context.broadcast((ends, np.vstack([np.append(top[x].to_numpy(), np.float32(0)) for x in ("w0", "w1", "w2")])))
+    known = _known_ids(others)
     shards = _partitions(docs.sparkSession)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, weights = frequent.value
-        for batch in small_batches(batches, "_text", _PACKED_TEXT):
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(small_batches(batches, "_text", _PACKED_TEXT), first):
             size, whole, unseen, rare, times, ids = [], [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], _Ids()
             others = 1 - _half(batch["_id"])
             for other, text in zip(others.tolist(), _raw(batch["_text"])):
@@ -399,78 +448,83 @@ def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
                 for out, model in ((whole, 2), (unseen, other)):
                     table = spelling.value[model]
                     spelled = float(table[grams].sum(dtype=np.float64) + (table[after] - table[alone]).sum(dtype=np.float64))
-                    out.append(spelled + len(words) * left[model] + float(weights[at[held], model] @ often[held]))
+                    out.append(spelled + len(words) * left[model] + float(weights[model, at[held]].astype(np.float64) @ often[held]))
                 size.append(len(grams))
                 more = np.flatnonzero(~held)
                 more = more[known(found[more])]
                 rare.append(found[more])
                 times.append(often[more])
-            # Equal texts that are scored by the same model have equal keys.
-            keys = batch["text_key"].to_numpy() & ~1 | others
-            rows = {"_key": pa.array(keys), "_size": pa.array(size, pa.int64()), "_whole": pa.array(whole, pa.float64()), "_unseen": pa.array(unseen, pa.float64())}
-            rows["_shard"] = pa.array((keys.view(np.uint64) >> np.uint64(1)) % np.uint64(shards)).cast(pa.int32())
-            rows["_pack"] = pa.nulls(len(batch), pa.binary())
+            rows = {"_size": pa.array(size, pa.int64()), "_whole": pa.array(whole, pa.float64()), "_unseen": pa.array(unseen, pa.float64())}
+            rows |= {"_batch": pa.array(np.full(len(batch), number)), "_place": pa.array(np.arange(len(batch)))}
+            rows |= {"_shard": pa.array((np.arange(len(batch)) % shards).astype(np.int32)), "_pack": pa.nulls(len(batch), pa.binary())}
             yield pa.RecordBatch.from_arrays([*batch.columns[:-2], *rows.values()], names=names)
-            found = np.concatenate(rare)
-            owner = np.repeat(keys, [len(x) for x in rare[1:]])
-            shard = (found.view(np.uint64) % np.uint64(shards)).astype(np.int64)
-            used, packs = _packs(shard, shards, [found, owner, np.concatenate(times).astype(np.uint32)])
-            none = [pa.nulls(len(used), x.type) for x in (*batch.columns[:-2], *list(rows.values())[:-2])]
-            yield pa.RecordBatch.from_arrays([*none, pa.array(used, pa.int32()), pa.array(packs, pa.binary())], names=names)
+            found, often = np.concatenate(rare), np.concatenate(times)
+            owner = np.repeat(np.arange(len(batch)), [len(x) for x in rare[1:]])
+            packs = {i: _packed([found[at], often[at], np.diff(owner[at], prepend=0) * 2 + others[owner[at]]]) for i, at in _dealt(found % shards, shards)}
+            asked = {"_batch": pa.array([number] * len(packs), pa.int64()), "_shard": pa.array(list(packs), pa.int32()), "_pack": pa.array(list(packs.values()), pa.binary())}
+            yield _filled(asked, dict(zip(names, [x.type for x in (*batch.columns[:-2], *rows.values())])))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, *added = (batch[x].to_numpy() for x in ("id", "w0", "w1", "w2"))
-            shard = (found.view(np.uint64) % np.uint64(shards)).astype(np.int64)
-            used, packs = _packs(shard, shards, [found, *[x.astype(np.float32) for x in added]])
-            yield pa.record_batch({"_shard": pa.array(used, pa.int32()), "_weights": pa.array(packs, pa.binary())})
+            columns = [found, *map(_bits, added)]
+            packs = {i: _packed([x[at] for x in columns]) for i, at in _dealt(found % shards, shards)}
+            yield pa.record_batch({"_shard": pa.array(list(packs), pa.int32()), "_weights": pa.array(list(packs.values()), pa.binary())})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _together(batches, "_shard"):
+            yield from table.filter(table["_size"].is_valid()).select(names[:-2] + ["_pack"]).to_batches()
+            found, *added = _all_unpacked(table["_weights"], 4)
+            if not len(found):
+                continue
+            order = np.argsort(found)
+            found, added = found[order], np.vstack([_from_bits(x[order]) for x in added])
+            asked = table.filter(table["_pack"].is_valid())
+            sums = []
+            for question in asked["_pack"]:
+                ids, times, steps = _unpacked(question, 3)
+                owner, at = np.cumsum(steps >> 1), np.minimum(np.searchsorted(found, ids), len(found) - 1)
+                hit = found[at] == ids
+                owner, other, times, at = owner[hit], steps[hit] & 1, times[hit], at[hit]
+                places, place = np.unique(owner, return_inverse=True)
+                whole, unseen = (np.bincount(place, added[model, at] * times, len(places)) for model in (2, other))
+                sums.append(_packed([np.diff(places, prepend=0), _bits(whole), _bits(unseen)]))
+            if sums:
+                values = {"_batch": asked["_batch"].combine_chunks(), "_pack": pa.array(sums, pa.binary())}
+                yield _filled(values, {k: table.schema.field(k).type for k in names[:-2] + ["_pack"]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = names[:-2]
-        for table in _by_shard(batches):
-            for batch in table.filter(table["_size"].is_valid()).to_batches():
-                none = pa.nulls(len(batch), pa.float32())
-                yield pa.RecordBatch.from_arrays([*[batch[x] for x in own], none, none], names=summed.names)
-            found, *added = _unpacked(table["_weights"], "i8 f4 f4 f4")
-            order = np.argsort(found)
-            found, added = found[order], np.vstack([*added, np.zeros(len(order))])[:3, order]
-            ids, owner, times = _unpacked(table["_pack"], "i8 i8 u4")
-            if not len(found) or not len(ids):
-                continue
-            at = np.minimum(np.searchsorted(found, ids), len(found) - 1)
-            hit = found[at] == ids
-            at, times = at[hit], times[hit]
-            keys, place = np.unique(owner[hit], return_inverse=True)
-            whole = np.bincount(place, added[2, at] * times, len(keys))
-            unseen = np.bincount(place, added[owner[hit] & 1, at] * times, len(keys))
-            sums = {"_key": pa.array(keys), "_more": pa.array(whole, pa.float32()), "_more_unseen": pa.array(unseen, pa.float32())}
-            yield pa.RecordBatch.from_arrays([sums[k] if k in sums else pa.nulls(len(keys), table.schema.field(k).type) for k in summed.names], names=summed.names)
+        for table in _together(batches, "_batch"):
+            rows = table.filter(table["_size"].is_valid())
+            place = rows["_place"].to_numpy()
+            sums = np.zeros((2, len(place)))
+            for one in table["_pack"]:
+                if one.is_valid:
+                    steps, *more = _unpacked(one, 3)
+                    sums[:, np.cumsum(steps)] += np.vstack([_from_bits(x) for x in more])
+            for k, more in zip(("_whole", "_unseen"), sums):
+                rows = rows.set_column(rows.column_names.index(k), k, pa.array(rows[k].to_numpy() + more[place]))
+            yield from rows.select(names[:-4]).to_batches()
 
     kept = docs.drop("text", "text_key")
-    added = {"_key": "long", "_size": "long", "_whole": "double", "_unseen": "double"}
-    names = [*kept.columns, "text_key", *added, "_shard", "_pack"]
+    added = {"_size": "long", "_whole": "double", "_unseen": "double"}
+    names = [*kept.columns, "text_key", *added, "_batch", "_place", "_shard", "_pack"]
     source = docs.select(*kept.columns, _text_key().alias("text_key"), F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
 
     def schema(more: dict[str, str]) -> StructType:
         empty = source.drop("_id", "_text").withColumns({k: F.lit(None).cast(t) for k, t in (added | more).items()})
         return StructType([StructField(f.name, f.dataType) for f in empty.schema])
 
-    summed = schema({"_more": "float", "_more_unseen": "float"})
-    asked = source.mapInArrow(score, schema({"_shard": "int", "_pack": "binary"}))
-    packed = weighted.select("id", "w0", "w1", "w2").mapInArrow(pack, "_shard int, _weights binary")
+    numbered = {"_batch": "long", "_place": "long"}
+    asked = source.mapInArrow(score, schema(numbered | {"_shard": "int", "_pack": "binary"}))
+    packed = others.select("id", "w0", "w1", "w2").mapInArrow(pack, "_shard int, _weights binary")
     dealt = asked.unionByName(packed, allowMissingColumns=True).repartition("_shard").sortWithinPartitions("_shard")
-    rows = stored(dealt.mapInArrow(add, summed), "scores")
-
-    # Each copy of a text has asked for the same words, so their sum is shared by the copies.
-    copies = F.count("_size")
-    sums = rows.groupBy("_key").agg((F.sum("_more") / copies).alias("_w"), (F.sum("_more_unseen") / copies).alias("_w_unseen"))
+    answers = dealt.mapInArrow(answer, schema(numbered | {"_pack": "binary"})).repartition("_batch").sortWithinPartitions("_batch")
 
-    def perplexity(spelled: str, more: str) -> Column:
-        nats = _PRIOR_BYTES * average - F.col(spelled) - F.coalesce(more, F.lit(0.0))
-        return F.when(F.col("_size") > 0, F.exp(nats / (F.col("_size") + _PRIOR_BYTES)))
+    def perplexity(known: str) -> Column:
+        return F.when(F.col("_size") > 0, F.exp((_PRIOR_BYTES * average - F.col(known)) / (F.col("_size") + _PRIOR_BYTES)))
 
-    joined = rows.filter("_size IS NOT NULL").drop("_more", "_more_unseen").join(sums, "_key")
-    return joined.select(*kept.columns, "text_key", perplexity("_whole", "_w").alias("perplexity"), perplexity("_unseen", "_w_unseen").alias("unseen"))
+    return answers.mapInArrow(add, schema({})).select(*kept.columns, "text_key", perplexity("_whole").alias("perplexity"), perplexity("_unseen").alias("unseen"))
 
 
 def _text_key() -> Column:
