@@ -288,56 +288,35 @@ def _amounts(found: list[int]) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
 
 
-def _discount(grams: DataFrame) -> Column:
-    """What is taken from each count, for each model."""
-    taken = F.when(F.lit(False), 0.0)
-    for model, *found in grams.groupBy("model").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect():
-        taken = taken.when(F.col("model") == model, F.element_at(F.array(*map(F.lit, _amounts(found))), F.least("n", F.lit(3)).cast("int")))
-    return taken
-
-
-def _smoothed(grams: DataFrame, context: list[str], lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Probabilities p of ``grams`` after their context, and the share g that a context leaves to shorter ones."""
-    taken, keys = _discount(grams), ["model", *context]
-    contexts = stored(grams.groupBy(*keys).agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("g")), "contexts")
-    joined = grams.join(contexts, keys)
-    if lower is None:
-        joined = joined.withColumn("q", F.lit(1 / _CLASSES))
-    else:
-        joined = joined.join(lower.withColumnRenamed("p", "q"), ["model", *context[1:], "c"])
-    p = (F.col("n") - taken) / F.col("total") + F.col("g") * F.col("q")
-    return stored(joined.select(*keys, "c", p.alias("p")), "probabilities"), contexts.select(*keys, "g")
+def _smoothed(counts: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+    """Probabilities of the last class after the others; each context leaves a share to the ``lower`` ones of shorter contexts."""
+    taken = np.array([0.0, *_amounts([int(np.count_nonzero(counts == i)) for i in (1, 2, 3, 4)])])[np.minimum(counts, 3)]
+    total = counts.sum(axis=-1, keepdims=True)
+    share = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
+    return (counts - taken) / np.maximum(total, 1) + share * lower
+
+
+def _fitted(grams: pa.Table) -> pa.Table:
+    """The model of one text by its counted trigrams: one row with model, logs (single precision) and average."""
+    three = np.zeros((_CLASSES,) * 3, np.int64)
+    np.add.at(three, tuple(grams[k].to_numpy() for k in "abc"), grams["n"].to_numpy())
+    two = np.count_nonzero(three, axis=0)
+    logs = np.log(_smoothed(three, _smoothed(two, _smoothed(np.count_nonzero(two, axis=0), 1 / _CLASSES))))
+    average = float(-(three * logs).sum() / max(1, three.sum()))
+    return pa.table({"model": grams["model"][:1], "logs": pa.array([logs.astype(np.float32).tobytes()], pa.binary()), "average": [average]})
 
 
 def train(counts: DataFrame) -> list[tuple[np.ndarray, float]]:
     """Models of the first half, the second half and the whole of the counted text (half, a, b, c, n).
 
     A model holds the natural logarithm of the probability of each trigram's last class, by the
-    trigram's number, and the average information per byte of its text.
+    trigram's number, and the average information per byte of its text.  One task fits a model, whose
+    tables have a fixed size; without text, all classes are equally likely.
     """
     both = counts.withColumn("model", F.explode(F.array("half", F.lit(2))))
-    three = stored(both.groupBy("model", "a", "b", "c").agg(F.sum("n").alias("n")), "trigrams")
-    two = stored(three.groupBy("model", "b", "c").agg(F.count("a").alias("n")), "bigrams")
-    p1, g1 = _smoothed(two.groupBy("model", "c").agg(F.count("b").alias("n")), [], None)
-    p2, g2 = _smoothed(two, ["b"], p1)
-    p3, g3 = _smoothed(three, ["a", "b"], p2)
-    # Each table has at most one row for each model and trigram of classes.
-    tables = {k: v.toArrow().to_pandas() for k, v in {"p1": p1, "g1": g1, "p2": p2, "g2": g2, "p3": p3, "g3": g3, "n": three}.items()}
-
-    def dense(name: str, model: int, keys: str, table: np.ndarray) -> np.ndarray:
-        rows = tables[name][tables[name]["model"] == model]
-        if len(rows):
-            table[tuple(rows[k].to_numpy() for k in keys)] = rows[name[0]].to_numpy()
-        return table
-
-    n, out = _CLASSES, []
-    for model in range(3):
-        t1 = dense("p1", model, "c", np.full(n, dense("g1", model, "", np.ones(1))[0] / n))
-        t2 = dense("p2", model, "bc", dense("g2", model, "b", np.ones(n))[:, None] * t1)
-        t3 = dense("p3", model, "abc", dense("g3", model, "ab", np.ones((n, n)))[:, :, None] * t2)
-        logs, seen = np.log(t3), dense("n", model, "abc", np.zeros((n, n, n)))
-        out.append((logs.astype(np.float32).ravel(), float(-(seen * logs).sum() / max(1, seen.sum()))))
-    return out
+    fitted = both.groupBy("model").applyInArrow(_fitted, "model int, logs binary, average double").toArrow()
+    found = {m.as_py(): (np.frombuffer(x.as_buffer(), np.float32), y.as_py()) for m, x, y in zip(*fitted.columns)}
+    return [found.get(i) or (np.full(_CLASSES**3, -np.log(_CLASSES), np.float32), 0.0) for i in range(3)]
 
 
 def _frequencies(rows: DataFrame, counts: list[str]) -> list[tuple[int, list[int]]]:
@@ -416,18 +395,27 @@ def _frequent(weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weighted.filter(level >= least), weighted.filter(level < least)
 
 
+def _shared_models(counts: DataFrame) -> tuple[Broadcast, float]:
+    """The three models for all tasks, and the average information per byte of the whole text; the driver keeps no copy."""
+    trained = train(counts)
+    return counts.sparkSession.sparkContext.broadcast([model for model, _ in trained]), trained[2][1]
+
+
+def _shared_weights(top: DataFrame) -> Broadcast:
+    """The ids of ``top`` in order and their weights, a row for each model, for all tasks; the driver keeps no copy."""
+    rows = top.select("id", "w0", "w1", "w2").toArrow().sort_by("id")
+    # A last row without weight ends every search.
+    ends = np.append(rows["id"].to_numpy(), np.iinfo(np.int64).max)
+    weights = np.vstack([np.append(rows[x].to_numpy(), np.float32(0)) for x in ("w0", "w1", "w2")])
+    return top.sparkSession.sparkContext.broadcast((ends, weights))
+
+
 def _scored(docs: DataFrame, words: DataFrame) -> DataFrame:
     """``docs`` without text, with text_key, perplexity, and unseen: the perplexity by the other half of the trusted documents."""
-    trained = train(stored(_counts(words), "counts"))
-    average = trained[2][1]
-    context = docs.sparkSession.sparkContext
-    spelling = context.broadcast([model for model, _ in trained])
+    spelling, average = _shared_models(stored(_counts(words), "counts"))
     weighted, left = _weighted(words, spelling)
     top, others = _frequent(weighted)
-    top = top.select("id", "w0", "w1", "w2").toArrow().sort_by("id")
-    # A last row without weight ends every search.
-    ends = np.append(top["id"].to_numpy(), np.iinfo(np.int64).max)
-    frequent = context.broadcast((ends, np.vstack([np.append(top[x].to_numpy(), np.float32(0)) for x in ("w0", "w1", "w2")])))
+    frequent = _shared_weights(top)
     known = _known_ids(others)
     shards = _partitions(docs.sparkSession)
 

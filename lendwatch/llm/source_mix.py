@@ -4,13 +4,15 @@ Every document gets a rate between 0 and ``cap``: how often the mix takes it.  O
 words add up to each source's target, the chosen ones are closest to one copy each in relative
 entropy.  They are exponential tilts ``cap e^(k s) / (cap - 1 + e^(k s))`` of a document's size s,
 with one multiplier k per source, which solves the convex dual problem by Newton's method.  Each
-step sums over a table of how many documents of each size a source has.  A hash of the doc_id rounds
+step sums over a table of how many documents of each size the source has.  A hash of the doc_id rounds
 the rates to whole copies; single copies more or less of any documents then close the remaining gap.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,36 +55,38 @@ def _rate(size: Column, k: Column, cap: float) -> Column:
     return cap / (1 + (cap - 1) * F.exp(-F.greatest(F.lit(-700.0), F.least(F.lit(700.0), k * size))))
 
 
-def balance(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
-    """(source, k, target, source_size): the multipliers with which the rates' words meet the targets."""
-    known = F.col("source_size") > 0
-    tables = stored(sizes.groupBy("source", "size").count(), "sizes")
-    now = stored(targets.withColumns({"k": F.lit(0.0), "low": F.lit(-1e6), "high": F.lit(1e6)}), "multipliers")
+def _multiplier(size: np.ndarray, count: np.ndarray, target: float, cap: float) -> float:
+    """The k with which the rates' words of one source meet its target, by how many documents have each size."""
+    words = size * count
+    k, low, high = 0.0, -1e6, 1e6
     for _ in range(_STEPS):
-        k = now.select(F.col("source").alias("of"), "k")
-        rows = tables.join(k, F.col("source").eqNullSafe(F.col("of"))).withColumn("s", F.col("size") * F.col("count"))
-        rate = _rate(F.col("size"), F.col("k"), cap)
-        sums = rows.groupBy("of").agg(
-            F.sum(F.col("s") * rate).alias("words"), F.sum(F.col("s") * F.col("size") * rate * (1 - rate / cap)).alias("slope")
-        )
-        gap = F.col("words") - F.col("target")
-        low, high = F.when(gap < 0, F.col("k")).otherwise(F.col("low")), F.when(gap >= 0, F.col("k")).otherwise(F.col("high"))
-        newton = F.col("k") - gap / F.col("slope")
-        inside = (F.col("slope") > 0) & (newton > low) & (newton < high)
-        # Outside the known bounds a step goes halfway on a scale that also reaches very small multipliers.
-        halfway = F.sinh((F.asinh(low * 1e6) + F.asinh(high * 1e6)) / 2) / 1e6
-        done = ~known | (F.abs(gap) <= _CLOSE * F.col("source_size"))
-        step = now.join(sums, F.col("source").eqNullSafe(F.col("of")), "left").select(
-            "source", "source_size", "target",
-            F.when(done, F.col("k")).otherwise(F.when(inside, newton).otherwise(halfway)).alias("k"),
-            low.alias("low"), high.alias("high"), (~done).alias("open"),
-        )
-        now = stored(step, "multipliers")
-        open_rows = now.filter("open").limit(1).count()
-        now = now.drop("open")
-        if not open_rows:
+        rate = cap / (1 + (cap - 1) * np.exp(-np.clip(k * size, -700, 700)))
+        gap = float(words @ rate) - target
+        if abs(gap) <= _CLOSE * words.sum():
             break
-    return now.drop("low", "high")
+        low, high = (k, high) if gap < 0 else (low, k)
+        slope = float((words * size) @ (rate * (1 - rate / cap)))
+        newton = k - gap / slope if slope > 0 else low
+        # Outside the known bounds a step goes halfway on a scale that also reaches very small multipliers.
+        k = newton if low < newton < high else float(np.sinh((np.arcsinh(low * 1e6) + np.arcsinh(high * 1e6)) / 2) / 1e6)
+    return k
+
+
+def balance(sizes: DataFrame, targets: DataFrame, cap: float) -> DataFrame:
+    """``targets`` with k: the multipliers with which the rates' words meet the targets.
+
+    All steps for a source run in one task, which holds a row for each different size of its documents.
+    """
+
+    def solve(table: pa.Table) -> pa.Table:
+        size, count = (table[x].to_numpy().astype(np.float64) for x in ("size", "count"))
+        k = _multiplier(size, count, table["target"][0].as_py(), cap)
+        return table.slice(0, 1).select(names).append_column("k", pa.array([k]))
+
+    names = targets.columns
+    tables = sizes.groupBy(F.col("source").alias("of"), "size").count()
+    rows = tables.join(targets, F.col("of").eqNullSafe(F.col("source"))).select(*names, "size", "count")
+    return rows.groupBy("source").applyInArrow(solve, targets.withColumn("k", F.lit(0.0)).schema)
 
 
 def _changes(rows: DataFrame) -> DataFrame:

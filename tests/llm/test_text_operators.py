@@ -11,9 +11,11 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendwatch.llm import byte_bpe, chat_format, ngram_join, perplexity, personal_data, source_mix
 from lendwatch.llm.tables import read_corpus, stored
 
@@ -240,3 +242,43 @@ def test_stored_rows_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert rows.count() == 1000 and spark.conf.get(name) == setting
+
+
+def _jobs(spark, work) -> int:
+    """How many Spark jobs ``work`` runs."""
+    group = f"counted-{time.time_ns()}"
+    spark.sparkContext.setJobGroup(group, "counted by a test")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_steps_towards_the_targets_run_no_jobs(spark):
+    sizes = spark.range(3000).selectExpr("concat('s', id % 5) AS source", "1 + id * id % 997 AS size")
+    targets = stored(source_mix.source_targets(sizes, [5, 2, 1], 1.0, 2.0), "targets")
+    found = []
+    assert _jobs(spark, lambda: found.extend(source_mix.balance(sizes, targets, 2.0).collect())) <= 6
+    table = spark.createDataFrame([(r.source, r.k) for r in found], "of string, k double")
+    words = sizes.join(table, F.col("source") == F.col("of")).withColumn("words", F.col("size") * source_mix._rate(F.col("size"), F.col("k"), 2.0))
+    reached = {r[0]: r[1] for r in words.groupBy("source").agg(F.sum("words")).collect()}
+    assert len(found) == 5 and all(abs(reached[r.source] - r.target) <= 2e-6 * r.source_size for r in found)
+
+
+def test_spelling_models_are_fitted_in_few_jobs(spark):
+    counts = spark.createDataFrame([(0, 1, 2, 3, 5), (0, 1, 2, 4, 1), (1, 1, 2, 3, 2), (1, 7, 2, 9, 4)], "half int, a int, b int, c int, n long")
+    models = []
+    assert _jobs(spark, lambda: models.extend(perplexity.train(counts))) <= 3
+    for logs, average in models:
+        sums = np.exp(logs.astype(np.float64)).reshape(-1, 128).sum(axis=1)
+        assert np.allclose(sums, 1, atol=1e-5) and average > 0
+    assert [average for _, average in perplexity.train(counts.limit(0))] == [0.0] * 3
+
+
+def test_near_copies_leave_one_document_once(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (2, text), (3, text + " more"), (4, "another text"), (4, "another text"), (5, None), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, text), (0, text), (1, text), (4, "another text"), (5, "")]
